@@ -85,11 +85,32 @@ def check_schema(games: DataFrame) -> DataFrame:
 
 
 def assert_base_input(games: DataFrame) -> None:
-    """Fails fast on a table the base dataset cannot be built from."""
+    """Fails fast on a games table the base dataset cannot be built from.
+
+    The schema checks need no job. One aggregate then finds both an empty
+    table and a ``game_id`` repeated among completed games.
+    """
     missing = [c for c in REQUIRED_GAME_COLUMNS if c not in games.columns]
     if missing:
         raise DataQualityError(f"games lack required columns: {missing}")
-    raise_on_failure(check_schema(games), "games schema")
+    if not isinstance(games.schema["gameday"].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        raise DataQualityError("gameday must be a date or timestamp")
+    completed = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    per_game = games.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(completed).alias("c"))
+    summary = per_game.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("game_id").isNotNull() & (F.col("c") > 1), F.col("c"))), F.lit(0)).alias("dup"),
+    ).first()
+    if not summary["rows"]:
+        raise DataQualityError("the games table is empty")
+    if summary["dup"]:
+        raise DataQualityError(f"completed games: {summary['dup']} rows share a repeated game_id")
+
+
+def assert_distinct_sides(games: DataFrame) -> None:
+    """Fails when a game has the same team on both sides, which would repeat a team-row key."""
+    if not games.where(F.col("home_team") == F.col("away_team")).isEmpty():
+        raise DataQualityError("a game lists the same team as home and away")
 
 
 def duplicate_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -72,6 +72,7 @@ def elo_ratings(
     home_field_advantage: float = 55.0,
     pool_cols: Sequence[str] = (),
     check_pools: bool = True,
+    pools_closed: bool | None = None,
 ) -> DataFrame:
     """``games`` plus ``home_elo_pre`` and ``away_elo_pre``, the ratings before each game.
 
@@ -82,11 +83,13 @@ def elo_ratings(
 
     ``pool_cols`` only adds parallelism. If a team turns out to play in two pools
     in one season the pools are ignored (``check_pools``), so the ratings never
-    depend on them.
+    depend on them; a caller that already knows pass ``pools_closed``.
     """
     pools = [c for c in pool_cols if c in games.columns]
-    if pools and check_pools and not pools_are_closed(games, pools):
-        pools = []
+    if pools and check_pools:
+        closed = pools_closed if pools_closed is not None else pools_are_closed(games, pools)
+        if not closed:
+            pools = []
     key_cols = [*pools, "season"]
     ordered = games.repartition(*key_cols).sortWithinPartitions(*key_cols, "game_index")
     schema = T.StructType(

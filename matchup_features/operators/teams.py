@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from matchup_features.operators.windows import (
     Rolling,
     RollingSpec,
     history_features,
+    hot_groups,
     specs_to_features,
 )
 
@@ -75,6 +77,60 @@ def team_games(base_games: DataFrame) -> DataFrame:
     return long.select(*long.columns, *derived)
 
 
+def _sides(games: DataFrame, pool_cols: Sequence[str] = ()) -> DataFrame:
+    pool = [F.struct(*pool_cols).alias("pool")] if pool_cols else []
+    same = (F.col("home_team") == F.col("away_team")).alias("same_sides")
+    return games.select(F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("season"), *pool, same),
+        F.struct(F.col("away_team").alias("team"), F.col("season"), *pool, same),
+    )))
+
+
+def hot_team_seasons(games: DataFrame, threshold: int) -> list[tuple]:
+    """(team, season) pairs with more than ``threshold`` games, counted on the game table.
+
+    Team rows are two per game, so counting sides of the (small, already
+    materialised) game table finds the hot groups without computing the team
+    rows and everything upstream of them.
+    """
+    return hot_groups(_sides(games).select(*TEAM_GROUP), TEAM_GROUP, threshold)
+
+
+@dataclass(frozen=True)
+class TeamSeasonProfile:
+    """What the team-feature stage needs to know about the games, from one aggregate."""
+
+    hot_keys: list[tuple]
+    pools_closed: bool
+    distinct_sides: bool
+
+
+def team_season_profile(games: DataFrame, threshold: int, pool_cols: Sequence[str] = ()) -> TeamSeasonProfile:
+    """Hot (team, season) groups, whether pools are closed, and whether sides differ, in one job.
+
+    Only keys of groups above ``threshold`` come back (at most ``rows / threshold``
+    of them); the other answers are single booleans.
+    """
+    pools = [c for c in pool_cols if c in games.columns]
+    sides = _sides(games, pools)
+    per_group = sides.groupBy(*TEAM_GROUP).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.count_distinct("pool") if pools else F.lit(1)).alias("pools"),
+        F.max(F.col("same_sides").cast("int")).alias("same"),
+    )
+    hot_key = F.when(F.col("n") > threshold, F.struct(*TEAM_GROUP))
+    row = per_group.agg(
+        F.collect_list(hot_key).alias("hot"),
+        F.coalesce(F.max("pools"), F.lit(1)).alias("pools"),
+        F.coalesce(F.max("same"), F.lit(0)).alias("same"),
+    ).first()
+    return TeamSeasonProfile(
+        hot_keys=[tuple(k) for k in (row["hot"] or [])],
+        pools_closed=row["pools"] <= 1,
+        distinct_sides=row["same"] == 0,
+    )
+
+
 def schedule_features() -> list[Feature]:
     """Rest and season-to-date features of a team row (see :func:`add_schedule_columns`)."""
     return [
@@ -136,6 +192,7 @@ def team_history(
     rolling_specs: Sequence[RollingSpec],
     with_schedule: bool = True,
     hot_group_rows: int | None = None,
+    hot_keys: Sequence[tuple] | None = None,
 ) -> DataFrame:
     """Rest, season-to-date and rolling features of team rows, in one window pass.
 
@@ -144,7 +201,7 @@ def team_history(
     """
     features: list[Feature] = list(schedule_features()) if with_schedule else []
     features += specs_to_features(team_rows, rolling_specs) if rolling_specs else []
-    out = history_features(team_rows, TEAM_GROUP, TEAM_ORDER, features, hot_group_rows)
+    out = history_features(team_rows, TEAM_GROUP, TEAM_ORDER, features, hot_group_rows, hot_keys)
     return add_schedule_columns(out) if with_schedule else out
 
 

@@ -152,7 +152,9 @@ def _rolling_expr(f: Rolling, window) -> Column:
     if f.stat == "sum" and f.min_periods == 0:
         # An empty frame sums to 0 when no value is required.
         value = F.coalesce(value, F.lit(0))
-    if f.min_periods <= 0:
+    # Every statistic is already null below one non-null value (two for the
+    # sample std), so only a stricter min_periods needs the extra count.
+    if f.min_periods <= (2 if f.stat == "std" else 1):
         return value
     return F.when(F.count(c).over(frame) >= f.min_periods, value)
 
@@ -239,12 +241,23 @@ def _chunked(df: DataFrame, group_cols, order_cols, features, chunk_rows: int) -
     return out.where(~F.col("_ctx")).select(*df.columns, *[f.output() for f in features])
 
 
+def hot_groups(df: DataFrame, group_cols: Sequence[str], threshold: int) -> list[tuple]:
+    """Keys of the groups with more than ``threshold`` rows.
+
+    The list has at most ``rows / threshold`` entries, so collecting it is safe;
+    the count itself combines map-side, so a hot key costs one partial row per task.
+    """
+    counts = df.groupBy(*group_cols).count().where(F.col("count") > threshold)
+    return [tuple(r[g] for g in group_cols) for r in counts.collect()]
+
+
 def history_features(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     features: Sequence[Feature],
     hot_group_rows: int | None = None,
+    hot_keys: Sequence[tuple] | None = None,
 ) -> DataFrame:
     """``df`` plus one column per feature, each computed over earlier rows of the group.
 
@@ -252,7 +265,9 @@ def history_features(
     string columns sort ascending with nulls last. Rows with a null group key get
     null features. With ``hot_group_rows``, groups above that size are chunked
     (see the module docstring); the hot-group key list that decides it is at
-    most ``rows / hot_group_rows`` long.
+    most ``rows / hot_group_rows`` long. Callers that know the hot keys from a
+    cheaper table (see :func:`hot_groups`) pass them as ``hot_keys``; any key
+    may be listed, as the chunked path gives the same result for every group.
     """
     group_cols = list(group_cols)
     if not group_cols:
@@ -263,10 +278,10 @@ def history_features(
     if len(set(names)) != len(names):
         raise ValueError("feature names must be unique")
 
-    if hot_group_rows:
-        hot = (
-            df.groupBy(*group_cols).count().where(F.col("count") > hot_group_rows).drop("count").collect()
-        )
+    if hot_keys is not None:
+        hot = [tuple(k) for k in hot_keys]
+    elif hot_group_rows:
+        hot = hot_groups(df, group_cols, hot_group_rows)
     else:
         hot = []
     if not hot:
@@ -282,7 +297,7 @@ def history_features(
         normal = df.join(F.broadcast(renamed), cond, "left_anti")
         heavy = df.join(F.broadcast(renamed), cond, "left_semi")
         out = _plain(normal, group_cols, order_cols, features).unionByName(
-            _chunked(heavy, group_cols, order_cols, features, hot_group_rows)
+            _chunked(heavy, group_cols, order_cols, features, hot_group_rows or 1)
         )
     return out.select(*df.columns, *_guard_null_keys(group_cols, features))
 
@@ -293,6 +308,7 @@ def rolling_features(
     order_cols: str | Sequence[str | Column],
     specs: Sequence[RollingSpec],
     hot_group_rows: int | None = None,
+    hot_keys: Sequence[tuple] | None = None,
 ) -> DataFrame:
     """Generic rolling statistics over the previous ``n`` rows of each group, current row excluded."""
     if isinstance(order_cols, str):
@@ -303,4 +319,4 @@ def rolling_features(
     for g in group_cols:
         if g not in df.columns:
             raise ValueError(f"unknown group column {g!r}")
-    return history_features(df, group_cols, order_cols, specs_to_features(df, specs), hot_group_rows)
+    return history_features(df, group_cols, order_cols, specs_to_features(df, specs), hot_group_rows, hot_keys)

@@ -226,13 +226,15 @@ def check_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- team games
 
 
-def _team_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TM.team_games(base(spark, data_dir))
+def _team_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple]]:
+    """Team rows of the base games, and the hot (team, season) keys counted on the games."""
+    base_df = base(spark, data_dir)
+    return TM.team_games(base_df), TM.hot_team_seasons(base_df, FeatureConfig().hot_group_rows)
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per base game, one per side, with the team view and market columns."""
-    return _team_rows(spark, data_dir).select(
+    return _team_rows(spark, data_dir)[0].select(
         "game_id", "season", "game_index", "team", "opponent", "is_home", "points_for", "points_against",
         "point_diff", "team_win", "team_moneyline", "implied_prob_ml", "spread_from_team", "ats_margin",
         "covered_spread", "total_vs_line",
@@ -256,8 +258,9 @@ def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TM.team_history(_team_rows(spark, data_dir), [], with_schedule=True,
-                           hot_group_rows=FeatureConfig().hot_group_rows)
+    rows, hot = _team_rows(spark, data_dir)
+    return TM.team_history(rows, [], with_schedule=True, hot_group_rows=FeatureConfig().hot_group_rows,
+                           hot_keys=hot)
 
 
 def rest_and_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,15 +279,16 @@ def season_win_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_points_for(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic rolling statistics: all five stats of points_for over the previous 3 games."""
     spec = RollingSpec("points_for", (3,), ("mean", "sum", "std", "min", "max"), 1)
-    out = rolling_features(_team_rows(spark, data_dir), TM.TEAM_GROUP, TM.TEAM_ORDER, [spec],
-                           FeatureConfig().hot_group_rows)
+    rows, hot = _team_rows(spark, data_dir)
+    out = rolling_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, [spec], FeatureConfig().hot_group_rows, hot)
     return out.select(*TEAM_KEY, *[f.output() for f in spec.features()])
 
 
 def _form(spark: SparkSession, data_dir: str, windows=(3, 5, 8)) -> tuple[DataFrame, list[str]]:
-    rows = _team_rows(spark, data_dir)
+    rows, hot = _team_rows(spark, data_dir)
     specs = TM.form_specs(rows.columns, windows)
-    out = TM.team_history(rows, specs, with_schedule=False, hot_group_rows=FeatureConfig().hot_group_rows)
+    out = TM.team_history(rows, specs, with_schedule=False, hot_group_rows=FeatureConfig().hot_group_rows,
+                          hot_keys=hot)
     return out, TM.form_feature_order(specs, windows)
 
 
@@ -296,9 +300,9 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_margin_form_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home minus visitor mean point margin over their previous three games."""
-    rows = _team_rows(spark, data_dir)
+    rows, hot = _team_rows(spark, data_dir)
     feature = specs_to_features(rows, [RollingSpec("point_diff", (3,), ("mean",), 1)])
-    form = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, feature, FeatureConfig().hot_group_rows)
+    form = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, feature, FeatureConfig().hot_group_rows, hot)
     wide = M.home_away_wide(form.select("game_id", "season", "game_index", "home_team", "away_team", "team",
                                         "is_home", "point_diff_rolling_mean_3"))
     return wide.select("game_id", "home_team", "away_team",
@@ -314,7 +318,8 @@ def regular_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
                           config.elo_home_field_advantage, config.pool_cols)
     rows = TM.team_games(regular)
     feature = specs_to_features(rows, [RollingSpec("point_diff", (3,), ("mean",), 1)])
-    form = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, feature, config.hot_group_rows)
+    form = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, feature, config.hot_group_rows,
+                            TM.hot_team_seasons(base_df, config.hot_group_rows))
     wide = M.home_away_wide(form.select("game_id", "season", "team", "is_home", "elo",
                                         "point_diff_rolling_mean_3"), base_df.select("game_id", "is_postseason"))
     return wide.select("game_id", "is_postseason", F.col("home_elo").alias("home_elo_pre"),
@@ -410,68 +415,78 @@ def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _efficiency(spark, data_dir)
 
 
-def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
+def _attached(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Team rows with efficiency attached, and the base games they come from."""
     base_df = base(spark, data_dir)
-    return P.attach_efficiency(TM.team_games(base_df), _efficiency(spark, data_dir, base_df))
+    rows = TM.team_games(base_df)
+    if FeatureConfig().validate:
+        Q.assert_distinct_sides(base_df)
+    return P.attach_efficiency(rows, _efficiency(spark, data_dir, base_df), validate=False), base_df
 
 
 def attach_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team rows with their game's efficiency attached (left join, 1:1 enforced)."""
-    return _attached(spark, data_dir).select(*TEAM_KEY, "plays_off", "plays_def", "off_epa_per_play",
-                                             "def_epa_per_play_allowed", "pbp_coverage_flag")
+    """Team rows with their game's efficiency attached (left join, 1:1 by construction)."""
+    return _attached(spark, data_dir)[0].select(*TEAM_KEY, "plays_off", "plays_def", "off_epa_per_play",
+                                                "def_epa_per_play_allowed", "pbp_coverage_flag")
 
 
 EFFICIENCY_FORM_BASES = ("off_epa_per_play", "off_success_rate", "def_epa_per_play_allowed",
                          "def_success_rate_allowed")
 
 
-def _efficiency_form(spark: SparkSession, data_dir: str, windows=(3, 5)) -> tuple[DataFrame, list[str]]:
-    rows = _attached(spark, data_dir)
-    specs = [RollingSpec(c, tuple(windows), ("mean",), 1) for c in EFFICIENCY_FORM_BASES]
+def _masked_form(rows: DataFrame, base_df: DataFrame, specs: list[RollingSpec]) -> DataFrame:
+    """Rolling means with the early-season EPA mask, over (team, season) by game_index."""
+    threshold = FeatureConfig().hot_group_rows
     features = [Position("games_played_season_to_date"), *specs_to_features(rows, specs)]
-    out = P.mask_early_epa(history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, features,
-                                            FeatureConfig().hot_group_rows), 3)
-    return out, [f"{c}_rolling_mean_{n}" for n in windows for c in EFFICIENCY_FORM_BASES]
+    out = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, features, threshold,
+                           TM.hot_team_seasons(base_df, threshold))
+    return P.mask_early_epa(out, FeatureConfig().min_games_for_rolling_epa)
+
+
+def _efficiency_form(spark: SparkSession, data_dir: str, windows=(3, 5)) -> tuple[DataFrame, list[str], DataFrame]:
+    rows, base_df = _attached(spark, data_dir)
+    specs = [RollingSpec(c, tuple(windows), ("mean",), 1) for c in EFFICIENCY_FORM_BASES]
+    out = _masked_form(rows, base_df, specs)
+    return out, [f"{c}_rolling_mean_{n}" for n in windows for c in EFFICIENCY_FORM_BASES], base_df
 
 
 def efficiency_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling play-efficiency means going into each game, EPA masked for the first three games."""
-    out, names = _efficiency_form(spark, data_dir)
+    out, names, _ = _efficiency_form(spark, data_dir)
     return out.select(*TEAM_KEY, *names)
 
 
 def efficiency_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-minus-away differences of rolling play efficiency."""
-    out, names = _efficiency_form(spark, data_dir)
-    wide = M.home_away_wide(out.select("game_id", "season", "team", "is_home", *names), base(spark, data_dir).select("game_id"))
+    out, names, base_df = _efficiency_form(spark, data_dir)
+    wide = M.home_away_wide(out.select("game_id", "season", "team", "is_home", *names), base_df.select("game_id"))
     cols = [f"{b}_rolling_mean_{n}" for b in M.EFFICIENCY_DIFF_BASES for n in (3, 5)]
     return wide.select("game_id", *[(F.col(f"home_{c}") - F.col(f"away_{c}")).alias(f"diff_{c}") for c in cols])
 
 
 def play_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each side of each base game has play data."""
-    wide = M.home_away_wide(_attached(spark, data_dir).select("game_id", "season", "team", "is_home",
-                                                                 "pbp_coverage_flag"),
-                            base(spark, data_dir).select("game_id"))
+    rows, base_df = _attached(spark, data_dir)
+    wide = M.home_away_wide(rows.select("game_id", "season", "team", "is_home", "pbp_coverage_flag"),
+                            base_df.select("game_id"))
     return wide.select("game_id", *M.play_coverage(wide))
 
 
-def _zscored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.season_zscore(_attached(spark, data_dir))
+def _zscored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    rows, base_df = _attached(spark, data_dir)
+    return P.season_zscore(rows), base_df
 
 
 def season_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season-standardised EPA per play of each team row (uses the whole season: not leak-free)."""
-    return _zscored(spark, data_dir).select(*TEAM_KEY, *[f"{c}_z" for c in P.ZSCORE_COLUMNS])
+    return _zscored(spark, data_dir)[0].select(*TEAM_KEY, *[f"{c}_z" for c in P.ZSCORE_COLUMNS])
 
 
 def zscore_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 3-game means of the season z-scores, masked for the first three games."""
-    rows = _zscored(spark, data_dir)
+    rows, base_df = _zscored(spark, data_dir)
     specs = [RollingSpec("off_epa_per_play_z", (3,)), RollingSpec("def_epa_per_play_allowed_z", (3,))]
-    features = [Position("games_played_season_to_date"), *specs_to_features(rows, specs)]
-    out = P.mask_early_epa(history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, features,
-                                            FeatureConfig().hot_group_rows), 3)
+    out = _masked_form(rows, base_df, specs)
     return out.select(*TEAM_KEY, "off_epa_per_play_z_rolling_mean_3", "def_epa_per_play_allowed_z_rolling_mean_3")
 
 
@@ -504,7 +519,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_summary_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per season over raw and z-scored EPA per play."""
     cols = ("off_epa_per_play", "def_epa_per_play_allowed", "off_epa_per_play_z", "def_epa_per_play_allowed_z")
-    return PR.feature_summary(_zscored(spark, data_dir), cols, ["season"])
+    return PR.feature_summary(_zscored(spark, data_dir)[0], cols, ["season"])
 
 
 def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from matchup_features.operators import games as G
 from matchup_features.operators import matchups as M
 from matchup_features.operators import plays as P
 from matchup_features.operators import teams as TM
-from matchup_features.operators.quality import assert_base_input, assert_unique
+from matchup_features.operators.quality import DataQualityError, assert_base_input
 from matchup_features.operators.ratings import elo_ratings
 
 
@@ -35,8 +35,6 @@ def base_games(games: DataFrame, config: FeatureConfig = FeatureConfig()) -> Dat
     if config.validate:
         assert_base_input(games)
     completed = G.completed_games(games)
-    if config.validate:
-        assert_unique(completed, ["game_id"], "completed games")
     flagged = G.season_flags(completed, use_game_type=config.keep_game_type)
     flagged = flagged.drop(*[c for c in ("game_type", "result") if c in flagged.columns])
     if config.drop_preseason:
@@ -58,10 +56,17 @@ def team_features(
     efficiency is attached (and optionally season z-scored) before the rolling
     windows, which then also cover it.
     """
-    games = base.where("is_regular_season") if not config.include_postseason else base
+    subset = base.where("is_regular_season") if not config.include_postseason else base
+    # Hot keys, the side check and the play seasons read the materialised base
+    # games, not the output of the Elo fold.
+    profile = TM.team_season_profile(subset, config.hot_group_rows, config.pool_cols)
+    if config.validate and config.use_pbp_features and not profile.distinct_sides:
+        raise DataQualityError("a game lists the same team as home and away")
+    games = subset
     if config.use_elo:
         games = elo_ratings(
-            games, config.elo_base, config.elo_k, config.elo_home_field_advantage, config.pool_cols
+            subset, config.elo_base, config.elo_k, config.elo_home_field_advantage, config.pool_cols,
+            pools_closed=profile.pools_closed,
         )
     rows = TM.team_games(games)
     efficiency_cols: list[str] = []
@@ -70,9 +75,11 @@ def team_features(
         if plays is None:
             raise ValueError("play efficiency features need a plays table")
         efficiency = P.team_efficiency(
-            P.plays_for_game_seasons(plays, games), config.explosive_pass_yards, config.explosive_rush_yards
+            P.plays_for_game_seasons(plays, subset), config.explosive_pass_yards, config.explosive_rush_yards
         )
-        rows = P.attach_efficiency(rows, efficiency, validate=config.validate)
+        # Efficiency rows are unique by construction (one aggregate); team rows are
+        # unique because game ids are (checked on the base) and sides differ.
+        rows = P.attach_efficiency(rows, efficiency, validate=False)
         efficiency_cols = [c for c in P.ROLLING_EFFICIENCY_COLUMNS if c in rows.columns]
         if config.normalize_epa_by_season:
             rows = P.season_zscore(rows)
@@ -83,7 +90,7 @@ def team_features(
     specs = TM.form_specs(rows.columns, config.rolling_windows, config.min_games_for_rolling)
     specs += [TM.RollingSpec(c, tuple(config.rolling_windows), ("mean",), config.min_games_for_rolling)
               for c in efficiency_cols + z_cols]
-    out = TM.team_history(rows, specs, with_schedule=True, hot_group_rows=config.hot_group_rows)
+    out = TM.team_history(rows, specs, with_schedule=True, hot_group_rows=config.hot_group_rows, hot_keys=profile.hot_keys)
     if config.use_pbp_features:
         out = P.mask_early_epa(out, config.min_games_for_rolling_epa)
     return out
