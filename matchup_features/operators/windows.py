@@ -24,11 +24,13 @@ means carry a per-chunk prefix. The result equals the single-window result.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from matchup_features.functions.columns import nan_to_null
 from matchup_features.operators.ordering import sorted_positions
 
 STATS = {
@@ -277,6 +279,8 @@ def history_features(
     names = [f.output() for f in features]
     if len(set(names)) != len(names):
         raise ValueError("feature names must be unique")
+    original = list(df.columns)
+    df, features = _nan_as_missing(df, features)
 
     if hot_keys is not None:
         hot = [tuple(k) for k in hot_keys]
@@ -299,7 +303,24 @@ def history_features(
         out = _plain(normal, group_cols, order_cols, features).unionByName(
             _chunked(heavy, group_cols, order_cols, features, hot_group_rows or 1)
         )
-    return out.select(*df.columns, *_guard_null_keys(group_cols, features))
+    return out.select(*original, *_guard_null_keys(group_cols, features))
+
+
+def _nan_as_missing(df: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[Feature]]:
+    """Reads NaN in floating-point inputs as missing, through helper columns.
+
+    Spark would otherwise average NaN into a result and count it towards
+    ``min_periods``. The input columns themselves are returned unchanged.
+    """
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    used = sorted({f.col for f in features if isinstance(f, (Rolling, PriorMean)) and f.col in floating})
+    if not used:
+        return df, list(features)
+    helpers = {c: f"_nn_{c}" for c in used}
+    df = df.withColumns({helpers[c]: nan_to_null(c) for c in used})
+    swapped = [replace(f, col=helpers[f.col], name=f.output())
+               if isinstance(f, (Rolling, PriorMean)) and f.col in helpers else f for f in features]
+    return df, swapped
 
 
 def rolling_features(
