@@ -151,13 +151,14 @@ def write_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_stage(spark, path, ["game_id", "season", "game_index"])
 
 
-def load_saved_base_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the base stage, then loads it back by season range in base-games column order."""
-    config = FeatureConfig()
-    root = fresh_folder(spark, "stages")
-    table = base(spark, data_dir, config).select(*BASE_COLUMNS)
-    stages.write_stage(table, root, "base_games", config.seasons)
-    loaded = stages.load_base_games(spark, root, min(config.seasons), max(config.seasons), BASE_COLUMNS)
+def load_saved_base_games(spark: SparkSession, stage_root: str, first_season: int = 2010,
+                          last_season: int = 2023) -> DataFrame:
+    """Loads a base-games stage written below ``stage_root`` back, in base-games column order.
+
+    Fails if the stage folder for the season range is absent or lacks a required
+    column; a season-partitioned folder returns ``season`` in its original place.
+    """
+    loaded = stages.load_base_games(spark, stage_root, first_season, last_season, BASE_COLUMNS)
     return loaded.select("game_id", "season", "week", "gameday", "game_index", "home_team", "away_team",
                          "home_win", "total_points", "is_regular_season", "is_postseason")
 

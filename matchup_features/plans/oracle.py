@@ -235,154 +235,196 @@ _FUTURE_RULES = [("future_result", "gameday", "home_score IS NOT NULL AND away_s
 _TEAM_KEY = "game_id, team, is_home"
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name -> DuckDB SQL over the raw feeds."""
-    q: dict[str, str] = {}
-    q["latest_game_deliveries"] = "WITH " + LATEST_DELIVERIES_CTE + """
+LATEST_GAME_DELIVERIES_SQL = "WITH " + LATEST_DELIVERIES_CTE + """
 SELECT game_id, season, game_type, week, gameday, away_team, away_score, home_team, home_score, result,
-       spread_line, total_line, home_moneyline, away_moneyline, league, catalog_id, updated_at FROM latest"""
-    q["game_outcomes"] = "WITH " + GAMES_CTE.replace("WHERE season BETWEEN 2010 AND 2023", "") + """
+   spread_line, total_line, home_moneyline, away_moneyline, league, catalog_id, updated_at FROM latest"""
+GAME_OUTCOMES_SQL = "WITH " + GAMES_CTE.replace("WHERE season BETWEEN 2010 AND 2023", "") + """
 SELECT game_id, home_win, total_points FROM games"""
-    q["implied_probability"] = "WITH " + GAMES_CTE.replace("WHERE season BETWEEN 2010 AND 2023", "") + """,
+IMPLIED_PROBABILITY_SQL = "WITH " + GAMES_CTE.replace("WHERE season BETWEEN 2010 AND 2023", "") + """,
 sides AS (SELECT game_id, 'home' AS side, home_moneyline AS team_moneyline FROM games
-          UNION ALL SELECT game_id, 'away', away_moneyline FROM games)
+      UNION ALL SELECT game_id, 'away', away_moneyline FROM games)
 SELECT game_id, side, team_moneyline AS odds, """ + _IMPLIED + " AS implied_prob FROM sides"
-    q["load_games"] = "WITH " + GAMES_CTE + "\nSELECT * FROM games"
-    q["base_games"] = "WITH " + BASE_CTE + "\nSELECT * FROM base"
-    q["first_games"] = "WITH " + BASE_CTE + """
+LOAD_GAMES_SQL = "WITH " + GAMES_CTE + "\nSELECT * FROM games"
+BASE_GAMES_SQL = "WITH " + BASE_CTE + "\nSELECT * FROM base"
+FIRST_GAMES_SQL = "WITH " + BASE_CTE + """
 SELECT game_index, game_id, home_team, away_team, home_win FROM base ORDER BY game_index LIMIT 20"""
-    q["season_splits"] = "WITH " + BASE_CTE + """
+SEASON_SPLITS_SQL = "WITH " + BASE_CTE + """
 SELECT game_id, season, game_index,
-       CASE WHEN season BETWEEN 2010 AND 2019 THEN 'train' WHEN season IN (2020, 2021) THEN 'validation'
-            ELSE 'test' END AS split
+   CASE WHEN season BETWEEN 2010 AND 2019 THEN 'train' WHEN season IN (2020, 2021) THEN 'validation'
+        ELSE 'test' END AS split
 FROM base WHERE season BETWEEN 2010 AND 2023"""
-    q["write_stage"] = "WITH " + BASE_CTE + "\nSELECT game_id, season, game_index FROM base"
-    q["load_saved_base_games"] = "WITH " + BASE_CTE + """
-SELECT game_id, season, week, gameday, game_index, home_team, away_team, home_win, total_points,
-       is_regular_season, is_postseason FROM base"""
-    q["model_targets"] = "WITH " + BASE_CTE + """
+WRITE_STAGE_SQL = "WITH " + BASE_CTE + "\nSELECT game_id, season, game_index FROM base"
+MODEL_TARGETS_SQL = "WITH " + BASE_CTE + """
 SELECT game_id, home_win AS target_home_win, total_points AS target_total_points,
-       CAST(coalesce(total_points > total_line, false) AS INTEGER) AS target_total_over FROM base"""
-    q["season_flags_by_type"] = "WITH " + LATEST_DELIVERIES_CTE + f"""
+   CAST(coalesce(total_points > total_line, false) AS INTEGER) AS target_total_over FROM base"""
+SEASON_FLAGS_BY_TYPE_SQL = "WITH " + LATEST_DELIVERIES_CTE + f"""
 SELECT game_id, coalesce(upper(game_type) = 'REG', false) AS is_regular_season,
-       coalesce(upper(game_type) IN ('POST', 'WC', 'DIV', 'CON', 'SB'), false) AS is_postseason,
-       coalesce(week >= 1 AND week < {_THRESHOLD}, false) AS week_regular,
-       coalesce(week >= {_THRESHOLD}, false) AS week_postseason
+   coalesce(upper(game_type) IN ('POST', 'WC', 'DIV', 'CON', 'SB'), false) AS is_postseason,
+   coalesce(week >= 1 AND week < {_THRESHOLD}, false) AS week_regular,
+   coalesce(week >= {_THRESHOLD}, false) AS week_postseason
 FROM latest"""
-    q["season_type_counts"] = "WITH " + GAMES_CTE + f""",
+SEASON_TYPE_COUNTS_SQL = "WITH " + GAMES_CTE + f""",
 flags AS (SELECT coalesce(week >= 1 AND week < {_THRESHOLD}, false) AS r, coalesce(week >= {_THRESHOLD}, false) AS p
-          FROM games),
+      FROM games),
 vals AS (SELECT 'is_regular_season' AS "column", CAST(r AS VARCHAR) AS value FROM flags
-         UNION ALL SELECT 'is_postseason', CAST(p AS VARCHAR) FROM flags)
+     UNION ALL SELECT 'is_postseason', CAST(p AS VARCHAR) FROM flags)
 SELECT "column", value, count(*) AS rows, count(*) / (SELECT count(*) FROM games) AS share
 FROM vals GROUP BY "column", value"""
-    q["check_duplicates"] = """
+CHECK_DUPLICATES_SQL = """
 SELECT 'duplicate_key' AS "check", 'game_id' AS "column", CAST(coalesce(sum(n), 0) AS BIGINT) AS violations,
-       coalesce(sum(n), 0) = 0 AS passed
+   coalesce(sum(n), 0) = 0 AS passed
 FROM (SELECT game_id, count(*) AS n FROM schedule_feed WHERE game_id IS NOT NULL GROUP BY game_id HAVING count(*) > 1)"""
-    q["check_nulls"] = _checks(_NULL_RULES, "schedule_feed")
-    q["check_week_range"] = "WITH " + GAMES_CTE + "\n" + _checks(_WEEK_RULES, "games")
-    q["check_scores"] = "WITH " + GAMES_CTE + "\n" + _checks(_SCORE_RULES, "games")
-    q["check_targets"] = "WITH " + GAMES_CTE + "\n" + _checks(_TARGET_RULES, "games")
-    q["check_markets"] = "WITH " + GAMES_CTE + "\n" + _checks(_MARKET_RULES, "games")
-    q["check_future_results"] = "WITH " + GAMES_CTE + "\n" + _checks(_FUTURE_RULES, "games")
-    q["data_quality_report"] = "WITH " + GAMES_CTE + "\n" + _checks(
-        _NULL_RULES + _WEEK_RULES + _SCORE_RULES + _TARGET_RULES + _MARKET_RULES + _FUTURE_RULES, "games")
-    q["check_games_per_week"] = "WITH " + GAMES_CTE + """
+CHECK_NULLS_SQL = _checks(_NULL_RULES, "schedule_feed")
+CHECK_WEEK_RANGE_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_WEEK_RULES, "games")
+CHECK_SCORES_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_SCORE_RULES, "games")
+CHECK_TARGETS_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_TARGET_RULES, "games")
+CHECK_MARKETS_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_MARKET_RULES, "games")
+CHECK_FUTURE_RESULTS_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_FUTURE_RULES, "games")
+DATA_QUALITY_REPORT_SQL = "WITH " + GAMES_CTE + "\n" + _checks(
+    _NULL_RULES + _WEEK_RULES + _SCORE_RULES + _TARGET_RULES + _MARKET_RULES + _FUTURE_RULES, "games")
+CHECK_GAMES_PER_WEEK_SQL = "WITH " + GAMES_CTE + """
 SELECT league, season, week, count(*) AS games FROM games GROUP BY league, season, week HAVING count(*) > 20"""
-    q["team_games"] = "WITH " + TEAM_GAMES_CTE + """
+TEAM_GAMES_SQL = "WITH " + TEAM_GAMES_CTE + """
 SELECT game_id, season, game_index, team, opponent, is_home, points_for, points_against, point_diff, team_win,
-       team_moneyline, implied_prob_ml, spread_from_team, ats_margin, covered_spread, total_vs_line FROM team_games"""
-    q["rest_and_schedule"] = "WITH " + TEAM_GAMES_CTE + "," + _flags_cte() + f"""
+   team_moneyline, implied_prob_ml, spread_from_team, ats_margin, covered_spread, total_vs_line FROM team_games"""
+REST_AND_SCHEDULE_SQL = "WITH " + TEAM_GAMES_CTE + "," + _flags_cte() + f"""
 SELECT {_TEAM_KEY}, days_since_last_game, games_played_season_to_date,
-       CAST(coalesce(days_since_last_game <= 4, false) AS DOUBLE) AS is_short_week,
-       CAST(coalesce(days_since_last_game >= 10, false) AS DOUBLE) AS is_long_rest,
-       CAST(coalesce(days_since_last_game >= 13, false) AS DOUBLE) AS coming_off_bye
+   CAST(coalesce(days_since_last_game <= 4, false) AS DOUBLE) AS is_short_week,
+   CAST(coalesce(days_since_last_game >= 10, false) AS DOUBLE) AS is_long_rest,
+   CAST(coalesce(days_since_last_game >= 13, false) AS DOUBLE) AS coming_off_bye
 FROM sched"""
-    q["season_win_pct"] = "WITH " + TEAM_GAMES_CTE + "," + _flags_cte() + f"""
+SEASON_WIN_PCT_SQL = "WITH " + TEAM_GAMES_CTE + "," + _flags_cte() + f"""
 SELECT {_TEAM_KEY}, season_win_pct_to_date FROM sched"""
-    q["rolling_features"] = "WITH " + TEAM_GAMES_CTE + f"""
+ROLLING_FEATURES_SQL = "WITH " + TEAM_GAMES_CTE + f"""
 SELECT {_TEAM_KEY}, """ + ", ".join(_rolling("points_for", 3, s) for s in ("mean", "sum", "std", "min", "max")) + """
 FROM team_games"""
-    q["team_form"] = "WITH " + TEAM_GAMES_CTE + f"\nSELECT {_TEAM_KEY}, " + ", ".join(_form_exprs()) + " FROM team_games"
-    q["home_margin_form_diff"] = "WITH " + TEAM_GAMES_CTE + """,
+TEAM_FORM_SQL = "WITH " + TEAM_GAMES_CTE + f"\nSELECT {_TEAM_KEY}, " + ", ".join(_form_exprs()) + " FROM team_games"
+HOME_MARGIN_FORM_DIFF_SQL = "WITH " + TEAM_GAMES_CTE + """,
 form AS (SELECT game_id, is_home, """ + _rolling("point_diff", 3, "mean") + """ FROM team_games)
 SELECT b.game_id, b.home_team, b.away_team,
-       h.point_diff_rolling_mean_3 - a.point_diff_rolling_mean_3 AS diff_point_diff_rolling_mean_3
+   h.point_diff_rolling_mean_3 - a.point_diff_rolling_mean_3 AS diff_point_diff_rolling_mean_3
 FROM base b JOIN form h ON h.game_id = b.game_id AND h.is_home JOIN form a ON a.game_id = b.game_id AND NOT a.is_home"""
-    q["scan_plays"] = """
+SCAN_PLAYS_SQL = """
 SELECT game_id, play_id, season, posteam, defteam, play_type, pass, rush, yards_gained, epa, success, ingested_at
 FROM play_feed WHERE season BETWEEN 2015 AND 2023"""
-    q["scan_team_stats"] = """
+SCAN_TEAM_STATS_SQL = """
 SELECT season, week, team, season_type, opponent_team, passing_yards, rushing_yards
 FROM team_week_stats WHERE season BETWEEN 2020 AND 2023"""
-    q["clean_plays"] = "WITH " + CLEAN_PLAYS_CTE + "\nSELECT * FROM clean"
-    q["offense_efficiency"] = "WITH " + CLEAN_PLAYS_CTE + """
+CLEAN_PLAYS_SQL = "WITH " + CLEAN_PLAYS_CTE + "\nSELECT * FROM clean"
+OFFENSE_EFFICIENCY_SQL = "WITH " + CLEAN_PLAYS_CTE + """
 SELECT season, game_id, posteam AS team, count(*) AS plays_off, avg(epa) AS off_epa_per_play,
-       avg(success) AS off_success_rate, avg(CAST(is_explosive AS DOUBLE)) AS off_explosive_play_rate,
-       avg(CAST(is_pass AS DOUBLE)) AS off_pass_rate, avg(CAST(is_rush AS DOUBLE)) AS off_rush_rate,
-       coalesce(avg(epa) FILTER (WHERE is_pass), 0.0) AS off_pass_epa_per_play,
-       coalesce(avg(epa) FILTER (WHERE is_rush), 0.0) AS off_rush_epa_per_play
+   avg(success) AS off_success_rate, avg(CAST(is_explosive AS DOUBLE)) AS off_explosive_play_rate,
+   avg(CAST(is_pass AS DOUBLE)) AS off_pass_rate, avg(CAST(is_rush AS DOUBLE)) AS off_rush_rate,
+   coalesce(avg(epa) FILTER (WHERE is_pass), 0.0) AS off_pass_epa_per_play,
+   coalesce(avg(epa) FILTER (WHERE is_rush), 0.0) AS off_rush_epa_per_play
 FROM clean GROUP BY season, game_id, posteam"""
-    q["defense_efficiency"] = "WITH " + CLEAN_PLAYS_CTE + """
+DEFENSE_EFFICIENCY_SQL = "WITH " + CLEAN_PLAYS_CTE + """
 SELECT season, game_id, defteam AS team, count(*) AS plays_def, avg(epa) AS def_epa_per_play_allowed,
-       avg(success) AS def_success_rate_allowed, avg(CAST(is_explosive AS DOUBLE)) AS def_explosive_play_rate_allowed,
-       coalesce(avg(epa) FILTER (WHERE is_pass), 0.0) AS def_pass_epa_per_play_allowed,
-       coalesce(avg(epa) FILTER (WHERE is_rush), 0.0) AS def_rush_epa_per_play_allowed
+   avg(success) AS def_success_rate_allowed, avg(CAST(is_explosive AS DOUBLE)) AS def_explosive_play_rate_allowed,
+   coalesce(avg(epa) FILTER (WHERE is_pass), 0.0) AS def_pass_epa_per_play_allowed,
+   coalesce(avg(epa) FILTER (WHERE is_rush), 0.0) AS def_rush_epa_per_play_allowed
 FROM clean GROUP BY season, game_id, defteam"""
-    q["plays_for_game_seasons"] = "WITH " + BASE_CTE + """
+PLAYS_FOR_GAME_SEASONS_SQL = "WITH " + BASE_CTE + """
 SELECT game_id, play_id, season, ingested_at FROM play_feed
 WHERE season IN (SELECT DISTINCT season FROM base WHERE season IS NOT NULL)"""
-    q["team_efficiency"] = "WITH " + ATTACHED_CTE + "\nSELECT * FROM efficiency"
-    q["attach_efficiency"] = "WITH " + ATTACHED_CTE + f"""
+TEAM_EFFICIENCY_SQL = "WITH " + ATTACHED_CTE + "\nSELECT * FROM efficiency"
+ATTACH_EFFICIENCY_SQL = "WITH " + ATTACHED_CTE + f"""
 SELECT {_TEAM_KEY}, plays_off, plays_def, off_epa_per_play, def_epa_per_play_allowed, pbp_coverage_flag FROM attached"""
-    q["team_week_play_volume"] = "WITH " + DISTINCT_PLAYS_CTE + f"""
+TEAM_WEEK_PLAY_VOLUME_SQL = "WITH " + DISTINCT_PLAYS_CTE + f"""
 SELECT season, week, posteam AS team, count(*) AS plays,
-       count(*) FILTER (WHERE play_type = 'pass') AS pass_plays, count(*) FILTER (WHERE play_type = 'run') AS rush_plays,
-       sum({_nn('epa')}) AS epa_sum
+   count(*) FILTER (WHERE play_type = 'pass') AS pass_plays, count(*) FILTER (WHERE play_type = 'run') AS rush_plays,
+   sum({_nn('epa')}) AS epa_sum
 FROM distinct_plays WHERE posteam IS NOT NULL GROUP BY season, week, posteam"""
-    q["efficiency_form"] = "WITH " + ATTACHED_CTE.replace("FROM team_games t LEFT", "FROM team_games t LEFT") + f"""
+EFFICIENCY_FORM_SQL = "WITH " + ATTACHED_CTE.replace("FROM team_games t LEFT", "FROM team_games t LEFT") + f"""
 SELECT {_TEAM_KEY}, """ + ", ".join(_masked(c, n) for n in (3, 5) for c in _EFF_FORM) + " FROM attached"
-    q["efficiency_diffs"] = "WITH " + ATTACHED_CTE + """,
+EFFICIENCY_DIFFS_SQL = "WITH " + ATTACHED_CTE + """,
 form AS (SELECT game_id, is_home, """ + ", ".join(_masked(c, n) for n in (3, 5) for c in _EFF_FORM) + """ FROM attached)
 SELECT b.game_id, """ + ", ".join(
-        f"h.{c}_rolling_mean_{n} - a.{c}_rolling_mean_{n} AS diff_{c}_rolling_mean_{n}"
-        for c in ("off_epa_per_play", "def_epa_per_play_allowed", "off_success_rate", "def_success_rate_allowed")
-        for n in (3, 5)) + """
+    f"h.{c}_rolling_mean_{n} - a.{c}_rolling_mean_{n} AS diff_{c}_rolling_mean_{n}"
+    for c in ("off_epa_per_play", "def_epa_per_play_allowed", "off_success_rate", "def_success_rate_allowed")
+    for n in (3, 5)) + """
 FROM base b JOIN form h ON h.game_id = b.game_id AND h.is_home JOIN form a ON a.game_id = b.game_id AND NOT a.is_home"""
-    q["play_coverage"] = "WITH " + ATTACHED_CTE + """
+PLAY_COVERAGE_SQL = "WITH " + ATTACHED_CTE + """
 SELECT b.game_id, coalesce(h.pbp_coverage_flag, false) AS home_pbp_coverage,
-       coalesce(a.pbp_coverage_flag, false) AS away_pbp_coverage,
-       coalesce(h.pbp_coverage_flag, false) AND coalesce(a.pbp_coverage_flag, false) AS both_teams_have_pbp
+   coalesce(a.pbp_coverage_flag, false) AS away_pbp_coverage,
+   coalesce(h.pbp_coverage_flag, false) AND coalesce(a.pbp_coverage_flag, false) AS both_teams_have_pbp
 FROM base b LEFT JOIN attached h ON h.game_id = b.game_id AND h.is_home
 LEFT JOIN attached a ON a.game_id = b.game_id AND NOT a.is_home"""
-    q["season_zscore"] = "WITH " + ZSCORED_CTE + f"\nSELECT {_TEAM_KEY}, " + ", ".join(f"{c}_z" for c in _ZCOLS) + " FROM zscored"
-    q["zscore_form"] = "WITH " + ZSCORED_CTE + f"\nSELECT {_TEAM_KEY}, " + ", ".join(
-        _masked(c, 3) for c in ("off_epa_per_play_z", "def_epa_per_play_allowed_z")) + " FROM zscored"
-    q["feature_summary"] = "WITH " + ATTACHED_CTE + """,
+SEASON_ZSCORE_SQL = "WITH " + ZSCORED_CTE + f"\nSELECT {_TEAM_KEY}, " + ", ".join(f"{c}_z" for c in _ZCOLS) + " FROM zscored"
+ZSCORE_FORM_SQL = "WITH " + ZSCORED_CTE + f"\nSELECT {_TEAM_KEY}, " + ", ".join(
+    _masked(c, 3) for c in ("off_epa_per_play_z", "def_epa_per_play_allowed_z")) + " FROM zscored"
+FEATURE_SUMMARY_SQL = "WITH " + ATTACHED_CTE + """,
 vals AS (""" + " UNION ALL ".join(
-        f"SELECT '{c}' AS \"column\", {c} AS value FROM efficiency WHERE {c} IS NOT NULL"
-        for c in ("off_epa_per_play", "off_success_rate", "def_epa_per_play_allowed", "def_success_rate_allowed")) + """)
+    f"SELECT '{c}' AS \"column\", {c} AS value FROM efficiency WHERE {c} IS NOT NULL"
+    for c in ("off_epa_per_play", "off_success_rate", "def_epa_per_play_allowed", "def_success_rate_allowed")) + """)
 SELECT "column", count(*) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
-       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
-       max(value) AS max
+   quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+   max(value) AS max
 FROM vals GROUP BY "column\""""
-    q["feature_summary_by_season"] = "WITH " + ZSCORED_CTE + """,
+FEATURE_SUMMARY_BY_SEASON_SQL = "WITH " + ZSCORED_CTE + """,
 vals AS (""" + " UNION ALL ".join(
-        f"SELECT season, '{c}' AS \"column\", {c} AS value FROM zscored WHERE {c} IS NOT NULL"
-        for c in ("off_epa_per_play", "def_epa_per_play_allowed", "off_epa_per_play_z",
-                  "def_epa_per_play_allowed_z")) + """)
+    f"SELECT season, '{c}' AS \"column\", {c} AS value FROM zscored WHERE {c} IS NOT NULL"
+    for c in ("off_epa_per_play", "def_epa_per_play_allowed", "off_epa_per_play_z",
+              "def_epa_per_play_allowed_z")) + """)
 SELECT season, "column", count(*) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
-       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
-       max(value) AS max
+   quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+   max(value) AS max
 FROM vals GROUP BY season, "column\""""
-    q["rolling_team_week_stats"] = """
+ROLLING_TEAM_WEEK_STATS_SQL = """
 WITH stats AS (SELECT DISTINCT * FROM team_week_stats)
 SELECT season, week, team, opponent_team, """ + ", ".join(
-        f"CASE WHEN count({c}) OVER w >= 2 THEN {fn}({c}) OVER w END AS {c}_rolling_{stat}_4"
-        for c, fn, stat in (("passing_yards", "avg", "mean"), ("passing_yards", "max", "max"),
-                            ("rushing_yards", "avg", "mean"))) + """
+    f"CASE WHEN count({c}) OVER w >= 2 THEN {fn}({c}) OVER w END AS {c}_rolling_{stat}_4"
+    for c, fn, stat in (("passing_yards", "avg", "mean"), ("passing_yards", "max", "max"),
+                        ("rushing_yards", "avg", "mean"))) + """
 FROM stats
 WINDOW w AS (PARTITION BY team, season ORDER BY week NULLS LAST, opponent_team NULLS LAST, passing_yards NULLS LAST,
-             rushing_yards NULLS LAST ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)"""
-    return q
+         rushing_yards NULLS LAST ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)"""
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL over the raw feeds."""
+    return {
+        "latest_game_deliveries": LATEST_GAME_DELIVERIES_SQL,
+        "game_outcomes": GAME_OUTCOMES_SQL,
+        "implied_probability": IMPLIED_PROBABILITY_SQL,
+        "load_games": LOAD_GAMES_SQL,
+        "base_games": BASE_GAMES_SQL,
+        "first_games": FIRST_GAMES_SQL,
+        "season_splits": SEASON_SPLITS_SQL,
+        "write_stage": WRITE_STAGE_SQL,
+        "model_targets": MODEL_TARGETS_SQL,
+        "season_flags_by_type": SEASON_FLAGS_BY_TYPE_SQL,
+        "season_type_counts": SEASON_TYPE_COUNTS_SQL,
+        "check_duplicates": CHECK_DUPLICATES_SQL,
+        "check_nulls": CHECK_NULLS_SQL,
+        "check_week_range": CHECK_WEEK_RANGE_SQL,
+        "check_scores": CHECK_SCORES_SQL,
+        "check_targets": CHECK_TARGETS_SQL,
+        "check_markets": CHECK_MARKETS_SQL,
+        "check_future_results": CHECK_FUTURE_RESULTS_SQL,
+        "data_quality_report": DATA_QUALITY_REPORT_SQL,
+        "check_games_per_week": CHECK_GAMES_PER_WEEK_SQL,
+        "team_games": TEAM_GAMES_SQL,
+        "rest_and_schedule": REST_AND_SCHEDULE_SQL,
+        "season_win_pct": SEASON_WIN_PCT_SQL,
+        "rolling_features": ROLLING_FEATURES_SQL,
+        "team_form": TEAM_FORM_SQL,
+        "home_margin_form_diff": HOME_MARGIN_FORM_DIFF_SQL,
+        "scan_plays": SCAN_PLAYS_SQL,
+        "scan_team_stats": SCAN_TEAM_STATS_SQL,
+        "clean_plays": CLEAN_PLAYS_SQL,
+        "offense_efficiency": OFFENSE_EFFICIENCY_SQL,
+        "defense_efficiency": DEFENSE_EFFICIENCY_SQL,
+        "plays_for_game_seasons": PLAYS_FOR_GAME_SEASONS_SQL,
+        "team_efficiency": TEAM_EFFICIENCY_SQL,
+        "attach_efficiency": ATTACH_EFFICIENCY_SQL,
+        "team_week_play_volume": TEAM_WEEK_PLAY_VOLUME_SQL,
+        "efficiency_form": EFFICIENCY_FORM_SQL,
+        "efficiency_diffs": EFFICIENCY_DIFFS_SQL,
+        "play_coverage": PLAY_COVERAGE_SQL,
+        "season_zscore": SEASON_ZSCORE_SQL,
+        "zscore_form": ZSCORE_FORM_SQL,
+        "feature_summary": FEATURE_SUMMARY_SQL,
+        "feature_summary_by_season": FEATURE_SUMMARY_BY_SEASON_SQL,
+        "rolling_team_week_stats": ROLLING_TEAM_WEEK_STATS_SQL,
+    }

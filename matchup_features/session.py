@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context.
 
     Jobs that must freeze an intermediate result (a range partitioning, a stream's
-    progress) write below it, never to a machine-local folder.
+    progress) write below it, never to a machine-local folder. Only a local-mode
+    session without a configured folder gets a private temporary one: there the
+    driver and every executor share one machine. A cluster session without the
+    setting fails, so nothing is ever written to a node's local disk.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if directory:
         return directory
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and _is_local(spark):
+        configured = tempfile.mkdtemp(prefix="matchup-features-")
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
