@@ -352,6 +352,19 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matrix(spark, data_dir, FeatureConfig(use_pbp_features=True))
 
 
+def default_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game matrix of the default configuration: market, Elo, rest and form, no play features."""
+    return _matrix(spark, data_dir, FeatureConfig())
+
+
+def zscored_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game matrix with play efficiency, its season z-scores and their rolling means.
+
+    The z-scores use each whole season, so those columns are not leak-free.
+    """
+    return _matrix(spark, data_dir, FeatureConfig(use_pbp_features=True, normalize_epa_by_season=True))
+
+
 def pregame_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game matrix restricted to columns known before kickoff, with target labels."""
     return M.pregame_matrix(feature_matrix(spark, data_dir))
