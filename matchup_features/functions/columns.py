@@ -18,6 +18,11 @@ POSTSEASON_CODES = ("POST", "WC", "DIV", "CON", "SB")
 LONG_SEASON_FROM = 2021
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, for projections written as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

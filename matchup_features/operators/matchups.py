@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_features.functions.columns import holds
+from matchup_features.functions.columns import holds, quoted
 
 # Columns that describe the game itself; they are carried once and never get a
 # home_/away_ prefix. Every other team-row column becomes home_x and away_x.
@@ -55,9 +55,10 @@ def home_away_wide(team_df: DataFrame, base: DataFrame | None = None, pool_cols:
     """
     features = feature_columns(team_df, pool_cols)
     identity = set(IDENTITY_COLUMNS) | set(pool_cols)
-    home, away = F.col("is_home"), ~F.col("is_home")
-    aggs = [F.first(F.when(home, F.col(c)), ignorenulls=True).alias(f"home_{c}") for c in features]
-    aggs += [F.first(F.when(away, F.col(c)), ignorenulls=True).alias(f"away_{c}") for c in features]
+    # SQL text: a few hundred aggregates cost one JVM call each instead of several.
+    aggs = [F.expr(f"first(CASE WHEN is_home THEN {quoted(c)} END, true) AS {quoted('home_' + c)}") for c in features]
+    aggs += [F.expr(f"first(CASE WHEN NOT is_home THEN {quoted(c)} END, true) AS {quoted('away_' + c)}")
+             for c in features]
     if base is None:
         game_cols = [c for c in team_df.columns if c in identity and c not in ("team", "opponent", "is_home")]
         return team_df.groupBy(*game_cols).agg(*aggs).select(*game_cols, *_names(features))

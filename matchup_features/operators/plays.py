@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_features.functions.columns import holds, nan_to_null, truthy_flag
+from matchup_features.functions.columns import holds, nan_to_null, quoted, truthy_flag
 
 # Per-game efficiency columns that get rolling means in the team features.
 ROLLING_EFFICIENCY_COLUMNS = (
@@ -241,9 +241,10 @@ def mask_early_epa(df: DataFrame, min_games: int = 3) -> DataFrame:
     Only names holding both ``epa`` and ``rolling`` are masked: rolling success
     and explosive rates are not. Earlier games count whether or not they had plays.
     """
-    ready = F.col("games_played_season_to_date") >= min_games
-    return df.select(*[
-        F.when(ready, F.col(c)).alias(c) if ("epa" in c and "rolling" in c) else F.col(c) for c in df.columns
+    ready = f"games_played_season_to_date >= {int(min_games)}"
+    return df.selectExpr(*[
+        f"CASE WHEN {ready} THEN {quoted(c)} END AS {quoted(c)}" if ("epa" in c and "rolling" in c) else quoted(c)
+        for c in df.columns
     ])
 
 

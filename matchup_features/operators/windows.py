@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchup_features.functions.columns import nan_to_null
+from matchup_features.functions.columns import quoted
 from matchup_features.operators.ordering import sorted_positions
 
 STATS = {
@@ -178,14 +178,53 @@ def _plain_exprs(features: Sequence[Feature], window) -> list[Column]:
     return out
 
 
-def _guard_null_keys(group_cols: Sequence[str], features: Sequence[Feature]) -> list[Column]:
-    keys_present = F.lit(True)
-    for g in group_cols:
-        keys_present = keys_present & F.col(g).isNotNull()
-    return [F.when(keys_present, F.col(f.output())).alias(f.output()) for f in features]
+def _guard_null_keys(group_cols: Sequence[str], features: Sequence[Feature]) -> list[str]:
+    keys_present = " AND ".join(f"{quoted(g)} IS NOT NULL" for g in group_cols)
+    return [f"CASE WHEN {keys_present} THEN {quoted(f.output())} END AS {quoted(f.output())}" for f in features]
+
+
+_SQL_STATS = {"mean": "avg", "sum": "sum", "std": "stddev_samp", "min": "min", "max": "max"}
+
+
+def _rolling_sql(f: Rolling, spec: str) -> str:
+    frame = f"({spec} ROWS BETWEEN {f.n} PRECEDING AND 1 PRECEDING)"
+    c = quoted(f.col)
+    value = f"{_SQL_STATS[f.stat]}({c}) OVER {frame}"
+    if f.stat == "sum" and f.min_periods == 0:
+        value = f"coalesce({value}, 0)"
+    if f.min_periods <= (2 if f.stat == "std" else 1):
+        return value
+    return f"CASE WHEN count({c}) OVER {frame} >= {int(f.min_periods)} THEN {value} END"
+
+
+def _plain_sql(features: Sequence[Feature], group_cols: Sequence[str], order_cols: Sequence[str]) -> list[str]:
+    """The same expressions as :func:`_plain_exprs`, as SQL text.
+
+    A projection of a few hundred window columns built from ``Column`` objects
+    costs thousands of calls into the JVM while the plan is built; SQL text
+    costs one. Catalyst parses both into the same expressions.
+    """
+    spec = (f"PARTITION BY {', '.join(quoted(g) for g in group_cols)} "
+            f"ORDER BY {', '.join(quoted(c) + ' ASC NULLS LAST' for c in order_cols)}")
+    out = []
+    for f in features:
+        if isinstance(f, Rolling):
+            e = _rolling_sql(f, spec)
+        elif isinstance(f, Lag):
+            e = f"lag({quoted(f.col)}, 1) OVER ({spec})"
+        elif isinstance(f, Position):
+            e = f"CAST(row_number() OVER ({spec}) - 1 AS BIGINT)"
+        elif isinstance(f, PriorMean):
+            e = f"avg({quoted(f.col)}) OVER ({spec} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        else:
+            raise TypeError(f"unknown feature {f!r}")
+        out.append(f"{e} AS {quoted(f.output())}")
+    return out
 
 
 def _plain(df: DataFrame, group_cols, order_cols, features) -> DataFrame:
+    if all(isinstance(c, str) for c in order_cols):
+        return df.selectExpr(*[quoted(c) for c in df.columns], *_plain_sql(features, group_cols, order_cols))
     window = Window.partitionBy(*group_cols).orderBy(*_sort_exprs(order_cols))
     return df.select(*df.columns, *_plain_exprs(features, window))
 
@@ -303,7 +342,7 @@ def history_features(
         out = _plain(normal, group_cols, order_cols, features).unionByName(
             _chunked(heavy, group_cols, order_cols, features, hot_group_rows or 1)
         )
-    return out.select(*original, *_guard_null_keys(group_cols, features))
+    return out.selectExpr(*[quoted(c) for c in original], *_guard_null_keys(group_cols, features))
 
 
 def _nan_as_missing(df: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[Feature]]:
@@ -317,7 +356,7 @@ def _nan_as_missing(df: DataFrame, features: Sequence[Feature]) -> tuple[DataFra
     if not used:
         return df, list(features)
     helpers = {c: f"_nn_{c}" for c in used}
-    df = df.withColumns({helpers[c]: nan_to_null(c) for c in used})
+    df = df.selectExpr("*", *[f"nanvl({quoted(c)}, CAST(NULL AS DOUBLE)) AS {quoted(helpers[c])}" for c in used])
     swapped = [replace(f, col=helpers[f.col], name=f.output())
                if isinstance(f, (Rolling, PriorMean)) and f.col in helpers else f for f in features]
     return df, swapped
