@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from matchup_features.config import DEFAULT_SEASONS
 from matchup_features.functions.columns import game_type_flags, nan_to_null, week_rule_flags
-from matchup_features.operators.ordering import with_global_index
+from matchup_features.operators.ordering import positions, range_sorted, with_global_index
 
 # Columns of one delivery that the game jobs carry, in feed order.
 DELIVERY_COLUMNS = (
@@ -152,3 +152,20 @@ def index_games(games: DataFrame, num_partitions: int | None = None) -> DataFram
     at = cols.index("gameday") + 1 if "gameday" in cols else len(cols)
     ordered = cols[:at] + ["game_index"] + cols[at:]
     return indexed.select(*ordered)
+
+
+def chronologically_ranged(games: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Games range-partitioned and sorted by the chronological key, frozen (see :func:`index_ranged`)."""
+    return range_sorted(games, [], CHRONOLOGICAL_KEY, num_partitions)
+
+
+def index_ranged(ranged: DataFrame) -> DataFrame:
+    """Adds ``game_index`` to games from :func:`chronologically_ranged`, possibly filtered since.
+
+    Validation and filters can then run on the frozen games without computing
+    the upstream plan again.
+    """
+    indexed = positions(ranged, [], "game_index")
+    cols = list(ranged.columns)
+    at = cols.index("gameday") + 1 if "gameday" in cols else len(cols)
+    return indexed.select(*cols[:at], "game_index", *cols[at:])

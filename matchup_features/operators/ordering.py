@@ -41,26 +41,29 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def sorted_positions(
+def range_sorted(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
-    pos_col: str = "_pos",
     num_partitions: int | None = None,
-    broadcast_stats: bool = True,
     nulls_last: bool = True,
 ) -> DataFrame:
-    """``df`` plus ``pos_col``: the 0-based position of each row within its group.
+    """``df`` range-partitioned and sorted on ``group + order``, frozen in the checkpoint folder.
 
-    The order must be total within a group (add a unique tie-break column if it is
-    not), otherwise tied rows get an arbitrary but gap-free order. Group keys
-    match null-safely. ``broadcast_stats`` broadcasts the per-(partition, group)
-    count table; pass False when the number of groups is unbounded.
+    Freezing makes every later pass see the same sampled range bounds, even
+    after an executor is lost. Rows may be filtered afterwards: a filter keeps
+    each row in its partition and in its place, so :func:`positions` still
+    applies.
     """
-    group_cols = list(group_cols)
     keys = [_sort_key(c, False) for c in group_cols] + [_sort_key(c, nulls_last) for c in order_cols]
     n = _num_partitions(df, num_partitions)
-    ranged = freeze(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    return freeze(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+
+
+def positions(ranged: DataFrame, group_cols: Sequence[str], pos_col: str = "_pos",
+              broadcast_stats: bool = True) -> DataFrame:
+    """``ranged`` (from :func:`range_sorted`) plus the 0-based position of each row within its group."""
+    group_cols = list(group_cols)
     tagged = (
         ranged.withColumn("_row_tag", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_tag"), _LOCAL_BITS))
@@ -90,7 +93,27 @@ def sorted_positions(
         cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{i}"))
     joined = tagged.join(stats, cond, "inner")
     pos = (F.col("_before") + F.col("_local") - F.col("_first")).cast("long")
-    return joined.select(*df.columns, pos.alias(pos_col))
+    return joined.select(*ranged.columns, pos.alias(pos_col))
+
+
+def sorted_positions(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    pos_col: str = "_pos",
+    num_partitions: int | None = None,
+    broadcast_stats: bool = True,
+    nulls_last: bool = True,
+) -> DataFrame:
+    """``df`` plus ``pos_col``: the 0-based position of each row within its group.
+
+    The order must be total within a group (add a unique tie-break column if it is
+    not), otherwise tied rows get an arbitrary but gap-free order. Group keys
+    match null-safely. ``broadcast_stats`` broadcasts the per-(partition, group)
+    count table; pass False when the number of groups is unbounded.
+    """
+    ranged = range_sorted(df, group_cols, order_cols, num_partitions, nulls_last)
+    return positions(ranged, group_cols, pos_col, broadcast_stats)
 
 
 def with_global_index(

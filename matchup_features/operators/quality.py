@@ -84,27 +84,34 @@ def check_schema(games: DataFrame) -> DataFrame:
     return empty.unionByName(_static_report(spark, static))
 
 
-def assert_base_input(games: DataFrame) -> None:
-    """Fails fast on a games table the base dataset cannot be built from.
-
-    The schema checks need no job. One aggregate then finds both an empty
-    table and a ``game_id`` repeated among completed games.
-    """
+def assert_base_columns(games: DataFrame) -> None:
+    """Fails on a games table without the required columns or a datetime ``gameday`` (no job runs)."""
     missing = [c for c in REQUIRED_GAME_COLUMNS if c not in games.columns]
     if missing:
         raise DataQualityError(f"games lack required columns: {missing}")
     if not isinstance(games.schema["gameday"].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         raise DataQualityError("gameday must be a date or timestamp")
-    completed = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-    per_game = games.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(completed).alias("c"))
+
+
+def assert_completed_games(completed: DataFrame, require_flagged: bool = True) -> None:
+    """Fails when no completed game is left or a ``game_id`` repeats among completed games.
+
+    One aggregate over the completed games finds both. With ``require_flagged``
+    at least one of them must also be a regular-season or postseason game.
+    """
+    flagged = F.col("is_regular_season") | F.col("is_postseason")
+    per_game = completed.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(flagged).alias("k"))
     summary = per_game.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("game_id").isNotNull() & (F.col("c") > 1), F.col("c"))), F.lit(0)).alias("dup"),
+        F.coalesce(F.sum(F.when(F.col("game_id").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("dup"),
+        F.coalesce(F.sum("k"), F.lit(0)).alias("kept"),
     ).first()
     if not summary["rows"]:
-        raise DataQualityError("the games table is empty")
+        raise DataQualityError("the games table has no completed game")
     if summary["dup"]:
         raise DataQualityError(f"completed games: {summary['dup']} rows share a repeated game_id")
+    if require_flagged and not summary["kept"]:
+        raise DataQualityError("no completed regular-season or postseason games remain")
 
 
 def assert_distinct_sides(games: DataFrame) -> None:

@@ -15,7 +15,7 @@ from matchup_features.operators import games as G
 from matchup_features.operators import matchups as M
 from matchup_features.operators import plays as P
 from matchup_features.operators import teams as TM
-from matchup_features.operators.quality import DataQualityError, assert_base_input
+from matchup_features.operators.quality import DataQualityError, assert_base_columns, assert_completed_games
 from matchup_features.operators.ratings import elo_ratings
 
 
@@ -29,20 +29,22 @@ def games_table(feed: DataFrame, config: FeatureConfig = FeatureConfig()) -> Dat
 def base_games(games: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Validated, chronologically indexed completed games of the regular season and postseason.
 
-    Fails on an empty table, missing required columns, a ``game_id`` repeated
-    among completed games, or when no game survives the filters.
+    Fails on missing required columns, a ``game_id`` repeated among completed
+    games, or when no game survives the filters. The completed games are
+    range-sorted and frozen first, so validation and indexing both read that
+    frozen table instead of recomputing the feed's plan.
     """
     if config.validate:
-        assert_base_input(games)
+        assert_base_columns(games)
     completed = G.completed_games(games)
     flagged = G.season_flags(completed, use_game_type=config.keep_game_type)
     flagged = flagged.drop(*[c for c in ("game_type", "result") if c in flagged.columns])
+    ranged = G.chronologically_ranged(flagged)
+    if config.validate:
+        assert_completed_games(ranged, require_flagged=config.drop_preseason)
     if config.drop_preseason:
-        flagged = G.drop_preseason(flagged)
-    indexed = G.index_games(flagged)
-    if config.validate and indexed.isEmpty():
-        raise ValueError("no completed regular-season or postseason games remain")
-    return indexed
+        ranged = G.drop_preseason(ranged)
+    return G.index_ranged(ranged)
 
 
 def team_features(
