@@ -387,6 +387,11 @@ def model_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- plays
 
 
+def scan_schedules(spark: SparkSession, data_dir: str, seasons=(2020, 2021, 2022, 2023)) -> DataFrame:
+    """Every schedule delivery of seasons 2020-2023, as delivered (repeats, NaN and nulls kept)."""
+    return feeds.scan_schedules(spark, f"{data_dir}/schedule_feed.parquet", seasons)
+
+
 def scan_plays(spark: SparkSession, data_dir: str, seasons=tuple(range(2015, 2024))) -> DataFrame:
     """Play events of seasons 2015-2023, repeats included, NaN kept."""
     plays = feeds.scan_plays(spark, f"{data_dir}/play_feed.parquet", seasons)

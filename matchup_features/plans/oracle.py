@@ -304,6 +304,8 @@ form AS (SELECT game_id, is_home, """ + _rolling("point_diff", 3, "mean") + """
 SELECT b.game_id, b.home_team, b.away_team,
    h.point_diff_rolling_mean_3 - a.point_diff_rolling_mean_3 AS diff_point_diff_rolling_mean_3
 FROM base b JOIN form h ON h.game_id = b.game_id AND h.is_home JOIN form a ON a.game_id = b.game_id AND NOT a.is_home"""
+SCAN_SCHEDULES_SQL = """
+SELECT * FROM schedule_feed WHERE season BETWEEN 2020 AND 2023"""
 SCAN_PLAYS_SQL = """
 SELECT game_id, play_id, season, posteam, defteam, play_type, pass, rush, yards_gained, epa, success, ingested_at
 FROM play_feed WHERE season BETWEEN 2015 AND 2023"""
@@ -410,6 +412,7 @@ def oracle_queries() -> dict[str, str]:
         "rolling_features": ROLLING_FEATURES_SQL,
         "team_form": TEAM_FORM_SQL,
         "home_margin_form_diff": HOME_MARGIN_FORM_DIFF_SQL,
+        "scan_schedules": SCAN_SCHEDULES_SQL,
         "scan_plays": SCAN_PLAYS_SQL,
         "scan_team_stats": SCAN_TEAM_STATS_SQL,
         "clean_plays": CLEAN_PLAYS_SQL,
