@@ -4,8 +4,9 @@ Each statement reads the raw feeds registered as views named ``schedule_feed``,
 ``play_feed`` and ``team_week_stats`` and returns exactly the columns of the
 job of the same name. They are independent restatements of the rules (single
 node, window functions without any partitioning tricks) that the tests compare
-the Spark jobs with. Elo, the streaming tables and the wide matrices have no
-entry: their results are checked against brute-force Python instead.
+the Spark jobs with. Elo is a recursive walk through each season carrying a
+map of ratings. The streaming tables and the wide matrices have no entry:
+their results are checked against brute-force Python instead.
 """
 
 from __future__ import annotations
@@ -383,6 +384,77 @@ WINDOW w AS (PARTITION BY team, season ORDER BY week NULLS LAST, opponent_team N
          rushing_yards NULLS LAST ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)"""
 
 
+def _elo_cte(source: str, name: str) -> str:
+    """Pre-game Elo of the games of ``source`` as ``name(game_id, home_elo_pre, away_elo_pre)``.
+
+    A recursive walk through each season in game_index order, carrying a map of
+    the season's ratings: base 1500, k 20, home advantage 55, no carry-over.
+    """
+    expected = "1.0 / (1.0 + pow(10.0, -((h + 55.0) - a) / 400.0))"
+    return f""",
+{name}_ordered AS (
+  SELECT game_id, season, home_team, away_team, home_win,
+         row_number() OVER (PARTITION BY season ORDER BY game_index) AS step
+  FROM {source}),
+{name}_steps AS (
+  SELECT season, CAST(0 AS BIGINT) AS step, CAST(NULL AS VARCHAR) AS game_id, CAST(NULL AS DOUBLE) AS home_elo_pre,
+         CAST(NULL AS DOUBLE) AS away_elo_pre, CAST(MAP([], []) AS MAP(VARCHAR, DOUBLE)) AS ratings
+  FROM (SELECT DISTINCT season FROM {source})
+  UNION ALL
+  SELECT season, step, game_id, h, a,
+         map_concat(ratings, MAP([home_team, away_team],
+                                 [h + 20.0 * (home_win - {expected}), a - 20.0 * (home_win - {expected})]))
+  FROM (SELECT e.season, o.step, o.game_id, o.home_team, o.away_team, o.home_win, e.ratings,
+               coalesce(e.ratings[o.home_team], 1500.0) AS h, coalesce(e.ratings[o.away_team], 1500.0) AS a
+        FROM {name}_steps e JOIN {name}_ordered o ON o.season = e.season AND o.step = e.step + 1)),
+{name} AS (SELECT game_id, home_elo_pre, away_elo_pre FROM {name}_steps WHERE step > 0)"""
+
+
+ELO_RATINGS_SQL = "WITH RECURSIVE " + BASE_CTE + _elo_cte("base", "elo") + """
+SELECT b.game_id, b.season, b.game_index, e.home_elo_pre, e.away_elo_pre FROM base b JOIN elo e USING (game_id)"""
+
+TEAM_ELO_SQL = "WITH RECURSIVE " + BASE_CTE + _elo_cte("base", "elo") + """
+SELECT b.game_id, b.home_team AS team, true AS is_home, e.home_elo_pre AS elo, e.away_elo_pre AS opponent_elo,
+       e.home_elo_pre - e.away_elo_pre AS elo_diff
+FROM base b JOIN elo e USING (game_id)
+UNION ALL
+SELECT b.game_id, b.away_team, false, e.away_elo_pre, e.home_elo_pre, e.away_elo_pre - e.home_elo_pre
+FROM base b JOIN elo e USING (game_id)"""
+
+_MATCHUP_ROLLING = [("points_for", "points_for"), ("point_diff", "point_diff"), ("ats_margin", "ats_margin"),
+                    ("covered_spread", "covered_spread_rate")]
+_MATCHUP_SCALARS = ("season_win_pct_to_date", "days_since_last_game", "games_played_season_to_date",
+                    "implied_prob_ml", "elo")
+
+MATCHUP_DIFFS_SQL = "WITH RECURSIVE " + TEAM_GAMES_CTE + _elo_cte("base", "elo") + "," + _flags_cte() + """,
+feats AS (
+  SELECT s.game_id, s.is_home, """ + ", ".join(
+    _rolling(col, n, "mean", 1, f"{name}_rolling_mean_{n}") for col, name in _MATCHUP_ROLLING for n in (3, 5)) + """,
+         s.season_win_pct_to_date, s.days_since_last_game, s.games_played_season_to_date, s.implied_prob_ml,
+         CASE WHEN s.is_home THEN e.home_elo_pre ELSE e.away_elo_pre END AS elo
+  FROM sched s JOIN elo e USING (game_id))
+SELECT b.game_id, """ + ", ".join(
+    [f"CAST(h.{name}_rolling_mean_{n} - a.{name}_rolling_mean_{n} AS DOUBLE) AS diff_{name}_rolling_mean_{n}"
+     for _, name in _MATCHUP_ROLLING for n in (3, 5)]
+    + [f"CAST(h.{c} - a.{c} AS DOUBLE) AS diff_{c}" for c in _MATCHUP_SCALARS]) + """
+FROM base b JOIN feats h ON h.game_id = b.game_id AND h.is_home JOIN feats a ON a.game_id = b.game_id AND NOT a.is_home"""
+
+REGULAR_SEASON_FORM_SQL = "WITH RECURSIVE " + BASE_CTE + """,
+regular AS (SELECT * FROM base WHERE is_regular_season)""" + _elo_cte("regular", "elo") + """,
+regular_sides AS (
+  SELECT game_id, season, game_index, true AS is_home, home_team AS team, home_score - away_score AS point_diff
+  FROM regular
+  UNION ALL
+  SELECT game_id, season, game_index, false, away_team, away_score - home_score FROM regular),
+form AS (SELECT game_id, is_home, """ + _rolling("point_diff", 3, "mean") + """ FROM regular_sides)
+SELECT b.game_id, b.is_postseason, e.home_elo_pre, e.away_elo_pre,
+       h.point_diff_rolling_mean_3 AS home_point_diff_rolling_mean_3,
+       a.point_diff_rolling_mean_3 AS away_point_diff_rolling_mean_3
+FROM base b LEFT JOIN elo e USING (game_id)
+LEFT JOIN form h ON h.game_id = b.game_id AND h.is_home
+LEFT JOIN form a ON a.game_id = b.game_id AND NOT a.is_home"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL over the raw feeds."""
     return {
@@ -430,4 +502,8 @@ def oracle_queries() -> dict[str, str]:
         "feature_summary": FEATURE_SUMMARY_SQL,
         "feature_summary_by_season": FEATURE_SUMMARY_BY_SEASON_SQL,
         "rolling_team_week_stats": ROLLING_TEAM_WEEK_STATS_SQL,
+        "elo_ratings": ELO_RATINGS_SQL,
+        "team_elo": TEAM_ELO_SQL,
+        "matchup_diffs": MATCHUP_DIFFS_SQL,
+        "regular_season_form": REGULAR_SEASON_FORM_SQL,
     }

@@ -6,7 +6,8 @@ from matchup_features.plans import jobs
 from matchup_features.plans.oracle import oracle_queries
 from tests.compare import assert_same_rows, duckdb_result, rows_of, spark_rows
 
-ALIASES = {"implied_probability": "implied_probability_by_side", "rolling_features": "rolling_points_for"}
+ALIASES = {"implied_probability": "implied_probability_by_side", "rolling_features": "rolling_points_for",
+           "elo_ratings": "elo_ratings_job"}
 
 QUERIES = oracle_queries()
 
