@@ -455,6 +455,75 @@ LEFT JOIN form h ON h.game_id = b.game_id AND h.is_home
 LEFT JOIN form a ON a.game_id = b.game_id AND NOT a.is_home"""
 
 
+# The streamed games table ends as the latest delivery of each game.
+STREAM_LATEST_GAMES_SQL = "WITH " + LATEST_DELIVERIES_CTE + """
+SELECT game_id, home_score, away_score, spread_line, total_line, updated_at FROM latest"""
+
+STREAM_GAME_PLAY_COUNTS_SQL = """
+SELECT game_id, posteam AS team, count(DISTINCT play_id) AS plays, max(play_id) AS last_play_id,
+       min(ingested_at) AS first_ingested_at
+FROM play_feed WHERE posteam IS NOT NULL GROUP BY game_id, posteam"""
+
+# After the whole feed has streamed in, the table equals the batch efficiency.
+STREAM_TEAM_EFFICIENCY_SQL = "WITH " + ATTACHED_CTE + """
+SELECT season, game_id, team, plays_off, off_epa_per_play, off_success_rate, plays_def, def_epa_per_play_allowed,
+       def_success_rate_allowed
+FROM efficiency"""
+
+CHECK_SCHEMA_SQL = "WITH " + GAMES_CTE + """
+SELECT 'non_empty' AS "check", '' AS "column", CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       count(*) > 0 AS passed
+FROM games
+UNION ALL
+SELECT 'required_column', c, CAST(0 AS BIGINT), true
+FROM (VALUES ('game_id'), ('season'), ('week'), ('gameday'), ('home_team'), ('away_team'), ('home_score'),
+             ('away_score')) AS t(c)
+UNION ALL
+SELECT 'gameday_type', 'gameday', CAST(0 AS BIGINT), true"""
+
+CHECK_CHRONOLOGY_SQL = "WITH " + BASE_CTE + """,
+ranked AS (
+  SELECT game_index,
+         row_number() OVER (ORDER BY gameday NULLS LAST, season NULLS LAST, week NULLS LAST, game_id NULLS LAST) AS r
+  FROM base),
+gap AS (SELECT (SELECT count(*) FROM base)
+               - (SELECT count(DISTINCT game_index) FROM base WHERE game_index BETWEEN 0 AND (SELECT count(*) - 1 FROM base))
+               AS v),
+unsorted AS (SELECT count(*) AS v FROM ranked x JOIN ranked y ON y.game_index = x.game_index + 1 WHERE y.r < x.r)
+SELECT 'gap_free' AS "check", 'game_index' AS "column", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM gap
+UNION ALL
+SELECT 'sorted', 'game_index', CAST(v AS BIGINT), v = 0 FROM unsorted"""
+
+CHECK_SPLIT_LEAKAGE_SQL = "WITH " + BASE_CTE + """,
+listed(split, season) AS (
+  SELECT 'train', unnest(range(2010, 2020)) UNION ALL SELECT 'validation', unnest([2020, 2021])
+  UNION ALL SELECT 'test', unnest([2022, 2023])),
+labelled AS (SELECT l.split, b.game_id, b.gameday FROM base b JOIN listed l USING (season)),
+names(split) AS (VALUES ('train'), ('validation'), ('test')),
+pairs(a, b) AS (VALUES ('train', 'validation'), ('train', 'test'), ('validation', 'test')),
+ordered_pairs(a, b) AS (VALUES ('train', 'validation'), ('validation', 'test')),
+spans AS (SELECT split, min(gameday) AS first_day, max(gameday) AS last_day FROM labelled GROUP BY split)
+SELECT "check", "column", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  SELECT 'non_empty' AS "check", n.split AS "column",
+         CASE WHEN (SELECT count(*) FROM labelled l WHERE l.split = n.split) = 0 THEN 1 ELSE 0 END AS v
+  FROM names n
+  UNION ALL
+  SELECT 'seasons_present', n.split,
+         (SELECT count(*) FROM listed l WHERE l.split = n.split
+            AND NOT EXISTS (SELECT 1 FROM base b WHERE b.season = l.season))
+  FROM names n
+  UNION ALL
+  SELECT 'shared_games', p.a || '-' || p.b,
+         (SELECT count(*) FROM (SELECT game_id FROM labelled WHERE split = p.a
+                                INTERSECT SELECT game_id FROM labelled WHERE split = p.b))
+  FROM pairs p
+  UNION ALL
+  SELECT 'time_order', p.a || '-' || p.b,
+         CASE WHEN coalesce((SELECT last_day FROM spans WHERE split = p.a)
+                            > (SELECT first_day FROM spans WHERE split = p.b), false) THEN 1 ELSE 0 END
+  FROM ordered_pairs p)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL over the raw feeds."""
     return {
@@ -506,4 +575,10 @@ def oracle_queries() -> dict[str, str]:
         "team_elo": TEAM_ELO_SQL,
         "matchup_diffs": MATCHUP_DIFFS_SQL,
         "regular_season_form": REGULAR_SEASON_FORM_SQL,
+        "stream_latest_games": STREAM_LATEST_GAMES_SQL,
+        "stream_game_play_counts": STREAM_GAME_PLAY_COUNTS_SQL,
+        "stream_team_efficiency": STREAM_TEAM_EFFICIENCY_SQL,
+        "check_schema": CHECK_SCHEMA_SQL,
+        "check_chronology": CHECK_CHRONOLOGY_SQL,
+        "check_split_leakage": CHECK_SPLIT_LEAKAGE_SQL,
     }
