@@ -39,13 +39,34 @@ def epoch_writer(table_path: str, transform: Callable[[DataFrame], DataFrame] |
     return write
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "update", available_now: bool = True) -> StreamingQuery:
-    """Starts the query; with ``available_now`` processes everything present, then stops."""
+               output_mode: str = "update", available_now: bool = True,
+               state_provider: str | None = ROCKSDB_STATE_PROVIDER) -> StreamingQuery:
+    """Starts the query; with ``available_now`` processes everything present, then stops.
+
+    Exact de-duplication keeps one state entry per play for as long as a
+    re-sent copy may arrive, so state grows with the feed. ``state_provider``
+    (RocksDB by default) keeps it on executor disk instead of the JVM heap;
+    the query takes the setting when it starts (and keeps it across restarts,
+    as it is recorded in the checkpoint), so the session's own value is put
+    back right after.
+    """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get(STATE_PROVIDER_KEY) if state_provider else None
+    if state_provider:
+        conf.set(STATE_PROVIDER_KEY, state_provider)
+    try:
+        query = writer.start()
+    finally:
+        if state_provider:
+            conf.set(STATE_PROVIDER_KEY, previous)
     if available_now:
         query.awaitTermination()
     return query
