@@ -1,10 +1,11 @@
 """Play-level cleaning and per-team, per-game play efficiency.
 
-Every job here partitions the plays by ``game_id`` once. A game holds a
-bounded number of plays, so that key cannot be hot even when one team has a
-tenth of all plays; and because every later key (``(game_id, play_id)`` for
-de-duplication, ``(season, game_id, team)`` for efficiency) contains
-``game_id``, Spark reuses the partitioning instead of shuffling again.
+De-duplication is an aggregate keyed by ``(game_id, play_id)``. Spark runs it
+partially in every map task first, so copies of a play collapse before the
+shuffle, and the shuffle hashes on both keys, so neither a game with a huge
+number of plays nor a pile of copies of one play lands in a single task. The
+per-team-game efficiency aggregate that follows shuffles only its partial
+rows, one per team, game and task.
 """
 
 from __future__ import annotations
@@ -64,12 +65,11 @@ def first_arrivals(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
     others = [c for c in columns if c not in ("game_id", "play_id")]
     order = "ingested_at" if "ingested_at" in plays.columns else None
     keep = list(dict.fromkeys(["game_id", "play_id", *others, *([order] if order else [])]))
-    by_game = plays.select(*keep).repartition("game_id")
     if order is None:
         picked = F.first(F.struct(*others))
     else:
         picked = F.min_by(F.struct(*others), F.col(order))
-    grouped = by_game.groupBy("game_id", "play_id").agg(picked.alias("_p"))
+    grouped = plays.select(*keep).groupBy("game_id", "play_id").agg(picked.alias("_p"))
     return grouped.select("game_id", "play_id", *[F.col(f"_p.{c}").alias(c) for c in others])
 
 
