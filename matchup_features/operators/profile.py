@@ -37,7 +37,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[
     ])))
     wanted = wanted.withColumns({"_lo": F.floor("_h").cast("long"), "_hi": F.ceil("_h").cast("long")})
     needed = wanted.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    picked = positioned.join(F.broadcast(needed), [*keys, "_pos"], "left_semi")
+    # Six rows per group: small for a handful of columns and seasons, but it grows
+    # with the caller's groups, so adaptive execution picks the join from its
+    # measured size instead of a fixed broadcast hint.
+    picked = positioned.join(needed, [*keys, "_pos"], "left_semi")
     # At most two rows per quantile and group survive, so the join below is small.
     joined = wanted.join(picked.withColumnRenamed("_pos", "_p"), keys, "left")
     per_q = joined.groupBy(*keys, "_q", "_h", "_lo", "_hi").agg(
