@@ -7,6 +7,14 @@
 * :func:`live_team_efficiency` - team efficiency per game, each play counted
   once however often or late it arrives.
 
+The play streams keep one state row per play: a streaming aggregate keyed by
+the play that holds its earliest-ingested delivery. It is exact whatever the
+arrival order (a copy that arrives later never displaces an earlier one, and a
+copy in the same micro-batch is compared by time, not by position), and like
+every aggregate it combines map-side, so copies of a play collapse before the
+shuffle. The per-game tables are aggregates of those play rows, formed when
+the table is read with the same code as the batch jobs.
+
 Each query keeps durable progress in its checkpoint folder and writes through
 the idempotent epoch sink of :mod:`matchup_features.streaming.sinks`, so it can
 be stopped and restarted at any point.
@@ -19,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from matchup_features.functions.columns import nan_to_null
 from matchup_features.operators.games import latest_deliveries
+from matchup_features.operators.plays import team_efficiency
+from matchup_features.sources.feeds import PLAY_FEED_SCHEMA
 from matchup_features.streaming.sinks import epoch_writer, latest_per_key, read_epoch_table, run_to_end
 
 GAME_TABLE_COLUMNS = ("game_id", "home_score", "away_score", "spread_line", "total_line", "updated_at")
@@ -59,99 +68,74 @@ def read_latest_games(spark: SparkSession, table_path: str, schema: T.StructType
 
 PLAY_COUNT_SCHEMA = T.StructType([
     T.StructField("game_id", T.StringType()), T.StructField("team", T.StringType()),
-    T.StructField("plays", T.LongType()), T.StructField("last_play_id", T.LongType()),
-    T.StructField("first_ingested_at", T.TimestampType()),
+    T.StructField("play_id", T.LongType()), T.StructField("first_ingested_at", T.TimestampType()),
 ])
 
 
 def live_play_counts(plays: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keeps per (game, offense) the distinct play count, last play id and first arrival.
+    """Keeps, per (game, offense, play), the play's first arrival.
 
-    The state per key is the set of its play ids (bounded by the plays of one
-    game), so re-sent plays count once and late plays still update their game.
+    The state is one small row per play, so re-sent plays count once, late
+    plays still reach their game, and no game's plays are ever gathered into
+    one state row. :func:`read_play_counts` turns the rows into counts.
     """
-    counts = (
+    per_play = (
         plays.where(F.col("posteam").isNotNull())
-        .groupBy("game_id", F.col("posteam").alias("team"))
-        .agg(
-            F.size(F.collect_set("play_id")).cast("long").alias("plays"),
-            F.max("play_id").alias("last_play_id"),
-            F.min("ingested_at").alias("first_ingested_at"),
-        )
+        .groupBy("game_id", F.col("posteam").alias("team"), "play_id")
+        .agg(F.min("ingested_at").alias("first_ingested_at"))
     )
-    return run_to_end(counts, epoch_writer(table_path), checkpoint, "update", available_now)
+    return run_to_end(per_play, epoch_writer(table_path), checkpoint, "update", available_now)
 
 
 def read_play_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current play counts: per key the row of the latest batch that updated it."""
-    return latest_per_key(read_epoch_table(spark, table_path, PLAY_COUNT_SCHEMA), ["game_id", "team"])
+    """Per game and team: distinct plays, last play id and first arrival of any of its plays."""
+    rows = latest_per_key(read_epoch_table(spark, table_path, PLAY_COUNT_SCHEMA), ["game_id", "team", "play_id"])
+    return rows.groupBy("game_id", "team").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.max("play_id").alias("last_play_id"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+    )
 
 
 # ---------------------------------------------------------------- team efficiency
 
 
-EFFICIENCY_SUM_SCHEMA = T.StructType([
-    T.StructField("season", T.IntegerType()), T.StructField("game_id", T.StringType()),
-    T.StructField("team", T.StringType()),
-    *[T.StructField(n, t) for n, t in (
-        ("plays_off", T.LongType()), ("off_epa_sum", T.DoubleType()), ("off_success_sum", T.DoubleType()),
-        ("off_success_n", T.LongType()), ("plays_def", T.LongType()), ("def_epa_sum", T.DoubleType()),
-        ("def_success_sum", T.DoubleType()), ("def_success_n", T.LongType()),
-    )],
+# The play fields the efficiency rules read, kept per play as of its earliest delivery.
+EFFICIENCY_PLAY_FIELDS = ("season", "posteam", "defteam", "epa", "play_type", "pass", "rush", "yards_gained",
+                          "success")
+
+EFFICIENCY_PLAY_SCHEMA = T.StructType([
+    T.StructField("game_id", T.StringType()), T.StructField("play_id", T.LongType()),
+    *[T.StructField(c, PLAY_FEED_SCHEMA[c].dataType) for c in EFFICIENCY_PLAY_FIELDS],
+    T.StructField("ingested_at", T.TimestampType()),
 ])
 
+EFFICIENCY_COLUMNS = ("season", "game_id", "team", "plays_off", "off_epa_per_play", "off_success_rate", "plays_def",
+                      "def_epa_per_play_allowed", "def_success_rate_allowed")
+
 
 def live_team_efficiency(plays: DataFrame, seasons: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Maintains offense and defense sums per (season, game_id, team) from a play stream.
+    """Maintains the earliest delivery of every play of the listed seasons from a play stream.
 
     ``seasons`` (the seasons of the base games, a static table of at most one row
     per year) restricts the plays by a broadcast semi-join. Each
-    ``(game_id, play_id)`` is kept once by streaming de-duplication, so re-sent
-    plays never count twice, and late plays simply update their game's row.
-    Means are formed when the table is read (:func:`read_team_efficiency`).
+    ``(game_id, play_id)`` keeps the delivery with the smallest ``ingested_at``,
+    so re-sent plays never count twice and late plays simply join their game.
+    :func:`read_team_efficiency` applies the batch efficiency rules to the rows.
     """
-    distinct = plays.dropDuplicates(["game_id", "play_id"])
-    kept = distinct.join(F.broadcast(seasons.select("season").distinct()), "season", "left_semi")
-    epa = nan_to_null("epa")
-    valid = kept.where(epa.isNotNull() & F.col("posteam").isNotNull() & F.col("defteam").isNotNull())
-    success = nan_to_null(F.col("success").cast("double"))
-    roles = valid.select(
-        "season", "game_id", epa.alias("epa"), success.alias("success"),
-        F.inline(F.array(
-            F.struct(F.col("posteam").alias("team"), F.lit(True).alias("_off")),
-            F.struct(F.col("defteam").alias("team"), F.lit(False).alias("_off")),
-        )),
-    )
-    off, dfn = F.col("_off"), ~F.col("_off")
-    sums = roles.groupBy("season", "game_id", "team").agg(
-        F.count_if(off).alias("plays_off"),
-        F.sum(F.when(off, F.col("epa"))).alias("off_epa_sum"),
-        F.sum(F.when(off, F.col("success"))).alias("off_success_sum"),
-        F.count(F.when(off, F.col("success"))).alias("off_success_n"),
-        F.count_if(dfn).alias("plays_def"),
-        F.sum(F.when(dfn, F.col("epa"))).alias("def_epa_sum"),
-        F.sum(F.when(dfn, F.col("success"))).alias("def_success_sum"),
-        F.count(F.when(dfn, F.col("success"))).alias("def_success_n"),
-    )
-    return run_to_end(sums, epoch_writer(table_path), checkpoint, "update", available_now)
+    kept = plays.join(F.broadcast(seasons.select("season").distinct()), "season", "left_semi")
+    fields = F.struct(*EFFICIENCY_PLAY_FIELDS, "ingested_at")
+    per_play = kept.groupBy("game_id", "play_id").agg(F.min_by(fields, F.col("ingested_at")).alias("_p"))
+    rows = per_play.select("game_id", "play_id", *[F.col(f"_p.{c}").alias(c) for c in (*EFFICIENCY_PLAY_FIELDS,
+                                                                                          "ingested_at")])
+    return run_to_end(rows, epoch_writer(table_path), checkpoint, "update", available_now)
 
 
 def read_team_efficiency(spark: SparkSession, table_path: str) -> DataFrame:
-    """The efficiency table: latest sums per key turned into per-play means."""
-    sums = latest_per_key(read_epoch_table(spark, table_path, EFFICIENCY_SUM_SCHEMA), ["season", "game_id", "team"])
-
-    def mean(total: str, n: str):
-        return F.when(F.col(n) > 0, F.col(total) / F.col(n))
-
-    return sums.select(
-        "season", "game_id", "team", "plays_off",
-        mean("off_epa_sum", "plays_off").alias("off_epa_per_play"),
-        mean("off_success_sum", "off_success_n").alias("off_success_rate"),
-        "plays_def",
-        mean("def_epa_sum", "plays_def").alias("def_epa_per_play_allowed"),
-        mean("def_success_sum", "def_success_n").alias("def_success_rate_allowed"),
-    )
+    """The efficiency table: the current play rows under the batch efficiency rules."""
+    rows = latest_per_key(read_epoch_table(spark, table_path, EFFICIENCY_PLAY_SCHEMA), ["game_id", "play_id"])
+    return team_efficiency(rows).select(*EFFICIENCY_COLUMNS)
 
 
 __all__ = [

@@ -103,3 +103,19 @@ def test_play_counts_count_each_play_once(spark, sf001, scratch):
 def test_clean_plays_are_one_per_play(spark, sf001):
     clean = P.clean_plays(jobs.play_feed(spark, sf001))
     assert clean.count() == clean.select("game_id", "play_id").distinct().count()
+
+
+def test_streams_agree_with_batch_when_copies_differ(spark, odd_dir):
+    # Copies of a play that differ in their values: the earliest delivery counts, in both paths.
+    from matchup_features.streaming import jobs as stream_jobs
+
+    got = stream_jobs.stream_team_efficiency(spark, odd_dir)
+    batch = jobs.team_efficiency(spark, odd_dir).select(*got.columns)
+    assert_same_rows(spark_rows(got), spark_rows(batch), got.columns)
+
+    counts = stream_jobs.stream_game_play_counts(spark, odd_dir)
+    feed = jobs.play_feed(spark, odd_dir).where(F.col("posteam").isNotNull())
+    expected = feed.groupBy("game_id", F.col("posteam").alias("team")).agg(
+        F.count_distinct("play_id").alias("plays"), F.max("play_id").alias("last_play_id"),
+        F.min("ingested_at").alias("first_ingested_at"))
+    assert_same_rows(spark_rows(counts), spark_rows(expected), counts.columns)
