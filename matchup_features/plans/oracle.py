@@ -206,7 +206,7 @@ def _masked(col: str, n: int) -> str:
     return f"{expr} AS {col}_rolling_mean_{n}"
 
 
-def _checks(rules: list[tuple[str, str, str]], source: str) -> str:
+def _report_sql(rules: list[tuple[str, str, str]], source: str) -> str:
     parts = [f"SELECT '{check}' AS \"check\", '{column}' AS \"column\", CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) "
              f"AS violations FROM {source}" for check, column, cond in rules]
     return "SELECT \"check\", \"column\", violations, violations = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ")"
@@ -275,13 +275,13 @@ CHECK_DUPLICATES_SQL = """
 SELECT 'duplicate_key' AS "check", 'game_id' AS "column", CAST(coalesce(sum(n), 0) AS BIGINT) AS violations,
    coalesce(sum(n), 0) = 0 AS passed
 FROM (SELECT game_id, count(*) AS n FROM schedule_feed WHERE game_id IS NOT NULL GROUP BY game_id HAVING count(*) > 1)"""
-CHECK_NULLS_SQL = _checks(_NULL_RULES, "schedule_feed")
-CHECK_WEEK_RANGE_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_WEEK_RULES, "games")
-CHECK_SCORES_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_SCORE_RULES, "games")
-CHECK_TARGETS_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_TARGET_RULES, "games")
-CHECK_MARKETS_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_MARKET_RULES, "games")
-CHECK_FUTURE_RESULTS_SQL = "WITH " + GAMES_CTE + "\n" + _checks(_FUTURE_RULES, "games")
-DATA_QUALITY_REPORT_SQL = "WITH " + GAMES_CTE + "\n" + _checks(
+CHECK_NULLS_SQL = _report_sql(_NULL_RULES, "schedule_feed")
+CHECK_WEEK_RANGE_SQL = "WITH " + GAMES_CTE + "\n" + _report_sql(_WEEK_RULES, "games")
+CHECK_SCORES_SQL = "WITH " + GAMES_CTE + "\n" + _report_sql(_SCORE_RULES, "games")
+CHECK_TARGETS_SQL = "WITH " + GAMES_CTE + "\n" + _report_sql(_TARGET_RULES, "games")
+CHECK_MARKETS_SQL = "WITH " + GAMES_CTE + "\n" + _report_sql(_MARKET_RULES, "games")
+CHECK_FUTURE_RESULTS_SQL = "WITH " + GAMES_CTE + "\n" + _report_sql(_FUTURE_RULES, "games")
+DATA_QUALITY_REPORT_SQL = "WITH " + GAMES_CTE + "\n" + _report_sql(
     _NULL_RULES + _WEEK_RULES + _SCORE_RULES + _TARGET_RULES + _MARKET_RULES + _FUTURE_RULES, "games")
 CHECK_GAMES_PER_WEEK_SQL = "WITH " + GAMES_CTE + """
 SELECT league, season, week, count(*) AS games FROM games GROUP BY league, season, week HAVING count(*) > 20"""
