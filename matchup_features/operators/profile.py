@@ -8,30 +8,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchup_features.functions.columns import nan_to_null
-from matchup_features.operators.ordering import sorted_positions
+from matchup_features.operators.ordering import positions, range_sorted
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    """One row per input row and column: the group keys, the column name and its value (null kept)."""
     entries = F.array(*[
         F.struct(F.lit(c).alias("column"), nan_to_null(F.col(c).cast("double")).alias("value")) for c in columns
     ])
-    return df.select(*group_cols, F.inline(entries)).where(F.col("value").isNotNull())
+    return df.select(*group_cols, F.inline(entries))
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[float] = QUARTILES,
-                    value_col: str = "value") -> DataFrame:
-    """Linearly interpolated quantiles per group, exact and distributed.
-
-    The value at fractional rank ``q * (n - 1)`` is interpolated between the two
-    neighbouring order statistics. Ranks come from a range-partitioned sort
-    (:func:`sorted_positions`), so no group, however large, is buffered in one
-    task; only the two needed rows per quantile and group are kept afterwards.
-    """
+def _quantiles_of_ranged(present: DataFrame, keys: Sequence[str], quantiles: Sequence[float],
+                         value_col: str) -> DataFrame:
+    """Interpolated quantiles per group of a range-sorted, frozen table (see :func:`exact_quantiles`)."""
     keys = list(keys)
-    positioned = sorted_positions(values.select(*keys, value_col), keys, [value_col], "_pos")
-    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    positioned = positions(present, keys, "_pos")
+    sizes = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     wanted = sizes.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(i).alias("_q"), (F.lit(q) * (F.col("_n") - 1)).alias("_h")) for i, q in enumerate(quantiles)
     ])))
@@ -53,18 +48,41 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[
     ])
 
 
+def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[float] = QUARTILES,
+                    value_col: str = "value") -> DataFrame:
+    """Linearly interpolated quantiles per group, exact and distributed.
+
+    The value at fractional rank ``q * (n - 1)`` is interpolated between the two
+    neighbouring order statistics. Ranks come from a range-partitioned sort
+    (:func:`range_sorted`), so no group, however large, is buffered in one
+    task; only the two needed rows per quantile and group are kept afterwards.
+    Null values are ignored.
+    """
+    keys = list(keys)
+    present = values.select(*keys, value_col).where(F.col(value_col).isNotNull())
+    return _quantiles_of_ranged(range_sorted(present, keys, [value_col]), keys, quantiles, value_col)
+
+
 def feature_summary(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per (group, column): non-null count, mean, sample std, min, interpolated quartiles, max."""
+    """Per (group, column): non-null count, mean, sample std, min, interpolated quartiles, max.
+
+    The long table of values is range-sorted and frozen once; the moments, the
+    quartiles and the list of (group, column) pairs all read that frozen table,
+    so the input's plan runs for the freeze only.
+    """
     group_cols = list(group_cols)
     keys = [*group_cols, "column"]
-    values = _long_values(df, columns, group_cols)
-    moments = values.groupBy(*keys).agg(
+    ranged = range_sorted(_long_values(df, columns, group_cols), keys, ["value"])
+    present = ranged.where(F.col("value").isNotNull())
+    moments = present.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    quantiles = exact_quantiles(values, keys)
-    groups = df.select(*group_cols).distinct() if group_cols else df.sparkSession.range(1).select()
-    all_keys = groups.select(*group_cols, F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
+    quantiles = _quantiles_of_ranged(present, keys, QUARTILES, "value")
+    if group_cols:
+        all_keys = ranged.select(*keys).distinct()
+    else:
+        all_keys = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     out = all_keys.join(moments, keys, "left").join(quantiles, keys, "left")
     return out.select(
         *keys, F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
