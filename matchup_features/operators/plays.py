@@ -74,10 +74,14 @@ def first_arrivals(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clean_plays(
-    plays: DataFrame, explosive_pass_yards: float = 15.0, explosive_rush_yards: float = 10.0
+    plays: DataFrame, explosive_pass_yards: float = 15.0, explosive_rush_yards: float = 10.0,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Distinct valid plays with pass, rush, explosive and success flags.
 
+    ``deduplicate=False`` is for input that already holds one row per
+    ``(game_id, play_id)``, such as the streamed play table; it saves a shuffle.
+
     Valid means non-null ``epa`` (NaN is null), ``posteam`` and ``defteam``; kicks
     and penalties stay, so they count in every rate's denominator. A play is a
     pass if its ``pass`` flag truncates to nonzero or ``play_type`` is exactly
@@ -86,7 +90,7 @@ def clean_plays(
     """
     wanted = [c for c in ("season", "posteam", "defteam", "epa", "play_type", "pass", "rush", "yards_gained",
                           "success") if c in plays.columns]
-    distinct = first_arrivals(plays, ["game_id", "play_id", *wanted])
+    distinct = first_arrivals(plays, ["game_id", "play_id", *wanted]) if deduplicate else plays
     epa = nan_to_null("epa")
     valid = distinct.where(epa.isNotNull() & F.col("posteam").isNotNull() & F.col("defteam").isNotNull())
     has = set(valid.columns)
@@ -165,10 +169,11 @@ def team_efficiency_from_clean(clean: DataFrame) -> DataFrame:
 
 
 def team_efficiency(
-    plays: DataFrame, explosive_pass_yards: float = 15.0, explosive_rush_yards: float = 10.0
+    plays: DataFrame, explosive_pass_yards: float = 15.0, explosive_rush_yards: float = 10.0,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Per team and game: offensive and defensive efficiency from raw plays."""
-    return team_efficiency_from_clean(clean_plays(plays, explosive_pass_yards, explosive_rush_yards))
+    return team_efficiency_from_clean(clean_plays(plays, explosive_pass_yards, explosive_rush_yards, deduplicate))
 
 
 def offense_efficiency(clean: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def live_team_efficiency(plays: DataFrame, seasons: DataFrame, table_path: str,
 def read_team_efficiency(spark: SparkSession, table_path: str) -> DataFrame:
     """The efficiency table: the current play rows under the batch efficiency rules."""
     rows = latest_per_key(read_epoch_table(spark, table_path, EFFICIENCY_PLAY_SCHEMA), ["game_id", "play_id"])
-    return team_efficiency(rows).select(*EFFICIENCY_COLUMNS)
+    return team_efficiency(rows, deduplicate=False).select(*EFFICIENCY_COLUMNS)
 
 
 __all__ = [
