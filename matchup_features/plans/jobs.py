@@ -217,9 +217,10 @@ def check_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    config = FeatureConfig()
+    """Row counts per game and feature families of the team features and matrix built with plays."""
+    config = FeatureConfig(use_pbp_features=True)
     base_df = base(spark, data_dir, config)
-    team_df = PL.team_features(base_df, config)
+    team_df = PL.team_features(base_df, config, play_feed(spark, data_dir))
     matrix = PL.game_features(team_df, None, config)
     return Q.check_feature_matrix(base_df, team_df, matrix)
 
