@@ -214,6 +214,9 @@ def attach_efficiency(team_rows: DataFrame, efficiency: DataFrame, validate: boo
 
         assert_unique(team_rows, list(EFFICIENCY_KEYS), "team rows")
         assert_unique(efficiency, list(EFFICIENCY_KEYS), "team efficiency")
+    if "pbp_coverage_flag" not in efficiency.columns:
+        # A partial table without the flag: a matching row means the team has plays.
+        efficiency = efficiency.withColumn("pbp_coverage_flag", F.lit(True))
     extra = [c for c in efficiency.columns if c not in EFFICIENCY_KEYS and c not in team_rows.columns]
     joined = team_rows.join(efficiency.select(*EFFICIENCY_KEYS, *extra), list(EFFICIENCY_KEYS), "left")
     ordered = [*team_rows.columns, *[c for c in extra if c != "pbp_coverage_flag"]]

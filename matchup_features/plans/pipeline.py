@@ -51,12 +51,15 @@ def team_features(
     base: DataFrame,
     config: FeatureConfig = FeatureConfig(),
     plays: DataFrame | None = None,
+    efficiency: DataFrame | None = None,
 ) -> DataFrame:
     """Two rows per base game with team view, market, Elo, rest, season-to-date and form features.
 
     With ``config.use_pbp_features`` and a ``plays`` table, per-game play
     efficiency is attached (and optionally season z-scored) before the rolling
-    windows, which then also cover it.
+    windows, which then also cover it. A precomputed ``efficiency`` table keyed
+    by (season, game_id, team) may be given instead of plays; measures it lacks
+    are simply left out of the features.
     """
     subset = base.where("is_regular_season") if not config.include_postseason else base
     # Hot keys, the side check and the play seasons read the materialised base
@@ -74,11 +77,12 @@ def team_features(
     efficiency_cols: list[str] = []
     z_cols: list[str] = []
     if config.use_pbp_features:
-        if plays is None:
-            raise ValueError("play efficiency features need a plays table")
-        efficiency = P.team_efficiency(
-            P.plays_for_game_seasons(plays, subset), config.explosive_pass_yards, config.explosive_rush_yards
-        )
+        if efficiency is None:
+            if plays is None:
+                raise ValueError("play efficiency features need a plays table or an efficiency table")
+            efficiency = P.team_efficiency(
+                P.plays_for_game_seasons(plays, subset), config.explosive_pass_yards, config.explosive_rush_yards
+            )
         # Efficiency rows are unique by construction (one aggregate); team rows are
         # unique because game ids are (checked on the base) and sides differ.
         rows = P.attach_efficiency(rows, efficiency, validate=False)

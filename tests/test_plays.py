@@ -105,3 +105,29 @@ def test_games_without_plays_and_the_epa_mask(spark):
     matrix = {r["game_id"]: r for r in PL.game_features(teams, None, config).collect()}
     assert matrix["g2"]["both_teams_have_pbp"] is False and matrix["g2"]["home_pbp_coverage"] is False
     assert matrix["g1"]["both_teams_have_pbp"] is True
+
+
+def test_partial_efficiency_table_skips_absent_measures(spark):
+    # A made-up efficiency table with only some measures: no pass/rush splits and no coverage flag.
+    base = base_games(spark, [
+        ("g1", 1, "2020-09-10", "BUF", "NE", 21, 14, -3.0, 45.0, -150.0, 130.0),
+        ("g2", 2, "2020-09-17", "BUF", "NE", 24, 17, -6.5, 44.5, -180.0, 160.0),
+    ], season=2020)
+    partial = spark.createDataFrame(
+        [(2020, "g1", "BUF", 60, 0.2, 0.5, 0.12, 55, -0.1, 0.45, 0.08),
+         (2020, "g1", "NE", 55, -0.1, 0.45, 0.08, 60, 0.2, 0.5, 0.12)],
+        "season INT, game_id STRING, team STRING, plays_off BIGINT, off_epa_per_play DOUBLE, off_success_rate DOUBLE, "
+        "off_explosive_play_rate DOUBLE, plays_def BIGINT, def_epa_per_play_allowed DOUBLE, "
+        "def_success_rate_allowed DOUBLE, def_explosive_play_rate_allowed DOUBLE",
+    )
+    config = FeatureConfig(rolling_windows=(2,), diff_windows=(2,), pool_cols=(), use_pbp_features=True,
+                           min_games_for_rolling_epa=1)
+    teams = PL.team_features(base, config, efficiency=partial)
+    assert not any("pass_epa" in c or "rush_epa" in c for c in teams.columns)
+    buf = {r["game_id"]: r for r in teams.where("team = 'BUF'").collect()}
+    assert buf["g1"]["pbp_coverage_flag"] is True and buf["g2"]["pbp_coverage_flag"] is False
+    assert buf["g2"]["off_epa_per_play_rolling_mean_2"] == 0.2
+    assert buf["g2"]["off_explosive_play_rate_rolling_mean_2"] == 0.12
+    matrix = {r["game_id"]: r for r in PL.game_features(teams, None, config).collect()}
+    assert matrix["g2"]["diff_off_epa_per_play_rolling_mean_2"] == 0.2 - (-0.1)
+    assert matrix["g2"]["both_teams_have_pbp"] is False
