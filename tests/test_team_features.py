@@ -207,3 +207,13 @@ def test_regular_season_only_keeps_postseason_rows_featureless(spark):
     assert len(matrix) == 3
     assert matrix[("g2",)]["home_elo"] is None
     assert matrix[("g3",)]["home_elo"] == pytest.approx(1508.430065, abs=1e-6)
+
+
+def test_implied_probability_edges(spark):
+    from matchup_features.functions.columns import implied_probability
+
+    odds = [(-100.0,), (100.0,), (0.0,), (None,), (-200.0,), (170.0,)]
+    df = spark.createDataFrame(odds, "o DOUBLE").select("o", implied_probability("o").alias("p"))
+    got = {r["o"]: r["p"] for r in df.collect()}
+    assert got[-100.0] == 0.5 and got[100.0] == 0.5 and got[0.0] == 1.0 and got[None] is None
+    assert got[-200.0] == pytest.approx(200 / 300) and got[170.0] == pytest.approx(100 / 270)
