@@ -6,8 +6,11 @@ codegen; none needs a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Season-type codes of the delivered ``game_type`` column.
 REGULAR_SEASON_CODE = "REG"
@@ -86,3 +89,16 @@ def game_type_flags(game_type: str | Column = "game_type") -> tuple[Column, Colu
     """
     t = F.upper(as_col(game_type))
     return holds(t == REGULAR_SEASON_CODE), holds(t.isin(*POSTSEASON_CODES))
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows, built on the JVM side.
+
+    ``createDataFrame`` on a Python list goes through a Python RDD, which starts
+    Python workers just to unpickle a few rows; literals in an ``inline`` do not.
+    """
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

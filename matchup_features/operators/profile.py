@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchup_features.functions.columns import nan_to_null
+from matchup_features.functions.columns import literal_rows, nan_to_null
 from matchup_features.operators.ordering import positions, range_sorted
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -82,7 +83,8 @@ def feature_summary(df: DataFrame, columns: Sequence[str], group_cols: Sequence[
     if group_cols:
         all_keys = ranged.select(*keys).distinct()
     else:
-        all_keys = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+        all_keys = literal_rows(df.sparkSession, [(c,) for c in columns],
+                                T.StructType([T.StructField("column", T.StringType())]))
     out = all_keys.join(moments, keys, "left").join(quantiles, keys, "left")
     return out.select(
         *keys, F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean", "std", "min",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchup_features.functions.columns import holds
+from matchup_features.functions.columns import holds, literal_rows
 from matchup_features.operators.games import CHRONOLOGICAL_KEY, REQUIRED_GAME_COLUMNS
 
 REPORT_SCHEMA = T.StructType(
@@ -44,7 +44,7 @@ class DataQualityError(ValueError):
 def _report_from_counts(df: DataFrame, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
     """One aggregate pass counting every rule, unpivoted into report rows."""
     if not rules:
-        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
+        return literal_rows(df.sparkSession, [], REPORT_SCHEMA)
     counts = df.agg(*[F.count_if(violation).alias(f"_v{i}") for i, (_, _, violation) in enumerate(rules)])
     entries = F.array(*[
         F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"),
@@ -56,7 +56,7 @@ def _report_from_counts(df: DataFrame, rules: Sequence[tuple[str, str, Column]])
 
 
 def _static_report(spark: SparkSession, entries: Sequence[tuple[str, str, int]]) -> DataFrame:
-    return spark.createDataFrame([(c, col, int(v), int(v) == 0) for c, col, v in entries], REPORT_SCHEMA)
+    return literal_rows(spark, [(c, col, int(v), int(v) == 0) for c, col, v in entries], REPORT_SCHEMA)
 
 
 def raise_on_failure(report: DataFrame, what: str = "data quality") -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchup_features.functions.columns import quoted
+from matchup_features.functions.columns import literal_rows, quoted
 from matchup_features.operators.ordering import sorted_positions
 
 STATS = {
@@ -331,7 +331,7 @@ def history_features(
         out = _plain(df, group_cols, order_cols, features)
     else:
         spark = df.sparkSession
-        hot_keys = spark.createDataFrame(hot, schema=df.select(*group_cols).schema)
+        hot_keys = literal_rows(spark, hot, df.select(*group_cols).schema)
         renamed = hot_keys.select(*[F.col(g).alias(f"_h{j}") for j, g in enumerate(group_cols)])
         cond = None
         for j, g in enumerate(group_cols):

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchup_features.config import FeatureConfig
-from matchup_features.functions.columns import implied_probability, nan_to_null, week_rule_flags, game_type_flags
+from matchup_features.functions.columns import (
+    game_type_flags, implied_probability, literal_rows, nan_to_null, week_rule_flags,
+)
 from matchup_features.operators import games as G
 from matchup_features.operators import matchups as M
 from matchup_features.operators import plays as P
@@ -107,7 +110,7 @@ def base_seasons(spark: SparkSession, data_dir: str, config: FeatureConfig = Fea
     if config.drop_preseason:
         games_df = G.drop_preseason(games_df)
     listed = sorted(r["season"] for r in games_df.select("season").distinct().collect() if r["season"] is not None)
-    return spark.createDataFrame([(s,) for s in listed], "season int")
+    return literal_rows(spark, [(s,) for s in listed], T.StructType([T.StructField("season", T.IntegerType())]))
 
 
 def base_games(spark: SparkSession, data_dir: str) -> DataFrame:

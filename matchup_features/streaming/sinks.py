@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from matchup_features.functions.columns import literal_rows
+
 EPOCH_COL = "epoch"
 
 
@@ -78,7 +80,7 @@ def read_epoch_table(spark: SparkSession, table_path: str, schema: T.StructType)
     try:
         return spark.read.schema(full).parquet(table_path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return literal_rows(spark, [], full)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str = EPOCH_COL) -> DataFrame:
