@@ -93,19 +93,19 @@ def assert_base_columns(games: DataFrame) -> None:
         raise DataQualityError("gameday must be a date or timestamp")
 
 
-def assert_completed_games(completed: DataFrame, require_flagged: bool = True) -> None:
-    """Fails when no completed game is left or a ``game_id`` repeats among completed games.
-
-    One aggregate over the completed games finds both. With ``require_flagged``
-    at least one of them must also be a regular-season or postseason game.
-    """
+def completed_games_summary(completed: DataFrame) -> DataFrame:
+    """One row over the completed games: rows, rows of repeated game ids, regular or postseason rows."""
     flagged = F.col("is_regular_season") | F.col("is_postseason")
     per_game = completed.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(flagged).alias("k"))
-    summary = per_game.agg(
+    return per_game.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("game_id").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("dup"),
         F.coalesce(F.sum("k"), F.lit(0)).alias("kept"),
-    ).first()
+    )
+
+
+def raise_on_completed_summary(summary, require_flagged: bool = True) -> None:
+    """Fails on a summary row of :func:`completed_games_summary` that no base table can come from."""
     if not summary["rows"]:
         raise DataQualityError("the games table has no completed game")
     if summary["dup"]:
@@ -114,6 +114,15 @@ def assert_completed_games(completed: DataFrame, require_flagged: bool = True) -
         raise DataQualityError("no completed regular-season or postseason games remain")
 
 
+def assert_completed_games(completed: DataFrame, require_flagged: bool = True) -> None:
+    """Fails when no completed game is left or a ``game_id`` repeats among completed games.
+
+    One aggregate over the completed games finds both. With ``require_flagged``
+    at least one of them must also be a regular-season or postseason game.
+    """
+    raise_on_completed_summary(completed_games_summary(completed).first(), require_flagged)
+
+
 def assert_distinct_sides(games: DataFrame) -> None:
     """Fails when a game has the same team on both sides, which would repeat a team-row key."""
     if not games.where(F.col("home_team") == F.col("away_team")).isEmpty():

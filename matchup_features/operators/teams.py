@@ -105,11 +105,11 @@ class TeamSeasonProfile:
     distinct_sides: bool
 
 
-def team_season_profile(games: DataFrame, threshold: int, pool_cols: Sequence[str] = ()) -> TeamSeasonProfile:
-    """Hot (team, season) groups, whether pools are closed, and whether sides differ, in one job.
+def team_season_profile_row(games: DataFrame, threshold: int, pool_cols: Sequence[str] = ()) -> DataFrame:
+    """One row: the hot (team, season) keys, the most pools a team-season spans, and any same-side game.
 
-    Only keys of groups above ``threshold`` come back (at most ``rows / threshold``
-    of them); the other answers are single booleans.
+    Only keys of groups above ``threshold`` are listed (at most ``rows / threshold``
+    of them); the other answers are single numbers.
     """
     pools = [c for c in pool_cols if c in games.columns]
     sides = _sides(games, pools)
@@ -119,11 +119,15 @@ def team_season_profile(games: DataFrame, threshold: int, pool_cols: Sequence[st
         F.max(F.col("same_sides").cast("int")).alias("same"),
     )
     hot_key = F.when(F.col("n") > threshold, F.struct(*TEAM_GROUP))
-    row = per_group.agg(
+    return per_group.agg(
         F.collect_list(hot_key).alias("hot"),
         F.coalesce(F.max("pools"), F.lit(1)).alias("pools"),
         F.coalesce(F.max("same"), F.lit(0)).alias("same"),
-    ).first()
+    )
+
+
+def profile_from_row(row) -> TeamSeasonProfile:
+    """The profile held by a row of :func:`team_season_profile_row`."""
     return TeamSeasonProfile(
         hot_keys=[tuple(k) for k in (row["hot"] or [])],
         pools_closed=row["pools"] <= 1,
@@ -131,6 +135,11 @@ def team_season_profile(games: DataFrame, threshold: int, pool_cols: Sequence[st
     )
 
 
+def team_season_profile(games: DataFrame, threshold: int, pool_cols: Sequence[str] = ()) -> TeamSeasonProfile:
+    """Hot (team, season) groups, whether pools are closed, and whether sides differ, in one job."""
+    return profile_from_row(team_season_profile_row(games, threshold, pool_cols).first())
+
+
 def schedule_features() -> list[Feature]:
     """Rest and season-to-date features of a team row (see :func:`add_schedule_columns`)."""
     return [

@@ -101,6 +101,22 @@ def base(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConf
     return PL.base_games(games(spark, data_dir, config), config)
 
 
+def prepared(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> PL.PreparedBase:
+    """Base games with their team-season profile, validated and profiled in one job."""
+    return PL.prepare_base_games(games(spark, data_dir, config), config)
+
+
+def _pools_closed(prep: PL.PreparedBase) -> bool | None:
+    """Whether no team plays in two pools in a season, when the profile knows (else Elo checks)."""
+    return prep.profile.pools_closed if prep.profile is not None else None
+
+
+def _hot_keys(prep: PL.PreparedBase, config: FeatureConfig = FeatureConfig()) -> list[tuple]:
+    if prep.profile is not None:
+        return prep.profile.hot_keys
+    return TM.hot_team_seasons(prep.table, config.hot_group_rows)
+
+
 def base_seasons(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """The seasons present in the base games, as a small static table (one row per season).
 
@@ -222,10 +238,10 @@ def check_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per game and feature families of the team features and matrix built with plays."""
     config = FeatureConfig(use_pbp_features=True)
-    base_df = base(spark, data_dir, config)
-    team_df = PL.team_features(base_df, config, play_feed(spark, data_dir))
+    prep = prepared(spark, data_dir, config)
+    team_df = PL.team_features(prep.table, config, play_feed(spark, data_dir), profile=prep.profile)
     matrix = PL.game_features(team_df, None, config)
-    return Q.check_feature_matrix(base_df, team_df, matrix)
+    return Q.check_feature_matrix(prep.table, team_df, matrix)
 
 
 # ---------------------------------------------------------------- team games
@@ -233,8 +249,8 @@ def check_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _team_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple]]:
     """Team rows of the base games, and the hot (team, season) keys counted on the games."""
-    base_df = base(spark, data_dir)
-    return TM.team_games(base_df), TM.hot_team_seasons(base_df, FeatureConfig().hot_group_rows)
+    prep = prepared(spark, data_dir)
+    return TM.team_games(prep.table), _hot_keys(prep)
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,16 +265,18 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def elo_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-game Elo of both sides of every base game, reset each season."""
     config = FeatureConfig()
-    rated = elo_ratings(base(spark, data_dir, config), config.elo_base, config.elo_k,
-                        config.elo_home_field_advantage, config.pool_cols)
+    prep = prepared(spark, data_dir, config)
+    rated = elo_ratings(prep.table, config.elo_base, config.elo_k, config.elo_home_field_advantage,
+                        config.pool_cols, pools_closed=_pools_closed(prep))
     return rated.select("game_id", "season", "game_index", "home_elo_pre", "away_elo_pre")
 
 
 def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team row's pre-game Elo, its opponent's, and the difference (no home advantage)."""
     config = FeatureConfig()
-    rated = elo_ratings(base(spark, data_dir, config), config.elo_base, config.elo_k,
-                        config.elo_home_field_advantage, config.pool_cols)
+    prep = prepared(spark, data_dir, config)
+    rated = elo_ratings(prep.table, config.elo_base, config.elo_k, config.elo_home_field_advantage,
+                        config.pool_cols, pools_closed=_pools_closed(prep))
     return TM.team_games(rated).select(*TEAM_KEY, "elo", "opponent_elo", "elo_diff")
 
 
@@ -318,13 +336,14 @@ def home_margin_form_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def regular_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo and 3-game margin form over regular-season games only; postseason rows stay featureless."""
     config = FeatureConfig(include_postseason=False)
-    base_df = base(spark, data_dir, config)
+    prep = prepared(spark, data_dir, config)
+    base_df = prep.table
     regular = elo_ratings(base_df.where("is_regular_season"), config.elo_base, config.elo_k,
-                          config.elo_home_field_advantage, config.pool_cols)
+                          config.elo_home_field_advantage, config.pool_cols, pools_closed=_pools_closed(prep))
     rows = TM.team_games(regular)
     feature = specs_to_features(rows, [RollingSpec("point_diff", (3,), ("mean",), 1)])
     form = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, feature, config.hot_group_rows,
-                            TM.hot_team_seasons(base_df, config.hot_group_rows))
+                            _hot_keys(prep, config))
     wide = M.home_away_wide(form.select("game_id", "season", "team", "is_home", "elo",
                                         "point_diff_rolling_mean_3"), base_df.select("game_id", "is_postseason"))
     return wide.select("game_id", "is_postseason", F.col("home_elo").alias("home_elo_pre"),
@@ -343,7 +362,8 @@ def _matrix(spark: SparkSession, data_dir: str, config: FeatureConfig) -> DataFr
 def team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per base game with every team feature, play efficiency included."""
     config = FeatureConfig(use_pbp_features=True)
-    return PL.team_features(base(spark, data_dir, config), config, play_feed(spark, data_dir))
+    prep = prepared(spark, data_dir, config)
+    return PL.team_features(prep.table, config, play_feed(spark, data_dir), profile=prep.profile)
 
 
 def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,13 +458,14 @@ def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _efficiency(spark, data_dir)
 
 
-def _attached(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Team rows with efficiency attached, and the base games they come from."""
-    base_df = base(spark, data_dir)
+def _attached(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[tuple]]:
+    """Team rows with efficiency attached, the base games they come from, and the hot team-seasons."""
+    prep = prepared(spark, data_dir)
+    base_df = prep.table
     rows = TM.team_games(base_df)
-    if FeatureConfig().validate:
-        Q.assert_distinct_sides(base_df)
-    return P.attach_efficiency(rows, _efficiency(spark, data_dir, base_df), validate=False), base_df
+    if prep.profile is not None and not prep.profile.distinct_sides:
+        raise Q.DataQualityError("a game lists the same team as home and away")
+    return P.attach_efficiency(rows, _efficiency(spark, data_dir, base_df), validate=False), base_df, _hot_keys(prep)
 
 
 def attach_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,19 +478,18 @@ EFFICIENCY_FORM_BASES = ("off_epa_per_play", "off_success_rate", "def_epa_per_pl
                          "def_success_rate_allowed")
 
 
-def _masked_form(rows: DataFrame, base_df: DataFrame, specs: list[RollingSpec]) -> DataFrame:
+def _masked_form(rows: DataFrame, hot: list[tuple], specs: list[RollingSpec]) -> DataFrame:
     """Rolling means with the early-season EPA mask, over (team, season) by game_index."""
     threshold = FeatureConfig().hot_group_rows
     features = [Position("games_played_season_to_date"), *specs_to_features(rows, specs)]
-    out = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, features, threshold,
-                           TM.hot_team_seasons(base_df, threshold))
+    out = history_features(rows, TM.TEAM_GROUP, TM.TEAM_ORDER, features, threshold, hot)
     return P.mask_early_epa(out, FeatureConfig().min_games_for_rolling_epa)
 
 
 def _efficiency_form(spark: SparkSession, data_dir: str, windows=(3, 5)) -> tuple[DataFrame, list[str], DataFrame]:
-    rows, base_df = _attached(spark, data_dir)
+    rows, base_df, hot = _attached(spark, data_dir)
     specs = [RollingSpec(c, tuple(windows), ("mean",), 1) for c in EFFICIENCY_FORM_BASES]
-    out = _masked_form(rows, base_df, specs)
+    out = _masked_form(rows, hot, specs)
     return out, [f"{c}_rolling_mean_{n}" for n in windows for c in EFFICIENCY_FORM_BASES], base_df
 
 
@@ -489,15 +509,15 @@ def efficiency_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each side of each base game has play data."""
-    rows, base_df = _attached(spark, data_dir)
+    rows, base_df, _ = _attached(spark, data_dir)
     wide = M.home_away_wide(rows.select("game_id", "season", "team", "is_home", "pbp_coverage_flag"),
                             base_df.select("game_id"))
     return wide.select("game_id", *M.play_coverage(wide))
 
 
-def _zscored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows, base_df = _attached(spark, data_dir)
-    return P.season_zscore(rows), base_df
+def _zscored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple]]:
+    rows, _, hot = _attached(spark, data_dir)
+    return P.season_zscore(rows), hot
 
 
 def season_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,9 +527,9 @@ def season_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 3-game means of the season z-scores, masked for the first three games."""
-    rows, base_df = _zscored(spark, data_dir)
+    rows, hot = _zscored(spark, data_dir)
     specs = [RollingSpec("off_epa_per_play_z", (3,)), RollingSpec("def_epa_per_play_allowed_z", (3,))]
-    out = _masked_form(rows, base_df, specs)
+    out = _masked_form(rows, hot, specs)
     return out.select(*TEAM_KEY, "off_epa_per_play_z_rolling_mean_3", "def_epa_per_play_allowed_z_rolling_mean_3")
 
 

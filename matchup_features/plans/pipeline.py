@@ -7,6 +7,8 @@ actions; everything else stays lazy so Catalyst plans the whole chain at once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from matchup_features.operators import games as G
 from matchup_features.operators import matchups as M
 from matchup_features.operators import plays as P
 from matchup_features.operators import teams as TM
-from matchup_features.operators.quality import DataQualityError, assert_base_columns, assert_completed_games
+from matchup_features.operators.quality import (
+    DataQualityError, assert_base_columns, completed_games_summary, raise_on_completed_summary,
+)
 from matchup_features.operators.ratings import elo_ratings
 
 
@@ -26,13 +30,31 @@ def games_table(feed: DataFrame, config: FeatureConfig = FeatureConfig()) -> Dat
     )
 
 
-def base_games(games: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Validated, chronologically indexed completed games of the regular season and postseason.
+@dataclass(frozen=True)
+class PreparedBase:
+    """Base games and what the team-feature stage needs to know about them."""
+
+    table: DataFrame
+    profile: TM.TeamSeasonProfile | None
+
+
+def _one_action(summary: DataFrame, profile_row: DataFrame):
+    """Collects two one-row aggregates in a single job, each packed into its own struct column."""
+    v_type, p_type = summary.schema, profile_row.schema
+    both = summary.select(F.struct(*summary.columns).alias("v"), F.lit(None).cast(p_type).alias("p")).unionByName(
+        profile_row.select(F.lit(None).cast(v_type).alias("v"), F.struct(*profile_row.columns).alias("p")))
+    rows = both.collect()
+    return (next(r["v"] for r in rows if r["v"] is not None), next(r["p"] for r in rows if r["p"] is not None))
+
+
+def prepare_base_games(games: DataFrame, config: FeatureConfig = FeatureConfig()) -> PreparedBase:
+    """Validated, chronologically indexed completed games, with their team-season profile.
 
     Fails on missing required columns, a ``game_id`` repeated among completed
     games, or when no game survives the filters. The completed games are
-    range-sorted and frozen first, so validation and indexing both read that
-    frozen table instead of recomputing the feed's plan.
+    range-sorted and frozen first, so validation, the profile and the index all
+    read that frozen table instead of recomputing the feed's plan, and the
+    validation and the profile come back from one job.
     """
     if config.validate:
         assert_base_columns(games)
@@ -40,11 +62,23 @@ def base_games(games: DataFrame, config: FeatureConfig = FeatureConfig()) -> Dat
     flagged = G.season_flags(completed, use_game_type=config.keep_game_type)
     flagged = flagged.drop(*[c for c in ("game_type", "result") if c in flagged.columns])
     ranged = G.chronologically_ranged(flagged)
+    kept = G.drop_preseason(ranged) if config.drop_preseason else ranged
+    profile = None
     if config.validate:
-        assert_completed_games(ranged, require_flagged=config.drop_preseason)
-    if config.drop_preseason:
-        ranged = G.drop_preseason(ranged)
-    return G.index_ranged(ranged)
+        team_rows = kept if config.include_postseason else kept.where("is_regular_season")
+        summary, row = _one_action(completed_games_summary(ranged),
+                                   TM.team_season_profile_row(team_rows, config.hot_group_rows, config.pool_cols))
+        raise_on_completed_summary(summary, require_flagged=config.drop_preseason)
+        profile = TM.profile_from_row(row)
+    return PreparedBase(G.index_ranged(kept), profile)
+
+
+def base_games(games: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Validated, chronologically indexed completed games of the regular season and postseason.
+
+    See :func:`prepare_base_games`, which also returns the team-season profile.
+    """
+    return prepare_base_games(games, config).table
 
 
 def team_features(
@@ -52,6 +86,7 @@ def team_features(
     config: FeatureConfig = FeatureConfig(),
     plays: DataFrame | None = None,
     efficiency: DataFrame | None = None,
+    profile: TM.TeamSeasonProfile | None = None,
 ) -> DataFrame:
     """Two rows per base game with team view, market, Elo, rest, season-to-date and form features.
 
@@ -59,12 +94,15 @@ def team_features(
     efficiency is attached (and optionally season z-scored) before the rolling
     windows, which then also cover it. A precomputed ``efficiency`` table keyed
     by (season, game_id, team) may be given instead of plays; measures it lacks
-    are simply left out of the features.
+    are simply left out of the features. ``profile`` is the team-season profile
+    of the games used (from :func:`prepare_base_games`); without it one job
+    computes it.
     """
     subset = base.where("is_regular_season") if not config.include_postseason else base
     # Hot keys, the side check and the play seasons read the materialised base
     # games, not the output of the Elo fold.
-    profile = TM.team_season_profile(subset, config.hot_group_rows, config.pool_cols)
+    if profile is None:
+        profile = TM.team_season_profile(subset, config.hot_group_rows, config.pool_cols)
     if config.validate and config.use_pbp_features and not profile.distinct_sides:
         raise DataQualityError("a game lists the same team as home and away")
     games = subset
@@ -112,6 +150,6 @@ def feature_matrix(
     feed: DataFrame, config: FeatureConfig = FeatureConfig(), plays: DataFrame | None = None
 ) -> DataFrame:
     """The flagship job: raw schedule feed (and optionally plays) to the one-row-per-game matrix."""
-    base = base_games(games_table(feed, config), config)
-    teams = team_features(base, config, plays)
-    return game_features(teams, base if not config.include_postseason else None, config)
+    prepared = prepare_base_games(games_table(feed, config), config)
+    teams = team_features(prepared.table, config, plays, profile=prepared.profile)
+    return game_features(teams, prepared.table if not config.include_postseason else None, config)
