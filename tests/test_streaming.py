@@ -119,3 +119,28 @@ def test_streams_agree_with_batch_when_copies_differ(spark, odd_dir):
         F.count_distinct("play_id").alias("plays"), F.max("play_id").alias("last_play_id"),
         F.min("ingested_at").alias("first_ingested_at"))
     assert_same_rows(spark_rows(counts), spark_rows(expected), counts.columns)
+
+
+def test_play_counts_survive_a_restart(spark, sf001, scratch):
+    staged = os.path.join(scratch, "staged")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(staged), os.makedirs(inbox)
+    files = split_feed(f"{sf001}/play_feed.parquet", 4, staged)
+    out = os.path.join(scratch, "counts")
+
+    arrive(files[:2], inbox)
+    stream = read_feed_stream(spark, inbox, PLAY_FEED_SCHEMA, max_files_per_trigger=1)
+    live.live_play_counts(stream, f"{out}/table", f"{out}/checkpoint")
+    # After the stop the rest arrives, with the second file sent again.
+    arrive(files[2:], inbox)
+    shutil.copy(files[1], os.path.join(inbox, "resent.parquet"))
+    stream = read_feed_stream(spark, inbox, PLAY_FEED_SCHEMA, max_files_per_trigger=1)
+    live.live_play_counts(stream, f"{out}/table", f"{out}/checkpoint")
+
+    got = live.read_play_counts(spark, f"{out}/table").select("game_id", "team", "plays", "last_play_id",
+                                                              "first_ingested_at")
+    feed = jobs.play_feed(spark, sf001).where(F.col("posteam").isNotNull())
+    expected = feed.groupBy("game_id", F.col("posteam").alias("team")).agg(
+        F.count_distinct("play_id").alias("plays"), F.max("play_id").alias("last_play_id"),
+        F.min("ingested_at").alias("first_ingested_at"))
+    assert_same_rows(spark_rows(got), spark_rows(expected), got.columns)
