@@ -275,35 +275,41 @@ def check_split_leakage(splits: Mapping[str, DataFrame | None],
                         seasons: Mapping[str, Sequence[int]]) -> DataFrame:
     """Splits are non-empty, hold their seasons, share no game and follow each other in time.
 
-    Each split is summarised by one small aggregate (rows, first and last day,
-    seasons present); only the pairwise shared-game counts touch game ids.
+    The splits are tagged and stacked; one aggregate summarises every split
+    (rows, first and last day, seasons present) and one aggregate keyed by game
+    counts the games each pair of splits shares.
     """
     names = [n for n in ("train", "validation", "test") if n in splits]
     present = {n: splits[n] for n in names if splits[n] is not None}
     if not present:
         raise ValueError("no split to check")
     spark = next(iter(present.values())).sparkSession
+    tagged = None
+    for n, df in present.items():
+        part = df.select(F.lit(n).alias("_split"), "game_id", "season", "gameday")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    summary = {r["_split"]: r for r in tagged.groupBy("_split").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("gameday").alias("first"), F.max("gameday").alias("last"),
+        F.collect_set("season").alias("seasons")).collect()}
     entries: list[tuple[str, str, int]] = []
-    summary: dict[str, tuple] = {}
     for n in names:
-        df = present.get(n)
-        if df is None:
-            entries += [("non_empty", n, 1), ("seasons_present", n, len(list(seasons.get(n, []))))]
-            continue
-        row = df.agg(F.count(F.lit(1)).alias("rows"), F.min("gameday").alias("first"),
-                     F.max("gameday").alias("last"), F.collect_set("season").alias("seasons")).first()
-        summary[n] = (row["first"], row["last"])
-        entries.append(("non_empty", n, 1 if row["rows"] == 0 else 0))
-        have = set(row["seasons"] or [])
+        row = summary.get(n)
+        rows = row["rows"] if row is not None else 0
+        have = set(row["seasons"] or []) if row is not None else set()
+        entries.append(("non_empty", n, 1 if rows == 0 else 0))
         entries.append(("seasons_present", n, sum(1 for s in seasons.get(n, []) if s not in have)))
-    for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            if a in present and b in present:
-                shared = present[a].select("game_id").intersect(present[b].select("game_id")).count()
-                entries.append(("shared_games", f"{a}-{b}", shared))
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:] if a in present and b in present]
+    if pairs:
+        member = {n: F.max((F.col("_split") == n).cast("int")) for n in present}
+        per_game = tagged.groupBy("game_id").agg(*[member[n].alias(f"_in_{n}") for n in present])
+        shared = per_game.agg(*[
+            F.count_if((F.col(f"_in_{a}") == 1) & (F.col(f"_in_{b}") == 1)).alias(f"{a}-{b}") for a, b in pairs
+        ]).first()
+        entries += [("shared_games", f"{a}-{b}", shared[f"{a}-{b}"]) for a, b in pairs]
     for a, b in (("train", "validation"), ("validation", "test")):
-        if a in summary and b in summary:
-            last, first = summary[a][1], summary[b][0]
+        if a in present and b in present:
+            last = summary[a]["last"] if a in summary else None
+            first = summary[b]["first"] if b in summary else None
             late = last is not None and first is not None and last > first
             entries.append(("time_order", f"{a}-{b}", 1 if late else 0))
     return _static_report(spark, entries)
