@@ -258,17 +258,19 @@ def check_chronology(base: DataFrame, order_cols: Sequence[str] = CHRONOLOGICAL_
 
     ``gap_free`` counts N minus the distinct indexes in 0..N-1; ``sorted`` counts
     neighbours i, i+1 (joined on the index, so no global sort is needed) whose
-    keys do not increase.
+    keys do not increase. N enters as a scalar subquery, so building the report
+    runs no job.
     """
     idx = base.select(F.col("game_index").alias("i"), _nulls_last_key(order_cols).alias("k"))
-    n = idx.count()
-    distinct_in_range = idx.where(F.col("i").between(0, n - 1)).select("i").distinct().count()
-    gap = _static_report(base.sparkSession, [("gap_free", "game_index", n - distinct_in_range)])
+    n = idx.agg(F.count(F.lit(1))).scalar()
+    in_range = idx.where(F.col("i").between(0, n - 1)).agg(F.count_distinct("i").alias("d"))
+    gap = in_range.select(F.lit("gap_free").alias("check"), F.lit("game_index").alias("column"),
+                          (n - F.col("d")).cast("long").alias("violations"))
     nxt = idx.select((F.col("i") - 1).alias("i"), F.col("k").alias("k_next"))
     bad = idx.join(nxt, "i").agg(F.count_if(~(F.col("k") < F.col("k_next"))).cast("long").alias("violations"))
-    ordered = bad.select(F.lit("sorted").alias("check"), F.lit("game_index").alias("column"), "violations",
-                         (F.col("violations") == 0).alias("passed"))
-    return gap.unionByName(ordered)
+    ordered = bad.select(F.lit("sorted").alias("check"), F.lit("game_index").alias("column"), "violations")
+    report = gap.unionByName(ordered)
+    return report.select("check", "column", "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def check_split_leakage(splits: Mapping[str, DataFrame | None],
