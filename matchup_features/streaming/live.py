@@ -51,8 +51,14 @@ def upsert_latest_games(deliveries: DataFrame, table_path: str, checkpoint: str,
     cols = list(columns)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.where(F.col("game_id").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-        epoch_writer(table_path, lambda b: latest_deliveries(b, cols))(batch, epoch_id)
+        # Two writes read the batch, so it is kept for the second one instead of read again.
+        batch.persist()
+        try:
+            batch.where(F.col("game_id").isNull()).write.mode("overwrite").parquet(
+                f"{quarantine_path}/epoch={epoch_id}")
+            epoch_writer(table_path, lambda b: latest_deliveries(b, cols))(batch, epoch_id)
+        finally:
+            batch.unpersist()
 
     return run_to_end(deliveries, merge, checkpoint, output_mode="append", available_now=available_now)
 
