@@ -26,7 +26,7 @@ from matchup_features.operators import teams as TM
 from matchup_features.operators.ratings import elo_ratings
 from matchup_features.operators.windows import Position, RollingSpec, history_features, rolling_features, specs_to_features
 from matchup_features.plans import pipeline as PL
-from matchup_features.session import fresh_folder
+from matchup_features.session import freeze, fresh_folder
 from matchup_features.sources import feeds, stages
 
 LATEST_DELIVERY_COLUMNS = G.DELIVERY_COLUMNS
@@ -517,7 +517,8 @@ def play_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _zscored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple]]:
     rows, _, hot = _attached(spark, data_dir)
-    return P.season_zscore(rows), hot
+    # Frozen so the season statistics and the rows do not each aggregate the plays.
+    return P.season_zscore(freeze(rows)), hot
 
 
 def season_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from matchup_features.operators.quality import (
     DataQualityError, assert_base_columns, completed_games_summary, raise_on_completed_summary,
 )
 from matchup_features.operators.ratings import elo_ratings
+from matchup_features.session import freeze
 
 
 def games_table(feed: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -126,7 +127,9 @@ def team_features(
         rows = P.attach_efficiency(rows, efficiency, validate=False)
         efficiency_cols = [c for c in P.ROLLING_EFFICIENCY_COLUMNS if c in rows.columns]
         if config.normalize_epa_by_season:
-            rows = P.season_zscore(rows)
+            # The season statistics and the rows are two branches over the same team
+            # rows; frozen first, the plays are aggregated once instead of per branch.
+            rows = P.season_zscore(freeze(rows))
             z_cols = [f"{c}_z" for c in P.ZSCORE_COLUMNS if c in rows.columns]
     else:
         rows = rows.withColumn("pbp_coverage_flag", F.lit(False))
