@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 
@@ -13,6 +15,7 @@ def usable(values: list | None) -> bool:
     return bool(np.isfinite(vector).all() and np.any(vector))
 
 
+@cache
 def rotations(dimensions: int, times: int, seed: int = 7) -> np.ndarray:
     """``times`` random rotations side by side: ``dimensions`` rows, ``times * dimensions`` columns."""
     random = np.random.default_rng(seed)
