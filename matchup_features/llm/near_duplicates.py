@@ -101,18 +101,20 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     return map_columns(docs, make, "doc_id long, digest binary, keys array<long>")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets of shingles have at least ``threshold`` in common."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
+def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and the sorted 32-bit values of its distinct shingles, for one row of each ``doc_id``."""
     def make():
         def run(columns):
             return {"doc_id": columns["doc_id"],
-                    "shingles": [np.unique(shingles(words_of(t), width)).tobytes() for t in columns["text"]]}
+                    "shingles": [np.unique((shingles(words_of(t), width) >> np.uint64(32)).astype(np.uint32)).tobytes()
+                                 for t in columns["text"]]}
         return run
 
-    sets = freeze(map_columns(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), make,
-                              "doc_id long, shingles binary"))
+    return map_columns(docs.dropDuplicates(["doc_id"]), make, "doc_id long, shingles binary")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose ``sets`` of shingles have at least ``threshold`` in common."""
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b").select("a", "b", "sa", "sb")
 
@@ -122,7 +124,7 @@ def similar(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) ->
             for a, b, sa, sb in zip(*(columns[k] for k in ("a", "b", "sa", "sb")), strict=True):
                 if min(len(sa), len(sb)) < threshold * max(len(sa), len(sb)):
                     continue
-                one, two = np.frombuffer(sa, dtype=np.uint64), np.frombuffer(sb, dtype=np.uint64)
+                one, two = np.frombuffer(sa, dtype=np.uint32), np.frombuffer(sb, dtype=np.uint32)
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 if both >= threshold * (len(one) + len(two) - both):
                     kept.append((a, b))
@@ -151,13 +153,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ban
     entries = nodes.where("doc_id = first_id").select(F.explode("keys").alias("bucket"), "doc_id").distinct()
     shared = entries.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
     members = freeze(entries.join(shared, "bucket", "left_semi"))
+    sets = freeze(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width))
     links, leaders = copies, 1
     while not members.isEmpty():
         first = members.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))) \
             .where(F.col("place") <= leaders).select("bucket", F.col("doc_id").alias("leader"))
         met = freeze(members.join(first, "bucket").where("leader <= doc_id"))
         pairs = met.where("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-        found = freeze(similar(pairs, docs, width, threshold))
+        found = freeze(similar(pairs, sets, threshold))
         links = links.unionAll(found)
         linked = met.join(found.toDF("leader", "doc_id"), ["leader", "doc_id"], "left_semi")
         settled = linked.select("bucket", "doc_id").unionAll(first)
