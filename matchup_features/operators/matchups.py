@@ -119,7 +119,7 @@ def is_pregame_column(name: str) -> bool:
     results, raw same-game efficiency, play coverage and the season z-scores
     (which see the whole season) are excluded.
     """
-    if name in PREGAME_GAME_COLUMNS or name.startswith("target_"):
+    if name in PREGAME_GAME_COLUMNS:
         return True
     for side in ("home_", "away_", "diff_"):
         if name.startswith(side):
@@ -131,5 +131,5 @@ def is_pregame_column(name: str) -> bool:
 
 
 def pregame_matrix(matrix: DataFrame) -> DataFrame:
-    """The game matrix restricted to columns known before kickoff, plus the target labels."""
+    """The game matrix restricted to columns known before kickoff; labels are in the model targets, by game id."""
     return matrix.select(*[c for c in matrix.columns if is_pregame_column(c)])

@@ -69,7 +69,8 @@ def first_arrivals(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
         picked = F.first(F.struct(*others))
     else:
         picked = F.min_by(F.struct(*others), F.col(order))
-    grouped = plays.select(*keep).groupBy("game_id", "play_id").agg(picked.alias("_p"))
+    # A game's plays stay together, so aggregates per game need no further exchange.
+    grouped = plays.select(*keep).repartition("game_id").groupBy("game_id", "play_id").agg(picked.alias("_p"))
     return grouped.select("game_id", "play_id", *[F.col(f"_p.{c}").alias(c) for c in others])
 
 

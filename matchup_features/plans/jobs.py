@@ -63,6 +63,41 @@ def null_id_delivery_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.null_id_deliveries(schedule_feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("deliveries"))
 
 
+def unidentified_deliveries(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Deliveries without a game id, each once, written to a quarantine table.
+
+    ``named_game_ids`` counts the ids that other deliveries give the same catalogue
+    entry; 0 means that every game job misses the game.
+    """
+    feed = schedule_feed(spark, data_dir)
+    shown = ("season", "week", "gameday", "home_team", "away_team", "home_score", "away_score")
+    lost = feed.where("game_id is null").groupBy("catalog_id", "updated_at") \
+        .agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*shown)).alias("game"))
+    named = feed.join(lost.select("catalog_id").distinct(), "catalog_id", "left_semi") \
+        .groupBy("catalog_id").agg(F.countDistinct("game_id").alias("named_game_ids"))
+    path = quarantine or fresh_folder(spark, "unidentified_deliveries")
+    lost.join(named, "catalog_id").select("catalog_id", "updated_at", "copies", "named_game_ids", "game.*") \
+        .write.mode("overwrite" if quarantine else "error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def team_week_stats_quality(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Repeats, negative counts and impossible completions among the deliveries of weekly box scores."""
+    feed = spark.read.parquet(f"{data_dir}/team_week_feed.parquet")
+    counts = ("completions", "attempts", "passing_tds", "interceptions", "sacks", "carries", "rushing_tds", "fumbles_lost",
+              "penalties", "penalty_yards")
+    repeats = feed.groupBy("box_id").count().agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("n"))
+    rules = {("non_negative", c): F.col(c) < 0 for c in counts} | {("at_most_attempts", "completions"): F.col("completions") > F.col("attempts")}
+    found = feed.agg(*(F.count_if(rule).alias(f"r{i}") for i, rule in enumerate(rules.values())))
+    rows = [F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"), F.col(f"r{i}").alias("violations"))
+            for i, (check, column) in enumerate(rules)]
+    report = found.select(F.inline(F.array(*rows))).unionAll(repeats.select(F.lit("duplicate_key"), F.lit("box_id"), "n")) \
+        .withColumn("passed", F.col("violations") == 0)
+    if fail and (broken := report.where("not passed").collect()):
+        raise ValueError(f"box scores break {len(broken)} rules: " + ", ".join(f"{r['check']} {r['column']}" for r in broken))
+    return report
+
+
 def game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home win and total points of every delivered game, null when unplayed."""
     home_win, total_points = G.game_outcomes()

@@ -116,15 +116,16 @@ def team_features(
     efficiency_cols: list[str] = []
     z_cols: list[str] = []
     if config.use_pbp_features:
-        if efficiency is None:
+        supplied = efficiency is not None
+        if not supplied:
             if plays is None:
                 raise ValueError("play efficiency features need a plays table or an efficiency table")
             efficiency = P.team_efficiency(
                 P.plays_for_game_seasons(plays, subset), config.explosive_pass_yards, config.explosive_rush_yards
             )
-        # Efficiency rows are unique by construction (one aggregate); team rows are
-        # unique because game ids are (checked on the base) and sides differ.
-        rows = P.attach_efficiency(rows, efficiency, validate=False)
+        # Efficiency rows made here are unique by construction (one aggregate); team rows
+        # are unique because game ids are (checked on the base) and sides differ.
+        rows = P.attach_efficiency(rows, efficiency, validate=supplied)
         efficiency_cols = [c for c in P.ROLLING_EFFICIENCY_COLUMNS if c in rows.columns]
         if config.normalize_epa_by_season:
             # The season statistics and the rows are two branches over the same team
