@@ -19,6 +19,8 @@ class FeatureConfig:
 
     seasons: tuple[int, ...] = DEFAULT_SEASONS
     include_markets: bool = True
+    # Odds of the bets on the total and the spread, as further game columns.
+    include_side_bets: bool = False
     drop_preseason: bool = True
     keep_game_type: bool = False
     include_postseason: bool = True

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from matchup_features.config import DEFAULT_SEASONS
 from matchup_features.functions.columns import game_type_flags, nan_to_null, week_rule_flags
-from matchup_features.operators.ordering import positions, range_sorted, with_global_index
+from matchup_features.operators.ordering import positions, range_sorted
 
 # Columns of one delivery that the game jobs carry, in feed order.
 DELIVERY_COLUMNS = (
@@ -22,6 +22,9 @@ DELIVERY_COLUMNS = (
 # Betting-market columns of the games table.
 MARKET_COLUMNS = ("spread_line", "total_line", "home_moneyline", "away_moneyline")
 
+# Odds of the bets on the total and on the spread, which only wide matrices carry.
+SIDE_BET_COLUMNS = ("over_odds", "under_odds", "home_spread_odds", "away_spread_odds")
+
 # Order of the games table: ids, day, teams, scores, outcomes, the rest.
 GAMES_ID_COLUMNS = ("game_id", "season", "week", "gameday")
 
@@ -33,6 +36,12 @@ REQUIRED_GAME_COLUMNS = (
 )
 
 
+def missing_columns(feed: DataFrame) -> list[str]:
+    """Required columns that ``feed`` lacks; ``game_date`` can stand for ``gameday``."""
+    present = set(feed.columns) | ({"gameday"} if "game_date" in feed.columns else set())
+    return [c for c in REQUIRED_GAME_COLUMNS if c not in present]
+
+
 def null_id_deliveries(feed: DataFrame) -> DataFrame:
     """Deliveries that cannot be attributed to a game (null ``game_id``), for quarantine."""
     return feed.where(F.col("game_id").isNull())
@@ -85,6 +94,7 @@ def load_games(
     seasons: Iterable[int] | None = None,
     include_markets: bool = True,
     keep_game_type: bool = False,
+    include_side_bets: bool = False,
 ) -> DataFrame:
     """The games table of the listed seasons from the latest delivery of each game.
 
@@ -107,6 +117,8 @@ def load_games(
         out.append(nan_to_null("result").alias("result"))
     if include_markets:
         out += [nan_to_null(c).alias(c) for c in MARKET_COLUMNS if c in present]
+    if include_side_bets:
+        out += [nan_to_null(c).alias(c) for c in SIDE_BET_COLUMNS if c in present]
     if "league" in present:
         out.append(F.col("league"))
     if keep_game_type and "game_type" in present:
@@ -141,26 +153,13 @@ def drop_preseason(games: DataFrame) -> DataFrame:
     return games.where(F.col("is_regular_season") | F.col("is_postseason"))
 
 
-def index_games(games: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Adds ``game_index``: 0..N-1 by (gameday, season, week, game_id), nulls last.
-
-    Computed by range partitioning (see :mod:`matchup_features.operators.ordering`),
-    so a day with a huge number of games still spreads over many tasks.
-    """
-    indexed = with_global_index(games, CHRONOLOGICAL_KEY, "game_index", num_partitions)
-    cols = list(games.columns)
-    at = cols.index("gameday") + 1 if "gameday" in cols else len(cols)
-    ordered = cols[:at] + ["game_index"] + cols[at:]
-    return indexed.select(*ordered)
-
-
 def chronologically_ranged(games: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Games range-partitioned and sorted by the chronological key, frozen (see :func:`index_ranged`)."""
     return range_sorted(games, [], CHRONOLOGICAL_KEY, num_partitions)
 
 
 def index_ranged(ranged: DataFrame) -> DataFrame:
-    """Adds ``game_index`` to games from :func:`chronologically_ranged`, possibly filtered since.
+    """Adds ``game_index``, 0..N-1, to games from :func:`chronologically_ranged`, possibly filtered since.
 
     Validation and filters can then run on the frozen games without computing
     the upstream plan again.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_features.functions.columns import holds, quoted
+from matchup_features.operators.games import SIDE_BET_COLUMNS
 
 # Columns that describe the game itself; they are carried once and never get a
 # home_/away_ prefix. Every other team-row column becomes home_x and away_x.
@@ -15,6 +16,7 @@ IDENTITY_COLUMNS = (
     "game_id", "team", "opponent", "is_home", "season", "week", "gameday", "game_index", "home_team",
     "away_team", "home_score", "away_score", "home_win", "total_points", "spread_line", "total_line",
     "home_moneyline", "away_moneyline", "is_regular_season", "is_postseason", "home_elo_pre", "away_elo_pre",
+    *SIDE_BET_COLUMNS,
 )
 
 # Team-row columns of which home-minus-away differences are taken. Rolling
@@ -35,6 +37,7 @@ PREGAME_TEAM_COLUMNS = (
 PREGAME_GAME_COLUMNS = (
     "game_id", "season", "week", "gameday", "game_index", "home_team", "away_team", "spread_line",
     "total_line", "home_moneyline", "away_moneyline", "is_regular_season", "is_postseason",
+    *SIDE_BET_COLUMNS,
 )
 
 
@@ -55,6 +58,8 @@ def home_away_wide(team_df: DataFrame, base: DataFrame | None = None, pool_cols:
     """
     features = feature_columns(team_df, pool_cols)
     identity = set(IDENTITY_COLUMNS) | set(pool_cols)
+    # A game's two rows meet before they widen, so the exchange carries each feature once.
+    team_df = team_df.repartition("game_id")
     # SQL text: a few hundred aggregates cost one JVM call each instead of several.
     aggs = [F.expr(f"first(CASE WHEN is_home THEN {quoted(c)} END, true) AS {quoted('home_' + c)}") for c in features]
     aggs += [F.expr(f"first(CASE WHEN NOT is_home THEN {quoted(c)} END, true) AS {quoted('away_' + c)}")

@@ -114,10 +114,3 @@ def sorted_positions(
     """
     ranged = range_sorted(df, group_cols, order_cols, num_partitions, nulls_last)
     return positions(ranged, group_cols, pos_col, broadcast_stats)
-
-
-def with_global_index(
-    df: DataFrame, order_cols: Sequence[str], index_col: str = "game_index", num_partitions: int | None = None
-) -> DataFrame:
-    """A gap-free 0..N-1 index following ``order_cols`` ascending, nulls last."""
-    return sorted_positions(df, [], order_cols, pos_col=index_col, num_partitions=num_partitions)

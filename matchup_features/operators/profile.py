@@ -116,8 +116,3 @@ def flag_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def first_rows(df: DataFrame, n: int, order_col: str, columns: Sequence[str]) -> DataFrame:
     """The ``n`` rows with the smallest ``order_col`` (a distributed top-n, not a full sort)."""
     return df.orderBy(order_col).limit(n).select(*columns)
-
-
-def columns_like(df: DataFrame, prefixes: Sequence[str] = (), contains: Sequence[str] = ()) -> list[str]:
-    """Column names starting with any prefix or containing any substring, in table order."""
-    return [c for c in df.columns if any(c.startswith(p) for p in prefixes) or any(s in c for s in contains)]

@@ -114,21 +114,6 @@ def raise_on_completed_summary(summary, require_flagged: bool = True) -> None:
         raise DataQualityError("no completed regular-season or postseason games remain")
 
 
-def assert_completed_games(completed: DataFrame, require_flagged: bool = True) -> None:
-    """Fails when no completed game is left or a ``game_id`` repeats among completed games.
-
-    One aggregate over the completed games finds both. With ``require_flagged``
-    at least one of them must also be a regular-season or postseason game.
-    """
-    raise_on_completed_summary(completed_games_summary(completed).first(), require_flagged)
-
-
-def assert_distinct_sides(games: DataFrame) -> None:
-    """Fails when a game has the same team on both sides, which would repeat a team-row key."""
-    if not games.where(F.col("home_team") == F.col("away_team")).isEmpty():
-        raise DataQualityError("a game lists the same team as home and away")
-
-
 def duplicate_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A one-row count of the rows whose non-null key occurs more than once (every such row counts)."""
     keyed = df

@@ -54,15 +54,10 @@ def team_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_game_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of each game: the input every game job starts from."""
+    """The latest delivery of each game. :func:`unidentified_deliveries` holds those without a game id."""
     return G.latest_deliveries(schedule_feed(spark, data_dir), LATEST_DELIVERY_COLUMNS)
 
 
-def null_id_delivery_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many deliveries carry no game id (they are left out of every game table)."""
-    return G.null_id_deliveries(schedule_feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("deliveries"))
-
-
 def unidentified_deliveries(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Deliveries without a game id, each once, written to a quarantine table.
 
@@ -71,7 +66,7 @@ def unidentified_deliveries(spark: SparkSession, data_dir: str, quarantine: str
     """
     feed = schedule_feed(spark, data_dir)
     shown = ("season", "week", "gameday", "home_team", "away_team", "home_score", "away_score")
-    lost = feed.where("game_id is null").groupBy("catalog_id", "updated_at") \
+    lost = G.null_id_deliveries(feed).groupBy("catalog_id", "updated_at") \
         .agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*shown)).alias("game"))
     named = feed.join(lost.select("catalog_id").distinct(), "catalog_id", "left_semi") \
         .groupBy("catalog_id").agg(F.countDistinct("game_id").alias("named_game_ids"))
@@ -120,9 +115,9 @@ def games(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureCon
     return PL.games_table(schedule_feed(spark, data_dir), config)
 
 
-def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised games table with markets and outcome columns."""
-    return games(spark, data_dir)
+def load_games(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
+    """The normalised games table with markets and outcome columns, saved as a stage below ``stage_root`` if given."""
+    return stages.saved(games(spark, data_dir), stage_root, "games", FeatureConfig().seasons)
 
 
 BASE_COLUMNS = (
@@ -155,7 +150,7 @@ def _hot_keys(prep: PL.PreparedBase, config: FeatureConfig = FeatureConfig()) ->
 def base_seasons(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """The seasons present in the base games, as a small static table (one row per season).
 
-    Derived without the chronological index, so it can sit in a streaming plan.
+    Derived without sorting and indexing the games, so it can sit in a streaming plan too.
     """
     games_df = G.season_flags(G.completed_games(games(spark, data_dir, config)))
     if config.drop_preseason:
@@ -164,9 +159,12 @@ def base_seasons(spark: SparkSession, data_dir: str, config: FeatureConfig = Fea
     return literal_rows(spark, [(s,) for s in listed], T.StructType([T.StructField("season", T.IntegerType())]))
 
 
-def base_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, chronologically indexed completed regular-season and postseason games."""
-    return base(spark, data_dir).select(*BASE_COLUMNS)
+def base_games(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
+    """Validated, chronologically indexed completed regular-season and postseason games.
+
+    They are saved as a stage below ``stage_root`` if that is given.
+    """
+    return stages.saved(base(spark, data_dir).select(*BASE_COLUMNS), stage_root, "base_games", FeatureConfig().seasons)
 
 
 def season_flags_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +219,12 @@ def load_saved_base_games(spark: SparkSession, stage_root: str, first_season: in
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_schema(games(spark, data_dir))
+    """Schema checks of the games table, or of the feed itself where it lacks columns that the games need."""
+    feed = schedule_feed(spark, data_dir)
+    if not G.missing_columns(feed):
+        return Q.check_schema(games(spark, data_dir))
+    dated = {"gameday", "game_date"} & set(feed.columns)
+    return Q.check_schema(feed.withColumn("gameday", G.gameday_column(feed)) if dated else feed)
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +277,8 @@ def check_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per game and feature families of the team features and matrix built with plays."""
     config = FeatureConfig(use_pbp_features=True)
     prep = prepared(spark, data_dir, config)
-    team_df = PL.team_features(prep.table, config, play_feed(spark, data_dir), profile=prep.profile)
+    # Frozen, as both the row counts and the matrix read them.
+    team_df = freeze(PL.team_features(prep.table, config, play_feed(spark, data_dir), profile=prep.profile))
     matrix = PL.game_features(team_df, None, config)
     return Q.check_feature_matrix(prep.table, team_df, matrix)
 
@@ -425,7 +429,7 @@ def zscored_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pregame_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game matrix restricted to columns known before kickoff, with target labels."""
+    """The game matrix restricted to columns known before kickoff; labels are in the model targets."""
     return M.pregame_matrix(feature_matrix(spark, data_dir))
 
 
@@ -479,12 +483,12 @@ def defense_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_for_game_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays of the seasons present in the base games, repeats kept."""
-    kept = P.plays_for_game_seasons(play_feed(spark, data_dir), base(spark, data_dir))
+    kept = P.plays_for_game_seasons(play_feed(spark, data_dir), base_seasons(spark, data_dir))
     return kept.select("game_id", "play_id", "season", "ingested_at")
 
 
 def _efficiency(spark: SparkSession, data_dir: str, base_df: DataFrame | None = None) -> DataFrame:
-    base_df = base_df if base_df is not None else base(spark, data_dir)
+    base_df = base_df if base_df is not None else base_seasons(spark, data_dir)
     return P.team_efficiency(P.plays_for_game_seasons(play_feed(spark, data_dir), base_df))
 
 

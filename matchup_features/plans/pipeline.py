@@ -22,13 +22,23 @@ from matchup_features.operators.quality import (
 )
 from matchup_features.operators.ratings import elo_ratings
 from matchup_features.session import freeze
+from matchup_features.sources.stages import saved
 
 
 def games_table(feed: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The games table: latest delivery per game, listed seasons, parsed and with outcomes."""
-    return G.load_games(
-        G.latest_deliveries(feed), config.seasons, config.include_markets, keep_game_type=config.keep_game_type
-    )
+    """The games table: latest delivery per game, listed seasons, parsed and with outcomes.
+
+    Only columns that the table needs are read and exchanged. A feed without a
+    required column is an error.
+    """
+    if missing := G.missing_columns(feed):
+        raise ValueError(f"the schedule feed lacks required columns: {missing}")
+    wanted = {*G.REQUIRED_GAME_COLUMNS, "game_date", "result", "league"}
+    wanted |= set(G.MARKET_COLUMNS if config.include_markets else ())
+    wanted |= set(G.SIDE_BET_COLUMNS if config.include_side_bets else ())
+    wanted |= {"game_type"} if config.keep_game_type else set()
+    latest = G.latest_deliveries(feed, [c for c in feed.columns if c in wanted])
+    return G.load_games(latest, config.seasons, config.include_markets, config.keep_game_type, config.include_side_bets)
 
 
 @dataclass(frozen=True)
@@ -151,9 +161,18 @@ def game_features(team_df: DataFrame, base: DataFrame | None = None, config: Fea
 
 
 def feature_matrix(
-    feed: DataFrame, config: FeatureConfig = FeatureConfig(), plays: DataFrame | None = None
+    feed: DataFrame, config: FeatureConfig = FeatureConfig(), plays: DataFrame | None = None,
+    stage_root: str | None = None,
 ) -> DataFrame:
-    """The flagship job: raw schedule feed (and optionally plays) to the one-row-per-game matrix."""
-    prepared = prepare_base_games(games_table(feed, config), config)
-    teams = team_features(prepared.table, config, plays, profile=prepared.profile)
-    return game_features(teams, prepared.table if not config.include_postseason else None, config)
+    """The flagship job: raw schedule feed (and optionally plays) to the one-row-per-game matrix.
+
+    With ``stage_root`` the games, base games, team features and the matrix are each
+    saved below it, and every step reads the stage before it.
+    """
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return saved(df, stage_root, name, config.seasons)
+
+    prepared = prepare_base_games(stage(games_table(feed, config), "games"), config)
+    base = stage(prepared.table, "base_games")
+    teams = stage(team_features(base, config, plays, profile=prepared.profile), "team_features")
+    return stage(game_features(teams, base if not config.include_postseason else None, config), "game_features")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchup_features.config import DEFAULT_SEASONS
+from matchup_features.operators.games import REQUIRED_GAME_COLUMNS
 
 SCHEDULE_FEED_SCHEMA = T.StructType(
     [
@@ -103,8 +104,19 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
 
 
 def read_schedule_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Every delivery of the schedule feed, unchanged."""
-    return _read(spark, path, SCHEDULE_FEED_SCHEMA, fmt)
+    """Every delivery of the schedule feed, unchanged.
+
+    A declared schema turns columns that the files lack into nulls. That suits optional
+    columns; required ones that Parquet or ORC files lack stay absent instead, so that the
+    games fail on them and the schema check reports them. The day may be called ``game_date``.
+    """
+    schema = SCHEDULE_FEED_SCHEMA
+    if fmt in ("parquet", "orc"):
+        own = spark.read.format(fmt).load(path).schema
+        named = {c.lower() for c in own.names}
+        schema = T.StructType([f for f in schema if f.name in named or f.name not in REQUIRED_GAME_COLUMNS]
+                              + [f for f in own if f.name == "game_date"])
+    return _read(spark, path, schema, fmt)
 
 
 def read_play_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

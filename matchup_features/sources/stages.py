@@ -52,6 +52,13 @@ def read_stage(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df
 
 
+def saved(df: DataFrame, root: str | None, stage: str, seasons: Sequence[int]) -> DataFrame:
+    """``df`` itself, or with a ``root`` its stage, overwritten there and read back."""
+    if root is None:
+        return df
+    return read_stage(df.sparkSession, write_stage(df, root, stage, seasons), df.columns)
+
+
 def load_base_games(spark: SparkSession, root: str, first_season: int, last_season: int,
                     columns: Sequence[str] | None = None) -> DataFrame:
     """A saved base-games stage for a season range, in base-games column order."""

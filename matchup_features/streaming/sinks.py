@@ -79,7 +79,9 @@ def read_epoch_table(spark: SparkSession, table_path: str, schema: T.StructType)
     full = T.StructType([*schema.fields, T.StructField(EPOCH_COL, T.LongType())])
     try:
         return spark.read.schema(full).parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return literal_rows(spark, [], full)
 
 

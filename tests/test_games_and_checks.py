@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchup_features.config import FeatureConfig
 from matchup_features.operators import games as G
@@ -12,6 +13,7 @@ from matchup_features.plans import pipeline as PL
 from matchup_features.session import fresh_folder
 from matchup_features.sources import stages
 from matchup_features.sources.feeds import SCHEDULE_FEED_SCHEMA
+from tests.builders import base_games
 
 T0 = dt.datetime(2023, 9, 1, 12, 0)
 
@@ -22,23 +24,41 @@ def feed(spark, rows):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEDULE_FEED_SCHEMA)
 
 
-def delivery(gid, season=2023, week=1, day="2023-09-07", home="H", away="A", hs=20.0, as_=21.0, at=0, **kw):
+def delivery(gid, season=2023, week=1, day="2023-10-05", home="H", away="A", hs=27.0, as_=10.0, at=0, **kw):
     row = dict(game_id=gid, season=season, week=week, gameday=day, home_team=home, away_team=away,
                home_score=hs, away_score=as_, updated_at=T0 + dt.timedelta(hours=at), game_type="REG",
-               league="L", catalog_id=1, spread_line=-6.5, total_line=54.5, home_moneyline=-300.0,
-               away_moneyline=250.0, result=None if hs is None or as_ is None else hs - as_)
+               league="L", catalog_id=1, spread_line=-4.0, total_line=47.5, home_moneyline=-210.0,
+               away_moneyline=175.0, result=None if hs is None or as_ is None else hs - as_)
     row.update(kw)
     return row
 
 
-def test_loader_outcomes(spark):
-    df = feed(spark, [delivery("2023_01_KC_DET"),
-                      delivery("2023_01_BUF_NYJ", day="2023-09-10", home="NYJ", away="BUF", hs=22.0, as_=16.0)])
+def test_draws_and_shutouts_have_outcomes(spark):
+    df = feed(spark, [delivery("shutout", day="2023-11-23", hs=0.0, as_=9.0), delivery("draw", hs=13.0, as_=13.0),
+                      delivery("nothing", hs=0.0, as_=0.0, home_moneyline=float("nan"))])
     games = {r["game_id"]: r for r in G.load_games(G.latest_deliveries(df), [2023]).collect()}
-    assert (games["2023_01_KC_DET"]["home_win"], games["2023_01_KC_DET"]["total_points"]) == (0, 41)
-    assert (games["2023_01_BUF_NYJ"]["home_win"], games["2023_01_BUF_NYJ"]["total_points"]) == (1, 38)
-    assert games["2023_01_KC_DET"]["gameday"] == dt.datetime(2023, 9, 7)
-    assert games["2023_01_KC_DET"]["home_moneyline"] == -300.0
+    assert {g: (r["home_win"], r["total_points"]) for g, r in games.items()} == {"shutout": (0, 9), "draw": (0, 26), "nothing": (0, 0)}
+    assert games["shutout"]["gameday"] == dt.datetime(2023, 11, 23)
+    assert games["draw"]["home_moneyline"] == -210.0 and games["nothing"]["home_moneyline"] is None
+
+
+def test_chronology_check_finds_gaps_and_disorder(spark):
+    rows = [(f"g{i}", i, f"2021-09-{i + 1:02d}", "FIR", "ELM", 7, 3, None, None, None, None) for i in range(3)]
+    base = base_games(spark, rows)
+
+    def violations(index):
+        return {r["check"]: r["violations"] for r in Q.check_chronology(base.withColumn("game_index", index)).collect()}
+
+    assert violations(2 - F.col("game_index")) == {"gap_free": 0, "sorted": 2}
+    assert violations(F.least(F.col("game_index"), F.lit(1)))["gap_free"] == 1
+
+
+def test_matrix_check_finds_lost_rows_and_families(spark):
+    base = spark.createDataFrame([("g1",), ("g2",)], "game_id STRING")
+    teams = spark.createDataFrame([("g1",), ("g1",), ("g2",)], "game_id STRING")
+    matrix = spark.createDataFrame([("g1", 1, 2)], "game_id STRING, home_x INT, away_x INT")
+    failed = {(r["check"], r["column"]): r["violations"] for r in Q.check_feature_matrix(base, teams, matrix).collect() if not r["passed"]}
+    assert failed == {("team_rows", "game_id"): 1, ("matrix_rows", "game_id"): 1, ("family", "diff_"): 1, ("family", "target_"): 1}
 
 
 def test_latest_delivery_wins_whatever_the_order(spark):

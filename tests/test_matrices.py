@@ -32,5 +32,6 @@ def test_matrix_configurations(spark, sf0001):
 
 def test_zscores_are_standardised_per_season(spark, sf0001):
     teams = jobs.season_zscore(spark, sf0001)
-    stats = teams.groupBy(F.lit(1)).agg(F.avg("off_epa_per_play_z").alias("m")).first()
-    assert abs(stats["m"]) < 1e-6
+    # Game ids start with their season.
+    means = teams.groupBy(F.substring("game_id", 1, 4)).agg(F.avg("off_epa_per_play_z").alias("m")).where("m is not null").collect()
+    assert len(means) > 1 and all(abs(r["m"]) < 1e-6 for r in means)

@@ -23,35 +23,34 @@ def plays(spark, rows):
     )
 
 
-F9 = [
-    ("2020_01_BUF_NE", "BUF", "NE", 0.5, 12.0, "pass", 1.0),
-    ("2020_01_BUF_NE", "BUF", "NE", -0.1, 3.0, "run", 0.0),
-    ("2020_01_BUF_NE", "NE", "BUF", -0.3, 5.0, "run", 0.0),
-    ("2020_01_KC_DEN", "KC", "DEN", 0.8, 25.0, "pass", 1.0),
+# LYX passes twice, runs once and punts; all that MTH does is kick a field goal.
+KICKS = [
+    ("g1", "LYX", "MTH", 1.0, 22.0, "pass", 1.0),
+    ("g1", "LYX", "MTH", -0.5, 0.0, "pass", 0.0),
+    ("g1", "LYX", "MTH", 0.5, 11.0, "run", 1.0),
+    ("g1", "LYX", "MTH", 0.0, None, "punt", None),
+    ("g1", "MTH", "LYX", 2.0, None, "field_goal", 1.0),
 ]
 
 
-def test_efficiency_by_hand(spark):
-    eff = {r["team"]: r for r in P.team_efficiency(plays(spark, F9)).collect()}
-    buf, ne, kc, den = eff["BUF"], eff["NE"], eff["KC"], eff["DEN"]
-    assert (buf["plays_off"], buf["off_success_rate"], buf["off_pass_rate"], buf["off_rush_rate"]) == (2, 0.5, 0.5, 0.5)
-    assert buf["off_epa_per_play"] == pytest.approx(0.2)
-    assert (buf["off_pass_epa_per_play"], buf["off_rush_epa_per_play"]) == (0.5, -0.1)
-    assert (ne["plays_off"], ne["off_pass_epa_per_play"], ne["off_rush_epa_per_play"]) == (1, 0.0, -0.3)
-    assert (kc["off_explosive_play_rate"], kc["off_rush_epa_per_play"]) == (1.0, 0.0)
-    assert den["plays_off"] == 0 and den["off_epa_per_play"] is None and den["off_pass_epa_per_play"] is None
-    # Each defense mirrors its opponent's offense.
-    assert den["plays_def"] == 1 and den["def_epa_per_play_allowed"] == 0.8
-    assert ne["def_epa_per_play_allowed"] == pytest.approx(0.2)
-    assert all(r["pbp_coverage_flag"] for r in eff.values())
-
-
-def test_offense_and_defense_tables_agree(spark):
-    clean = P.clean_plays(plays(spark, F9))
-    off = {r["team"]: r for r in P.offense_efficiency(clean).collect()}
-    dfn = {r["team"]: r for r in P.defense_efficiency(clean).collect()}
-    assert set(off) == {"BUF", "NE", "KC"} and set(dfn) == {"NE", "BUF", "DEN"}
-    assert dfn["NE"]["def_epa_per_play_allowed"] == pytest.approx(off["BUF"]["off_epa_per_play"])
+def test_kicks_count_in_every_rate(spark):
+    eff = {r["team"]: r for r in P.team_efficiency(plays(spark, KICKS)).collect()}
+    lyx, mth = eff["LYX"], eff["MTH"]
+    assert (lyx["plays_off"], lyx["off_epa_per_play"], lyx["off_pass_rate"], lyx["off_rush_rate"]) == (4, 0.25, 0.5, 0.25)
+    # A play without a success flag counts for the other rates only.
+    assert lyx["off_success_rate"] == pytest.approx(2 / 3) and lyx["off_explosive_play_rate"] == 0.5
+    assert (lyx["off_pass_epa_per_play"], lyx["off_rush_epa_per_play"]) == (0.25, 0.5)
+    # Plays, but none of the kind: 0 and not null.
+    assert (mth["plays_off"], mth["off_pass_epa_per_play"], mth["off_rush_epa_per_play"]) == (1, 0.0, 0.0)
+    assert (mth["plays_def"], mth["def_epa_per_play_allowed"], lyx["def_epa_per_play_allowed"]) == (4, 0.25, 2.0)
+
+
+def test_offense_and_defense_tables_equal_the_joint_one(spark):
+    df = plays(spark, KICKS)
+    joint = {r["team"]: r for r in P.team_efficiency(df).collect()}
+    for table in (P.offense_efficiency(P.clean_plays(df)), P.defense_efficiency(P.clean_plays(df))):
+        rows = table.collect()
+        assert len(rows) == 2 and all(r[c] == joint[r["team"]][c] for r in rows for c in table.columns)
 
 
 def test_flags_thresholds_and_repeats(spark):

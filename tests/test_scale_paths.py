@@ -45,12 +45,6 @@ def test_elo_matches_a_sequential_loop(base):
             assert got[gid][0] == pytest.approx(h, abs=1e-9) and got[gid][1] == pytest.approx(a, abs=1e-9)
 
 
-def test_elo_is_zero_sum_within_a_season(base):
-    rated = elo_ratings(base, pool_cols=("league",))
-    rows = TM.team_games(rated).groupBy("season", "team").agg(F.max_by("elo", "game_index").alias("last"))
-    assert rows.agg(F.min("last")).first()[0] > 0
-
-
 def test_chunked_windows_equal_plain_windows(spark, base):
     rows = TM.team_games(base)
     specs = TM.form_specs(rows.columns, (3, 5, 8))

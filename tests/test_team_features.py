@@ -24,12 +24,11 @@ def series(spark, values, team="A"):
     return spark.createDataFrame(rows, "team STRING, season INT, game_index BIGINT, x DOUBLE")
 
 
-@pytest.mark.parametrize("hot", [None, 2])
-def test_rolling_mean_of_previous_rows(spark, hot):
-    df = series(spark, [10.0, 20.0, 30.0, 40.0, 50.0])
-    out = rolling_features(df, ["team", "season"], "game_index", [RollingSpec("x", (2,))], hot_group_rows=hot)
-    got = [r["x_rolling_mean_2"] for r in out.orderBy("game_index").collect()]
-    assert got == [None, 10.0, 15.0, 25.0, 35.0]
+@pytest.mark.parametrize("hot", [None, 3])
+def test_windows_longer_than_the_history_use_what_there_is(spark, hot):
+    df = series(spark, [4.0, -2.0, 1.0, 7.0, 0.0])
+    out = rolling_features(df, ["team", "season"], "game_index", [RollingSpec("x", (3,))], hot_group_rows=hot)
+    assert [r["x_rolling_mean_3"] for r in out.orderBy("game_index").collect()] == [None, 4.0, 1.0, 1.0, 2.0]
 
 
 @pytest.mark.parametrize("missing", [None, float("nan")])
@@ -66,12 +65,11 @@ def test_rolling_spec_errors(spark):
         rolling_features(df, ["team", "season"], "game_index", [RollingSpec("x", (2,), min_periods=3)])
 
 
-def test_groups_are_isolated(spark):
-    rows = [("A", 2021, 0, 10.0), ("B", 2021, 1, 20.0), ("A", 2021, 2, 30.0), ("B", 2021, 3, 40.0)]
-    df = spark.createDataFrame(rows, "team STRING, season INT, game_index BIGINT, points_for DOUBLE")
-    out = rolling_features(df, ["team", "season"], "game_index", [RollingSpec("points_for", (2,))])
-    got = {(r["team"], r["game_index"]): r["points_for_rolling_mean_2"] for r in out.collect()}
-    assert got == {("A", 0): None, ("A", 2): 10.0, ("B", 1): None, ("B", 3): 20.0}
+def test_a_new_season_starts_without_history(spark):
+    rows = [("FIR", 2020, 5, 3.0), ("FIR", 2021, 6, 8.0), ("FIR", 2020, 7, 5.0), ("ELM", 2021, 8, 1.0), ("FIR", 2021, 9, 2.0)]
+    df = spark.createDataFrame(rows, "team STRING, season INT, game_index BIGINT, x DOUBLE")
+    out = rolling_features(df, ["team", "season"], "game_index", [RollingSpec("x", (2,))])
+    assert {r["game_index"]: r["x_rolling_mean_2"] for r in out.collect()} == {5: None, 6: None, 7: 3.0, 8: None, 9: 8.0}
 
 
 def test_null_group_keys_get_null_features(spark):
@@ -81,59 +79,39 @@ def test_null_group_keys_get_null_features(spark):
     assert all(r["x_rolling_mean_2"] is None for r in out.collect())
 
 
-F4 = [
-    ("g1", 1, "2021-09-10", "A", "B", 20, 10, -7.0, 44.5, -200.0, 170.0),
-    ("g2", 1, "2021-09-10", "C", "D", 17, 21, 3.0, 42.0, 120.0, -140.0),
-    ("g3", 2, "2021-09-17", "A", "C", 24, 17, -3.5, 45.0, -150.0, 130.0),
+# A season of three teams; one game has no betting lines.
+THREE_TEAMS = [
+    ("g1", 1, "2021-09-05", "FIR", "ELM", 31, 28, -2.5, 51.5, -140.0, 120.0),
+    ("g2", 1, "2021-09-09", "ASH", "FIR", 6, 9, 1.0, 38.0, 105.0, -125.0),
+    ("g3", 2, "2021-09-20", "ELM", "ASH", 17, 3, None, None, None, None),
+    ("g4", 3, "2021-10-03", "FIR", "ELM", 13, 20, -4.5, 44.0, -190.0, 165.0),
 ]
 
 
-def test_shapes(spark):
-    base = base_games(spark, F4)
-    teams = PL.team_features(base, SMALL)
-    matrix = PL.game_features(teams, None, SMALL)
-    assert teams.count() == 6
-    assert matrix.count() == 3
-    assert {"home_points_for_rolling_mean_2", "away_points_for_rolling_mean_2"} <= set(matrix.columns)
-    assert any(c.startswith("diff_") for c in matrix.columns)
-    assert any(c.startswith("target_") for c in matrix.columns)
-
-
-def test_home_and_away_alignment(spark):
-    base = base_games(spark, [
-        ("g1", 1, "2021-09-10", "A", "B", 10, 7, -3.0, 42.0, -150.0, 130.0),
-        ("g2", 2, "2021-09-17", "B", "A", 14, 21, 3.0, 44.0, 120.0, -140.0),
-    ])
-    matrix = PL.game_features(PL.team_features(base, SMALL), None, SMALL)
-    g2 = matrix.where("game_id = 'g2'").first()
-    assert g2["home_points_for_rolling_mean_2"] == 7.0
-    assert g2["away_points_for_rolling_mean_2"] == 10.0
-
-
-def test_rest_and_season_win_rate(spark):
-    base = base_games(spark, [
-        ("g1", 1, "2021-09-10", "A", "B", 7, 10, -1.0, 40.0, 110.0, -130.0),
-        ("g2", 2, "2021-09-17", "A", "C", 14, 7, -3.0, 42.0, -140.0, 120.0),
-        ("g3", 3, "2021-10-01", "A", "D", 21, 3, -7.0, 44.0, -200.0, 170.0),
-    ])
-    teams = PL.team_features(base, SMALL).where("team = 'A'").orderBy("game_index").collect()
-    assert [r["days_since_last_game"] for r in teams] == [None, 7, 14]
-    assert [r["season_win_pct_to_date"] for r in teams] == [None, 0.0, 0.5]
-    assert [r["games_played_season_to_date"] for r in teams] == [0, 1, 2]
-    assert [r["coming_off_bye"] for r in teams] == [0.0, 0.0, 1.0]
-
-
-def test_diffs_and_implied_probability(spark):
-    base = base_games(spark, [
-        ("g1", 1, "2021-09-10", "A", "B", 21, 14, -3.0, 45.0, -150.0, 130.0),
-        ("g2", 2, "2021-09-24", "A", "B", 17, 10, -7.0, 42.0, -200.0, 170.0),
-    ])
-    g2 = PL.game_features(PL.team_features(base, SMALL), None, SMALL).where("game_id = 'g2'").first()
-    assert g2["home_days_since_last_game"] == 14 and g2["away_days_since_last_game"] == 14
-    assert g2["home_games_played_season_to_date"] == 1
-    assert g2["home_implied_prob_ml"] == pytest.approx(200 / 300)
-    assert g2["away_implied_prob_ml"] == pytest.approx(100 / 270)
-    assert g2["diff_implied_prob_ml"] == pytest.approx(0.296296, abs=1e-6)
+def test_a_season_by_hand(spark):
+    teams = PL.team_features(base_games(spark, THREE_TEAMS), SMALL)
+    matrix = by(PL.game_features(teams, None, SMALL).collect(), "game_id")
+    assert teams.count() == 8 and len(matrix) == 4
+    g4 = matrix[("g4",)]
+    # Each side's last two games, whether at home or away.
+    assert (g4["home_points_for_rolling_mean_2"], g4["away_points_for_rolling_mean_2"]) == (20.0, 22.5)
+    assert g4["diff_points_for_rolling_mean_2"] == -2.5 and g4["diff_point_diff_rolling_mean_2"] == -2.5
+    assert (g4["home_days_since_last_game"], g4["away_days_since_last_game"]) == (24, 13)
+    assert (g4["home_season_win_pct_to_date"], g4["away_season_win_pct_to_date"]) == (1.0, 0.5)
+    # A game without a line counts as not covered.
+    assert g4["diff_covered_spread_rate_rolling_mean_2"] == 1.0
+    assert g4["diff_implied_prob_ml"] == pytest.approx(190 / 290 - 100 / 265)
+    # A side's first game has no form, so there is no difference either.
+    assert matrix[("g2",)]["away_points_for_rolling_mean_2"] == 31.0 and matrix[("g2",)]["diff_points_for_rolling_mean_2"] is None
+    assert matrix[("g3",)]["home_implied_prob_ml"] is None and matrix[("g3",)]["target_total_over"] == 0
+
+
+def test_elo_only_moves_points_between_teams(spark):
+    rounds = [("A", "B"), ("C", "D"), ("A", "C"), ("B", "D"), ("A", "D"), ("B", "C")]
+    rows = [(f"g{i}", 1 + i // 2, f"2021-09-{i + 1:02d}", h, a, 20 + i, 21, None, None, None, None) for i, (h, a) in enumerate(rounds)]
+    last = [r for r in elo_ratings(base_games(spark, rows)).collect() if r["game_index"] >= 4]
+    ratings = [r[c] for r in last for c in ("home_elo_pre", "away_elo_pre")]
+    assert sum(ratings) == pytest.approx(6000.0) and all(abs(r - 1500.0) > 0.1 for r in ratings)
 
 
 def test_elo_first_update(spark):
