@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ban
     is its smallest ``doc_id`` and ``kept`` marks that document. Texts with the same
     words are one node. In each band, documents are compared with the leaders of
     their bucket, at first its smallest id; those in no leader's class are compared
-    with four times as many new leaders, until none is left, so a bucket's work isn't
+    with sixteen times as many new leaders, until none is left, so a bucket's work isn't
     the square of its size. Texts without words link with nothing. Rows with a null ``doc_id``
     are dropped and rows with one ``doc_id`` count as one document.
     """
@@ -149,27 +149,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ban
     held = freeze(sketches(docs, width, bands, rows))
     same = held.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     nodes = held.join(same, "digest").select("doc_id", "first_id", "keys")
-    copies = nodes.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    # Copies follow their first document, so only first documents take part in the rounds.
+    firsts = freeze(nodes.groupBy("doc_id").agg(F.min("first_id").alias("first_id")))
+    same_id = nodes.select("doc_id", F.col("first_id").alias("a")).join(firsts, "doc_id").where("a <> first_id").select("a", F.col("first_id").alias("b"))
     entries = nodes.where("doc_id = first_id").select(F.explode("keys").alias("bucket"), "doc_id").distinct()
     shared = entries.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
     members = freeze(entries.join(shared, "bucket", "left_semi"))
     sets = freeze(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width))
     members = members.withColumn("class_id", F.col("doc_id"))
-    links, classes, leaders = copies, None, 1
+    links, classes, leaders = same_id, None, 1
     while classes is None or not members.isEmpty():
         first = members.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))) \
             .where(F.col("place") <= leaders).select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leader_class"))
         met = members.join(first, "bucket").where("leader < doc_id and leader_class <> class_id")
         pairs = met.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = freeze(similar(pairs, sets, threshold))
-        links = links.unionAll(found)
-        classes = freeze(components(links))
+        if classes is None or not found.isEmpty():
+            links = links.unionAll(found)
+            classes = freeze(components(links))
         # Documents in the class of one of their bucket's leaders are done, and so are those of a single class.
         now = members.drop("class_id").join(classes, F.col("doc_id") == F.col("id"), "left") \
             .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("class_id"))
         done = now.join(first.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_semi")
         left = now.join(done.select("bucket", "class_id").distinct(), ["bucket", "class_id"], "left_anti")
         apart = left.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        members, leaders = freeze(left.join(apart, "bucket", "left_semi")), 4 * leaders
-    return docs.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", F.coalesce("component_id", "doc_id").alias("class_id")).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+        members, leaders = freeze(left.join(apart, "bucket", "left_semi")), 16 * leaders
+    return docs.select("doc_id").distinct().join(firsts, "doc_id", "left").join(classes, F.col("first_id") == F.col("id"), "left") \
+        .select("doc_id", F.coalesce("component_id", "first_id", "doc_id").alias("class_id")).withColumn("kept", F.col("doc_id") == F.col("class_id"))
