@@ -5,8 +5,8 @@ Each statement reads the raw feeds registered as views named ``schedule_feed``,
 job of the same name. They are independent restatements of the rules (single
 node, window functions without any partitioning tricks) that the tests compare
 the Spark jobs with. Elo is a recursive walk through each season carrying a
-map of ratings. The streaming tables and the wide matrices have no entry:
-their results are checked against brute-force Python instead.
+map of ratings. The wide matrices have no entry: they are checked by hand-computed
+values and invariants instead.
 """
 
 from __future__ import annotations
