@@ -93,6 +93,36 @@ def team_week_stats_quality(spark: SparkSession, data_dir: str, fail: bool = Fal
     return report
 
 
+def play_feed_quality(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Plays, repeats included, and games that would silently drop out between the play feed and the game matrix.
+
+    The plays are first counted per game, season and pair of teams, so that only those counts meet the games.
+    """
+    plays = play_feed(spark, data_dir)
+    counts = freeze(plays.groupBy("game_id", "season", "posteam", "defteam").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(nan_to_null("epa").isNull()).alias("no_epa")))
+    known = latest_game_deliveries(spark, data_dir).select(
+        "game_id", F.col("season").alias("game_season"), "home_team", "away_team", F.lit(True).alias("known"))
+
+    def stranger(side: str):
+        team = F.col(side)
+        return F.col("known") & team.isNotNull() & ~team.eqNullSafe(F.col("home_team")) & ~team.eqNullSafe(F.col("away_team"))
+
+    rules = {("not_null", "posteam"): F.col("posteam").isNull(), ("not_null", "defteam"): F.col("defteam").isNull(),
+             ("known_game", "game_id"): F.col("known").isNull(), ("same_season", "season"): F.col("season") != F.col("game_season"),
+             ("team_in_game", "posteam"): stranger("posteam"), ("team_in_game", "defteam"): stranger("defteam")}
+    sums = {("not_null", "epa"): F.sum("no_epa")} | {k: F.sum(F.when(rule, F.col("n"))) for k, rule in rules.items()}
+    found = counts.join(known, "game_id", "left").agg(*(F.coalesce(v, F.lit(0)).alias(f"r{i}") for i, v in enumerate(sums.values())))
+    rows = [F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"), F.col(f"r{i}").alias("violations"))
+            for i, (check, column) in enumerate(sums)]
+    repeats = plays.groupBy("game_id", "play_id").count().agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("n"))
+    usable = counts.where("n > no_epa and posteam is not null and defteam is not null").select("game_id", "season")
+    silent = base(spark, data_dir).join(usable, ["game_id", "season"], "left_anti").agg(F.count(F.lit(1)).alias("n"))
+    report = found.select(F.inline(F.array(*rows))).unionAll(repeats.select(F.lit("duplicate_key"), F.lit("play_id"), "n")) \
+        .unionAll(silent.select(F.lit("has_plays"), F.lit("game_id"), "n")).withColumn("passed", F.col("violations") == 0)
+    return Q.raise_on_failure(report, "play feed") if fail else report
+
+
 def game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home win and total points of every delivered game, null when unplayed."""
     home_win, total_points = G.game_outcomes()
