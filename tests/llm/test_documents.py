@@ -146,6 +146,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found.values())
 
 
+@pytest.mark.parametrize("block_rows", [2048, 50])
+def test_copies_of_an_original_with_the_largest_id_are_one_class(spark, block_rows):
+    # Copies made up so that each is similar to the original but not to the other copies.
+    random, original = np.random.default_rng(6), words(900, 400)
+    rows = [(5000, " ".join(original), "x")]
+    for copy in range(300):
+        changed = list(original)
+        for at in random.choice(np.arange(3, 400, 6), size=7, replace=False):
+            changed[at] = f"new{random.integers(10**9)}"
+        rows.append((copy, " ".join(changed), "x"))
+    assert min(jaccard(rows[0][1], t) for _, t, _ in rows[1:]) >= 0.8 > jaccard(rows[1][1], rows[2][1])
+    found = near_duplicates.near_duplicates(table(spark, rows), block_rows=block_rows).collect()
+    linked = [r for r in found if r.class_id == 0]
+    assert len(linked) >= 0.99 * len(rows) and [r.doc_id for r in linked if r.kept] == [0]
+
+
 def test_signatures_estimate_weighted_similarity():
     random, hits = np.random.default_rng(2), []
     for _ in range(60):
