@@ -1,8 +1,11 @@
-"""Removing passages that an earlier document already has, by hashing normalised sentences and lines.
-
-Units are sentences and lines. Their digests are grouped over all documents and
-the occurrence in the smallest ``doc_id`` stays; later ones are removed if they
-stand in a run of repeated units with at least ``min_words`` words, so that a
+"""Removing passages that an earlier document already has, wherever they start and end.
+
+A passage of ``min_words`` words is repeated if an earlier document has the same words in
+a row. To find these without a row for each word, the smallest hash of the short
+word runs in a passage stands for it: equal passages have equal ones, and neighbours
+mostly share theirs. Only passages whose smallest hash recurs are then hashed whole.
+Sentences and lines are units of their own: a run of repeated units goes as well if it
+has ``min_words`` words, even if they come from different documents, so that a
 short common sentence in otherwise new text stays.
 """
 
@@ -10,11 +13,14 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_features.llm.batches import map_columns, whole_row
+from matchup_features.llm.near_duplicates import shingles
+from matchup_features.session import freeze
 
 #: Units meet behind a line's end, and between a sentence's last mark and the space that follows.
 BETWEEN = re.compile(r"(?<=\n)|(?<=[.!?])(?=[^\S\n])")
@@ -31,6 +37,52 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
     return found
 
 
+def passages(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest hash in, and the hash of, each run of ``min_words`` words; both ignore case and white space."""
+    words = " ".join(text.lower().split()).encode().split(b" ")
+    if len(words) < min_words:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    short = max(1, min_words * 2 // 5)
+    runs, n = shingles(words, short).view(np.int64), len(words) - min_words + 1
+    smallest = runs[:n].copy()
+    for k in range(1, min_words - short + 1):
+        np.minimum(smallest, runs[k:k + n], out=smallest)
+    return smallest, shingles(words, min_words).view(np.int64)
+
+
+def repeated_passages(text: str, whole: np.ndarray, elsewhere: set[int], min_words: int) -> list[tuple[int, int]]:
+    """Spans of ``text`` whose passages (``whole``) are ``elsewhere`` or stand further up without overlap."""
+    if not len(whole):
+        return []
+    _, first, which = np.unique(whole, return_index=True, return_inverse=True)
+    again = np.arange(len(whole)) - first[which] >= min_words
+    if elsewhere:
+        again |= np.isin(whole, np.fromiter(elsewhere, dtype=np.int64, count=len(elsewhere)))
+    if not again.any():
+        return []
+    ends = [0, *(m.end() for m in re.finditer(r"\S+", text))]
+    return [(ends[k], ends[k + min_words]) for k in np.nonzero(again)[0].tolist()]
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, with those that touch as one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            found[-1] = found[-1][0], max(end, found[-1][1])
+        else:
+            found.append((start, end))
+    return found
+
+
+def shared(held: DataFrame) -> DataFrame:
+    """``_id``, ``digests`` and ``firsts``: what each document of ``held`` (``doc_id``, ``digest``) shares with others, and who has it first."""
+    first = held.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
+        .where("last_id > first_id").select("digest", "first_id")
+    return held.join(first, "digest").groupBy(F.col("doc_id").alias("_id")) \
+        .agg(F.collect_list("digest").alias("digests"), F.collect_list("first_id").alias("firsts"))
+
+
 def repeated_runs(found: list[tuple[int, int, int, int]], elsewhere: set[int], min_words: int) -> list[tuple[int, int]]:
     """Spans of ``found`` to remove: runs of units seen before, here or ``elsewhere``, with enough words."""
     spans, seen, run, words = [], set(), None, 0
@@ -61,23 +113,33 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
     def digests():
         def run(columns):
             rows = [(doc, digest) for doc, text in zip(columns["doc_id"], columns["text"], strict=True) if text and doc is not None
-                    for digest in {u[3] for u in units(text)}]
+                    for digest in {*(u[3] for u in units(text)), *np.unique(passages(text, min_words)[0]).tolist()}]
             return {"doc_id": [r[0] for r in rows], "digest": [r[1] for r in rows]}
         return run
 
-    held = map_columns(docs.select("doc_id", "text"), digests, "doc_id long, digest long")
-    first = held.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
-        .where("last_id > first_id").select("digest", "first_id")
-    seen = held.join(first, "digest").where("doc_id > first_id").groupBy("doc_id") \
-        .agg(F.collect_list("digest").alias("digests"), F.collect_list("first_id").alias("firsts"))
+    def whole_passages():
+        def run(columns):
+            ids, found = [], []
+            for doc, text, known in zip(columns["doc_id"], columns["text"], columns["digests"], strict=True):
+                smallest, whole = passages(text, min_words)
+                own = np.unique(whole[np.isin(smallest, np.array(known, dtype=np.int64))])
+                ids.append(np.full(len(own), doc, dtype=np.int64))
+                found.append(own)
+            return {"doc_id": np.concatenate(ids) if ids else [], "digest": np.concatenate(found) if found else []}
+        return run
+
+    rows = "doc_id long, digest long"
+    seen = freeze(shared(map_columns(docs.select("doc_id", "text"), digests, rows)))
+    likely = docs.select("doc_id", "text").where("text is not null").join(seen, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "digests")
+    whole = shared(map_columns(likely, whole_passages, rows)).toDF("_whole_id", "passages", "passage_firsts")
 
     def clean():
         def run(columns):
             out = {k: [] for k in ("doc_id", "text", "removed", "n_removed", "repeats_of")}
-            for doc, text, digests, firsts in zip(*(columns[k] for k in ("doc_id", "text", "digests", "firsts")), strict=True):
-                found = units(text or "")
-                owner = dict(zip(digests or [], firsts or [], strict=True))
-                spans = repeated_runs(found, owner.keys(), min_words)
+            for doc, text, *known in zip(*(columns[k] for k in ("doc_id", "text", "digests", "firsts", "passages", "passage_firsts")), strict=True):
+                found, (_, whole) = units(text or ""), passages(text or "", min_words)
+                owner, passage_owner = ({d: f for d, f in zip(k or [], v or [], strict=True) if f < doc} for k, v in (known[:2], known[2:]))
+                spans = merged(repeated_runs(found, owner.keys(), min_words) + repeated_passages(text or "", whole, passage_owner.keys(), min_words))
                 kept, at = [], 0
                 for start, end in spans:
                     kept.append(text[at:start])
@@ -86,11 +148,12 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
                 out["text"].append("".join([*kept, text[at:]]) if spans else text)
                 out["removed"].append([{"start": a, "end": b} for a, b in spans])
                 out["n_removed"].append(sum(b - a for a, b in spans))
-                out["repeats_of"].append(sorted({owner[d] for a, b, _, d in found if d in owner and any(s <= a < e for s, e in spans)}) if spans else [])
+                keepers = {owner[d] for a, b, _, d in found if d in owner and any(s <= a and b <= e for s, e in spans)} if spans else set()
+                out["repeats_of"].append(sorted(keepers | set(passage_owner.values())))
             return out
         return run
 
-    joined = docs.join(seen.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left") \
-        .drop("_id")
+    joined = docs.join(seen, F.col("doc_id") == F.col("_id"), "left").join(whole, F.col("doc_id") == F.col("_whole_id"), "left") \
+        .drop("_id", "_whole_id")
     return map_columns(joined, clean, "doc_id long, text string, removed array<struct<start: long, end: long>>, "
                                       "n_removed long, repeats_of array<long>")

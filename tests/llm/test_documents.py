@@ -117,6 +117,16 @@ def test_repeated_passages_go_and_short_sentences_stay(spark):
         assert r.n_removed == len(texts[i] or "") - len(r.text or "")
 
 
+def test_repeated_passages_go_wherever_they_start_and_end(spark):
+    # Made-up texts that share 60 words from the middle of one sentence to the middle of another.
+    passage, own = " ".join(words(200, 30)) + ". " + " ".join(words(201, 30)), [" ".join(words(210 + k, 25)) for k in range(4)]
+    rows = [(1, f"{own[0]} {passage} {own[1]}.", "x"), (2, f"{own[2]} {passage} {own[3]}.", "x"), (3, "ha " * 50, "x")]
+    found = {r.doc_id: r for r in repeats.without_repeats(table(spark, rows)).collect()}
+    assert found[1].text == rows[0][1]
+    assert found[2].text == f"{own[2]} {own[3]}." and found[2].repeats_of == [1]
+    assert found[3].text.split() == ["ha"] * 20
+
+
 def jaccard(a, b):
     def runs(t):
         w = t.lower().split()
