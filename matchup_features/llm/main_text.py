@@ -4,8 +4,8 @@ Each page is cut into nested elements. The digest of an element covers its whole
 subtree; Spark counts on how many different pages of a host each digest occurs,
 and elements that recur on many are deleted. What is unique to a page but marked
 as a menu, advert, form or the like goes as well, and if a page marks its article,
-only that stays. Paragraphs and headings of a marked article are never
-template: articles may quote or repeat each other.
+only that stays. Nothing inside a marked article is template for recurring
+alone: articles may quote or repeat each other.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ OUTSIDE = frozenset("aside button datalist dialog footer form head menu nav obje
 MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
     disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related share sharing sidebar
     social sponsor sponsored subscribe toolbar widget""".split())
-#: Prose of an article, which may recur without being template.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: An open element is ended by the start of one of these.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
@@ -77,7 +75,7 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
         element = stack.pop()
         own = element.digest.intdigest()
         stack[-1].digest.update(own.to_bytes(8, "little"))
-        if element.tag in ("html", "body", "article", "main") or element.article and element.tag in PROSE:
+        if element.tag in ("html", "body") or element.article:
             return
         own = xxhash.xxh3_64_intdigest(own.to_bytes(8, "little"), xxhash.xxh3_64_intdigest(host)) - (1 << 63)
         if seen:
@@ -128,11 +126,11 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
     return "\n".join(main or [line for line, _ in blocks])
 
 
-def main_text(pages: DataFrame, min_pages: int = 5, broadcast_rows: int = 1_000_000) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    An element is template if it occurs on at least ``min_pages`` pages of one host
-    whose html differs; pages without a url count as one host. Digests of up to
+    An element outside marked articles is template if it occurs on at least ``min_pages`` pages of one host
+    whose html differs, and on at least ``min_share`` of all such pages there; pages without a url count as one host. Digests of up to
     ``broadcast_rows`` template elements go to all tasks; more are joined to the
     pages that hold them. Null html counts as empty, and an empty page has the text ``''``.
     """
@@ -141,13 +139,16 @@ def main_text(pages: DataFrame, min_pages: int = 5, broadcast_rows: int = 1_000_
 
     def elements():
         def run(columns):
-            page, digest = [], []
+            page, place, digest = [], [], []
             for site, source in zip(columns["host"], columns["html"], strict=True):
                 own: set[int] = set()
                 read_page(source, site, seen=own.add)
+                own_site = xxhash.xxh3_64_intdigest(site) - (1 << 63)
+                own.add(own_site)  # counts the host's pages
                 page += [xxhash.xxh3_64_intdigest(source) - (1 << 63)] * len(own)
+                place += [own_site] * len(own)
                 digest += own
-            return {"page": page, "digest": digest}
+            return {"page": page, "site": place, "digest": digest}
         return run
 
     def texts(known: Container[int] | None):
@@ -161,12 +162,14 @@ def main_text(pages: DataFrame, min_pages: int = 5, broadcast_rows: int = 1_000_
 
     result = "page_id long, url string, text string, n_chars long"
     with_host = pages.withColumn("host", host)
-    held = map_columns(with_host.where("html is not null").select("host", "html"), elements, "page long, digest long")
-    template = freeze(held.distinct().groupBy("digest").agg(F.count("page").alias("n")).where(F.col("n") >= min_pages).select("digest"))
+    held = map_columns(with_host.where("html is not null").select("host", "html"), elements, "page long, site long, digest long")
+    often = freeze(held.distinct().groupBy("site", "digest").agg(F.count("page").alias("n")).where(F.col("n") >= min_pages))
+    sizes = often.where("digest = site").select("site", F.col("n").alias("pages"))
+    template = freeze(often.where("digest <> site").join(sizes, "site").where(F.col("n") >= min_share * F.col("pages")).select("digest"))
     none = F.lit(None).cast("array<bigint>")
     if template.count() <= broadcast_rows:
         return map_columns(with_host.withColumn("template", none), texts(frozenset(r[0] for r in template.collect())), result)
-    by_page = held.join(template, "digest").distinct().groupBy("page").agg(F.collect_list("digest").alias("template"))
+    by_page = held.join(template, "digest").select("page", "digest").distinct().groupBy("page").agg(F.collect_list("digest").alias("template"))
     keyed = map_columns(with_host, lambda: lambda c: c | {"page": [xxhash.xxh3_64_intdigest(h or "") - (1 << 63) for h in c["html"]]},
                         "page_id long, url string, html string, host string, page long")
     return map_columns(keyed.join(by_page, "page", "left"), texts(None), result)

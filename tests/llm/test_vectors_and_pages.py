@@ -32,3 +32,14 @@ def test_page_text_without_template(spark):
     expected = {i: f"Text {i} & more" for i in range(6)} | {7: "", 8: ""}
     for limit in (1000, 0):
         assert {r.page_id: r.text for r in main_text(df, broadcast_rows=limit).collect()} == expected
+
+
+def test_recurring_parts_of_articles_and_rare_copies_stay(spark):
+    # Made-up pages: a list item in every article, and a text without a marked article on 5 of 120 pages.
+    article = "<body><div>Our club</div><article><ul><li>Salt</li><li>Item {0}</li></ul></article></body>"
+    copied = "<body><div>Our club</div><div><p>A report that many carry</p></div><p>Page {0}</p></body>"
+    rows = [(i, "http://a.example/x", (copied if i < 5 else article).format(i)) for i in range(120)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    expected = {i: f"A report that many carry\nPage {i}" if i < 5 else f"Salt\nItem {i}" for i in range(120)}
+    for limit in (1000, 0):
+        assert {r.page_id: r.text for r in main_text(df, broadcast_rows=limit).collect()} == expected
