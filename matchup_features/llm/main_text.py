@@ -37,18 +37,23 @@ OUTSIDE = frozenset("aside button datalist dialog footer form head menu nav obje
 MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
     disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related share sharing sidebar
     social sponsor sponsored subscribe toolbar widget""".split())
+#: Those of them that mark what readers wrote.
+COMMENTS = frozenset("comment comments disqus".split())
 #: An open element is ended by the start of one of these.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 
 
 class Element:
-    """An open element: where its text starts among the page's blocks, and a running digest of its subtree."""
+    """An open element: where its text starts among the page's blocks, and a running digest of its subtree.
 
-    __slots__ = ("tag", "start", "digest", "outside", "article")
+    ``wrappers`` numbers the forms and marked elements around its text, which are outside unless they hold most of the page.
+    """
+
+    __slots__ = ("tag", "start", "digest", "outside", "article", "comments", "wrappers")
 
-    def __init__(self, tag: str, start: int, outside: bool, article: bool):
-        self.tag, self.start, self.outside, self.article = tag, start, outside, article
+    def __init__(self, tag: str, start: int, outside: bool = False, article: bool = False, comments: bool = False, wrappers: tuple[int, ...] = ()):
+        self.tag, self.start, self.outside, self.article, self.comments, self.wrappers = tag, start, outside, article, comments, wrappers
         self.digest = xxhash.xxh3_64(tag)
 
 
@@ -57,9 +62,10 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
 
     ``seen`` gets the digest of each element that may be template.
     """
-    blocks: list[tuple[str, bool]] = []  # text and whether it stands in a marked article
+    blocks: list[tuple[str, bool, tuple[int, ...]]] = []  # text, whether it stands in a marked article, and its wrappers
     text: list[str] = []
-    stack = [Element(host, 0, False, False)]
+    stack = [Element(host, 0)]
+    n_wrappers = 0
 
     def end_block() -> None:
         if text:
@@ -68,7 +74,7 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
             if line:
                 stack[-1].digest.update(line)
                 if not stack[-1].outside:
-                    blocks.append((line, stack[-1].article))
+                    blocks.append((line, stack[-1].article, stack[-1].wrappers))
 
     def end_element() -> None:
         end_block()
@@ -115,15 +121,27 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
         if tag in VOID or found[3].endswith("/"):
             continue
         above = stack[-1]
-        marked = tag not in ("html", "body", "article", "main") and any(
-            w in MARKS for value in _NAMED.findall(found[3]) for w in _WORDS.findall(value.lower()))
-        outside = above.outside or marked or tag in OUTSIDE or tag == "header" and not above.article
-        stack.append(Element(tag, len(blocks), outside, above.article or tag in ("article", "main")))
+        marks = {w for value in _NAMED.findall(found[3]) for w in _WORDS.findall(value.lower())} & MARKS if tag not in ("html", "body") else set()
+        comments = above.comments or bool(marks & COMMENTS)
+        if tag in ("article", "main") and not comments and not above.article:
+            stack.append(Element(tag, len(blocks), article=True))  # whatever stands around it
+            continue
+        marks = marks if tag not in ("article", "main") else marks & COMMENTS
+        outside = above.outside or comments or tag in OUTSIDE and tag != "form" or tag == "header" and not above.article
+        wrappers = above.wrappers
+        if marks or tag == "form":
+            wrappers, n_wrappers = (*wrappers, n_wrappers), n_wrappers + 1
+        stack.append(Element(tag, len(blocks), outside, above.article or tag in ("article", "main"), comments, wrappers))
     while len(stack) > 1:
         end_element()
     end_block()
-    main = [line for line, article in blocks if article]
-    return "\n".join(main or [line for line, _ in blocks])
+    held = [0] * n_wrappers
+    for line, _, wrappers in blocks:
+        for k in wrappers:
+            held[k] += len(line)
+    most = sum(len(line) for line, *_ in blocks) / 2
+    inside = [(line, article) for line, article, wrappers in blocks if all(held[k] > most for k in wrappers)]
+    return "\n".join([line for line, article in inside if article] or [line for line, _ in inside])
 
 
 def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05, broadcast_rows: int = 1_000_000) -> DataFrame:

@@ -1,9 +1,10 @@
 """Vector operators against all pairs, and page texts, on small made-up rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from matchup_features.llm.main_text import main_text
+from matchup_features.llm.main_text import main_text, read_page
 from matchup_features.llm.vector_duplicates import linked_vectors
 from matchup_features.llm.vector_search import nearest
 
@@ -43,3 +44,13 @@ def test_recurring_parts_of_articles_and_rare_copies_stay(spark):
     expected = {i: f"A report that many carry\nPage {i}" if i < 5 else f"Salt\nItem {i}" for i in range(120)}
     for limit in (1000, 0):
         assert {r.page_id: r.text for r in main_text(df, broadcast_rows=limit).collect()} == expected
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><p>Long text</p></article></div>",
+    "<form action=x><main><p>Long text</p></main><div class='comments'><article>I disagree with all of it</article></div></form>",
+    "<form action=x><p>Long text</p><div class='ad'>Buy</div></form>",
+    "<div class='no-sidebar'><p>Long text</p></div><div class='share'>Share</div>",
+])
+def test_wrappers_around_the_text_do_not_hide_it(page):
+    assert read_page(f"<body>{page}</body>", "a.example") == "Long text"
