@@ -25,8 +25,11 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters go."""
-    found = languages.identify(docs, languages.train(docs), with_row=True)
+    """Documents whose language can be told, or all with letters if no ``lang`` is given to learn from; those without letters go."""
+    model = languages.train(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model, with_row=True)
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import identify_languages
 from matchup_features.llm import languages, licences, near_duplicates, packing, repeats, token_counts
 from matchup_features.llm.licences import scan_licences
 from matchup_features.llm.mixing import mixed_documents, mixture, sainte_lague, water_fill
@@ -203,6 +204,12 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in languages.identify(docs, untaught).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = table(spark, [*ODD[:5], (7, "Über 3 漢字", "c")]).withColumn("lang", F.lit(None).cast("string"))
+    found = identify_languages(spark, docs, "")
+    assert found.columns == docs.columns and sorted(r.doc_id for r in found.collect()) == [5, 7]
+
+
 @pytest.mark.parametrize("expression, names, permissive", [
     ("MIT", ["mit"], True),
     ("GPL-2.0-only WITH Classpath-exception-2.0 OR MIT", ["gpl", "mit"], True),
