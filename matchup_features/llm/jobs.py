@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_features.llm import languages
+from matchup_features.llm.contamination import contamination
 from matchup_features.llm.licences import scan_licences
 from matchup_features.llm.main_text import main_text
 from matchup_features.llm.mixing import mixture
 from matchup_features.llm.near_duplicates import near_duplicates
 from matchup_features.llm.packing import pack_documents
+from matchup_features.llm.ranked_search import search
 from matchup_features.llm.repeats import without_repeats
 from matchup_features.llm.token_counts import section_tokens
 from matchup_features.llm.vector_duplicates import linked_vectors
@@ -72,3 +74,16 @@ def document_section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that an earlier one has."""
     return without_repeats(_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and a digest of those items' ids."""
+    found = contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "spans")
+
+
+def best_documents_of_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
