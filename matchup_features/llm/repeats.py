@@ -4,6 +4,8 @@ A passage of ``min_words`` words is repeated if an earlier document has the same
 a row. To find these without a row for each word, the smallest hash of the short
 word runs in a passage stands for it: equal passages have equal ones, and neighbours
 mostly share theirs. Only passages whose smallest hash recurs are then hashed whole.
+Each hash travels once, with all documents of its task that hold it, and learns on
+arrival who has it first.
 Sentences and lines are units of their own: a run of repeated units goes as well if it
 has ``min_words`` words, even if they come from different documents, so that a
 short common sentence in otherwise new text stays.
@@ -12,13 +14,16 @@ short common sentence in otherwise new text stays.
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchup_features.llm.batches import map_columns, whole_row
+from matchup_features.llm.batches import map_columns, slices, whole_row
 from matchup_features.llm.near_duplicates import shingles
 from matchup_features.session import freeze
 
@@ -37,31 +42,67 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def passages(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest hash in, and the hash of, each run of ``min_words`` words; both ignore case and white space."""
-    words = " ".join(text.lower().split()).encode().split(b" ")
-    if len(words) < min_words:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    short = max(1, min_words * 2 // 5)
-    runs, n = shingles(words, short).view(np.int64), len(words) - min_words + 1
+def smallest_hashes(words: list[bytes], min_words: int) -> np.ndarray:
+    """The smallest hash in each run of ``min_words`` words."""
+    short, n = max(1, min_words * 2 // 5), len(words) - min_words + 1
+    if n < 1:
+        return np.zeros(0, dtype=np.int64)
+    runs = shingles(words, short).view(np.int64)
     smallest = runs[:n].copy()
     for k in range(1, min_words - short + 1):
         np.minimum(smallest, runs[k:k + n], out=smallest)
-    return smallest, shingles(words, min_words).view(np.int64)
+    return smallest
 
 
-def repeated_passages(text: str, whole: np.ndarray, elsewhere: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans of ``text`` whose passages (``whole``) are ``elsewhere`` or stand further up without overlap."""
-    if not len(whole):
-        return []
+def whole_hashes(words: list[bytes], min_words: int) -> np.ndarray:
+    """The hash of each run of ``min_words`` words."""
+    return shingles(words, min_words).view(np.int64) if len(words) >= min_words else np.zeros(0, dtype=np.int64)
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The words of ``text`` without case."""
+    return " ".join(text.lower().split()).encode().split()
+
+
+def tell_apart(text: str) -> int:
+    """Tells the texts of rows with one ``doc_id`` apart."""
+    return zlib.crc32(text.encode()) >> 1
+
+
+def digests_of(text: str, min_words: int) -> np.ndarray:
+    """What stands for ``text``: even numbers for its units, odd ones for its passages; what it repeats itself stands there twice."""
+    own, counts = np.unique(np.array([u[3] for u in units(text)], dtype=np.int64) & -2, return_counts=True)
+    smallest = smallest_hashes(plain_words(text), min_words)
+    order = np.argsort(smallest, kind="stable")
+    starts = np.nonzero(np.append(True, np.diff(smallest[order]) != 0))[0] if len(order) else order
+    first, last = order[starts], order[np.append(starts[1:], len(order)) - 1] if len(order) else order
+    return np.concatenate([own, own[counts > 1], smallest[first] | 1, smallest[first][last - first >= min_words] | 1])
+
+
+def held_by(digests: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row for each digest, with the documents and places that hold it, in order."""
+    order = np.lexsort((places, docs, digests))
+    starts = np.nonzero(np.append(True, np.diff(digests[order]) != 0))[0] if len(order) else order
+    ends = pa.array(np.append(starts, len(order)), type=pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(digests[order][starts]), *(pa.ListArray.from_arrays(ends, pa.array(v[order])) for v in (docs, places))],
+                                      names=["digest", "docs", "places"])
+
+
+_HELD = "digest long, docs array<long>, places array<long>"
+
+
+def repeated_within(whole: np.ndarray, min_words: int) -> np.ndarray:
+    """The passages (``whole``) that stand further up too, without overlap."""
     _, first, which = np.unique(whole, return_index=True, return_inverse=True)
-    again = np.arange(len(whole)) - first[which] >= min_words
-    if elsewhere:
-        again |= np.isin(whole, np.fromiter(elsewhere, dtype=np.int64, count=len(elsewhere)))
-    if not again.any():
+    return np.nonzero(np.arange(len(whole)) - first[which] >= min_words)[0] if len(whole) else first
+
+
+def spans_of(text: str | None, passages: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Where the ``passages`` of ``text``, numbered by their first words, start and end."""
+    if not len(passages):
         return []
     ends = [0, *(m.end() for m in re.finditer(r"\S+", text))]
-    return [(ends[k], ends[k + min_words]) for k in np.nonzero(again)[0].tolist()]
+    return [(ends[k], ends[k + min_words]) for k in passages.tolist()]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -76,18 +117,22 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def shared(held: DataFrame) -> DataFrame:
-    """``_id``, ``digests`` and ``firsts``: what each document of ``held`` (``doc_id``, ``digest``) shares with others, and who has it first."""
-    first = held.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
-        .where("last_id > first_id").select("digest", "first_id")
-    return held.join(first, "digest").groupBy(F.col("doc_id").alias("_id")) \
-        .agg(F.collect_list("digest").alias("digests"), F.collect_list("first_id").alias("firsts"))
+    """A row for each document and place that holds a digest of ``held`` (from :func:`held_by`) which is held more than once.
+
+    ``first`` is the document and place that has it first.
+    """
+    same = Window.partitionBy("digest")
+    # Moved first, so that what the window compares is made behind the exchange.
+    return held.repartition("digest").select("*", F.min(F.struct(F.col("docs")[0].alias("doc_id"), F.col("places")[0].alias("place"))).over(same).alias("first"),
+                       F.sum(F.size("docs")).over(same).alias("n")).where("n > 1") \
+        .select("digest", "first", F.inline(F.arrays_zip("docs", "places"))).toDF("digest", "first", "_id", "place")
 
 
 def repeated_runs(found: list[tuple[int, int, int, int]], elsewhere: set[int], min_words: int) -> list[tuple[int, int]]:
     """Spans of ``found`` to remove: runs of units seen before, here or ``elsewhere``, with enough words."""
     spans, seen, run, words = [], set(), None, 0
     for start, end, n, digest in [*found, (0, 0, 0, None)]:
-        if digest is not None and (digest in elsewhere or digest in seen):
+        if digest is not None and (digest & -2 in elsewhere or digest in seen):
             run, words = (run[0] if run else start, end), words + n
             continue
         if run and words >= min_words:
@@ -110,50 +155,64 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
     others = whole_row(docs.drop("text"))
     docs = docs.select(*[others] * with_row, F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def digests():
-        def run(columns):
-            rows = [(doc, digest) for doc, text in zip(columns["doc_id"], columns["text"], strict=True) if text and doc is not None
-                    for digest in {*(u[3] for u in units(text)), *np.unique(passages(text, min_words)[0]).tolist()}]
-            return {"doc_id": [r[0] for r in rows], "digest": [r[1] for r in rows]}
-        return run
-
-    def whole_passages():
-        def run(columns):
-            ids, found = [], []
-            for doc, text, known in zip(columns["doc_id"], columns["text"], columns["digests"], strict=True):
-                smallest, whole = passages(text, min_words)
-                own = np.unique(whole[np.isin(smallest, np.array(known, dtype=np.int64))])
-                ids.append(np.full(len(own), doc, dtype=np.int64))
-                found.append(own)
-            return {"doc_id": np.concatenate(ids) if ids else [], "digest": np.concatenate(found) if found else []}
-        return run
-
-    rows = "doc_id long, digest long"
-    seen = freeze(shared(map_columns(docs.select("doc_id", "text"), digests, rows)))
-    likely = docs.select("doc_id", "text").where("text is not null").join(seen, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "digests")
-    whole = shared(map_columns(likely, whole_passages, rows)).toDF("_whole_id", "passages", "passage_firsts")
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = [(doc, digests_of(text, min_words)) for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
+                        if text and doc is not None]
+                found = np.concatenate([r[1] for r in rows] or [np.zeros(0, dtype=np.int64)])
+                yield held_by(found, np.repeat(np.array([r[0] for r in rows], dtype=np.int64), [len(r[1]) for r in rows]), np.zeros_like(found))
+
+    def whole_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = []
+                for doc, text, likely in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "likely")), strict=True):
+                    if likely:
+                        words = plain_words(text)
+                        at = np.nonzero(np.isin(smallest_hashes(words, min_words) | 1, np.array(likely, dtype=np.int64)))[0]
+                        rows.append((whole_hashes(words, min_words)[at], np.full(len(at), doc), at + (tell_apart(text) << 32)))
+                yield held_by(*(np.concatenate([r[k] for r in rows] or [np.zeros(0, dtype=np.int64)]) for k in range(3)))
+
+    # What each document shares: units that an earlier one has, and smallest hashes of passages that may be shared.
+    unit, earlier = F.col("digest") % 2 == 0, F.col("first.doc_id") < F.col("_id")
+    known = freeze(shared(docs.select("doc_id", "text").mapInArrow(digests, _HELD)).where(~unit | earlier | (F.col("first.doc_id") == F.col("_id")))
+                   .groupBy("_id").agg(F.collect_set(F.when(~unit, F.col("digest"))).alias("likely"),
+                                       F.collect_set(F.when(unit, F.struct("digest", F.col("first.doc_id").alias("doc_id")))).alias("units")))
+    # Both uses of the texts beside what is known of them read one exchange.
+    beside = docs.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    again = (F.col("first.doc_id") == F.col("_id")) & (F.col("place") - F.col("first.place")).between(min_words, (1 << 32) - 1) \
+        & (F.shiftright("place", 32) == F.shiftright("first.place", 32))
+    repeated = shared(beside.mapInArrow(whole_passages, _HELD)).where(earlier | again) \
+        .groupBy("_id").agg(F.collect_list("place").alias("places"), F.collect_set(F.when(earlier, F.col("first.doc_id"))).alias("keepers"))
 
     def clean():
         def run(columns):
             out = {k: [] for k in ("doc_id", "text", "removed", "n_removed", "repeats_of")}
-            for doc, text, *known in zip(*(columns[k] for k in ("doc_id", "text", "digests", "firsts", "passages", "passage_firsts")), strict=True):
-                found, (_, whole) = units(text or ""), passages(text or "", min_words)
-                owner, passage_owner = ({d: f for d, f in zip(k or [], v or [], strict=True) if f < doc} for k, v in (known[:2], known[2:]))
-                spans = merged(repeated_runs(found, owner.keys(), min_words) + repeated_passages(text or "", whole, passage_owner.keys(), min_words))
-                kept, at = [], 0
-                for start, end in spans:
-                    kept.append(text[at:start])
-                    at = end
+            for doc, text, known_units, places, keepers in zip(*(columns[k] for k in ("doc_id", "text", "units", "places", "keepers")), strict=True):
+                found, at = [], np.zeros(0, dtype=np.int64)
+                if text and doc is None:
+                    found, at = units(text), repeated_within(whole_hashes(plain_words(text), min_words), min_words)
+                elif text and known_units:
+                    found = units(text)
+                if text and places:
+                    at = np.array(places, dtype=np.int64)
+                    at = np.unique(at[at >> 32 == tell_apart(text)] & 0xFFFFFFFF)
+                owner = {u["digest"]: u["doc_id"] for u in known_units or () if u["doc_id"] < doc}
+                spans = merged(repeated_runs(found, owner.keys(), min_words) + spans_of(text, at, min_words))
+                kept, end = [], 0
+                for start, stop in spans:
+                    kept.append(text[end:start])
+                    end = stop
                 out["doc_id"].append(doc)
-                out["text"].append("".join([*kept, text[at:]]) if spans else text)
+                out["text"].append("".join([*kept, text[end:]]) if spans else text)
                 out["removed"].append([{"start": a, "end": b} for a, b in spans])
                 out["n_removed"].append(sum(b - a for a, b in spans))
-                keepers = {owner[d] for a, b, _, d in found if d in owner and any(s <= a and b <= e for s, e in spans)} if spans else set()
-                out["repeats_of"].append(sorted(keepers | set(passage_owner.values())))
+                own = {owner[d & -2] for a, b, _, d in found if d & -2 in owner and any(s <= a and b <= e for s, e in spans)} if spans else set()
+                out["repeats_of"].append(sorted(own | set(keepers or ())))
             return out
         return run
 
-    joined = docs.join(seen, F.col("doc_id") == F.col("_id"), "left").join(whole, F.col("doc_id") == F.col("_whole_id"), "left") \
-        .drop("_id", "_whole_id")
+    joined = beside.join(repeated, F.col("doc_id") == F.col("_id"), "left").drop("_id", "likely")
     return map_columns(joined, clean, "doc_id long, text string, removed array<struct<start: long, end: long>>, "
                                       "n_removed long, repeats_of array<long>")
