@@ -37,7 +37,7 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
     for part in BETWEEN.split(text):
         words = part.lower().split()
         if words:
-            found.append((at, at + len(part), len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)))
+            found.append((at, at + len(part), len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63) & -4))
         at += len(part)
     return found
 
@@ -51,7 +51,7 @@ def smallest_hashes(words: list[bytes], min_words: int) -> np.ndarray:
     smallest = runs[:n].copy()
     for k in range(1, min_words - short + 1):
         np.minimum(smallest, runs[k:k + n], out=smallest)
-    return smallest
+    return smallest & -4 | PASSAGE
 
 
 def whole_hashes(words: list[bytes], min_words: int) -> np.ndarray:
@@ -69,14 +69,22 @@ def tell_apart(text: str) -> int:
     return zlib.crc32(text.encode()) >> 1
 
 
+def first_copy(text: str, copies: list[dict] | None) -> int | None:
+    """The first document with the same words as ``text``, if ``copies`` names an earlier one."""
+    own = tell_apart(text) << 32 if copies else None
+    return next((c["doc_id"] for c in copies or () if c["place"] == own), None)
+
+
 def digests_of(text: str, min_words: int) -> np.ndarray:
-    """What stands for ``text``: even numbers for its units, odd ones for its passages; what it repeats itself stands there twice."""
-    own, counts = np.unique(np.array([u[3] for u in units(text)], dtype=np.int64) & -2, return_counts=True)
-    smallest = smallest_hashes(plain_words(text), min_words)
+    """What stands for ``text`` as a whole, first, its units and its passages; what it repeats itself stands there twice."""
+    own, counts = np.unique(np.array([u[3] for u in units(text)], dtype=np.int64), return_counts=True)
+    words = plain_words(text)
+    whole = xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63) & -4 | TEXT
+    smallest = smallest_hashes(words, min_words)
     order = np.argsort(smallest, kind="stable")
     starts = np.nonzero(np.append(True, np.diff(smallest[order]) != 0))[0] if len(order) else order
     first, last = order[starts], order[np.append(starts[1:], len(order)) - 1] if len(order) else order
-    return np.concatenate([own, own[counts > 1], smallest[first] | 1, smallest[first][last - first >= min_words] | 1])
+    return np.concatenate([[whole], own, own[counts > 1], smallest[first], smallest[first][last - first >= min_words]])
 
 
 def held_by(digests: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -88,6 +96,8 @@ def held_by(digests: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.Rec
                                       names=["digest", "docs", "places"])
 
 
+#: The last two bits of a digest tell what it stands for.
+UNIT, PASSAGE, TEXT = 0, 1, 2
 _HELD = "digest long, docs array<long>, places array<long>"
 
 
@@ -132,7 +142,7 @@ def repeated_runs(found: list[tuple[int, int, int, int]], elsewhere: set[int], m
     """Spans of ``found`` to remove: runs of units seen before, here or ``elsewhere``, with enough words."""
     spans, seen, run, words = [], set(), None, 0
     for start, end, n, digest in [*found, (0, 0, 0, None)]:
-        if digest is not None and (digest & -2 in elsewhere or digest in seen):
+        if digest is not None and (digest in elsewhere or digest in seen):
             run, words = (run[0] if run else start, end), words + n
             continue
         if run and words >= min_words:
@@ -147,7 +157,7 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
 
     ``removed`` holds start and end of each removed span in the original text,
     in characters; ``n_removed`` counts their characters; ``repeats_of`` lists the
-    documents that keep the passages. Null texts stay null, rows without a
+    documents that have the passages first, or the first one with the same words throughout. Null texts stay null, rows without a
     ``doc_id`` lose only repeats within themselves, and rows with one ``doc_id``
     don't count as repeats of each other. ``with_row`` adds the other columns of
     ``docs`` as the column ``row``.
@@ -158,27 +168,30 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [(doc, digests_of(text, min_words)) for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
+                rows = [(doc, digests_of(text, min_words), tell_apart(text)) for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
                         if text and doc is not None]
                 found = np.concatenate([r[1] for r in rows] or [np.zeros(0, dtype=np.int64)])
-                yield held_by(found, np.repeat(np.array([r[0] for r in rows], dtype=np.int64), [len(r[1]) for r in rows]), np.zeros_like(found))
+                sizes = np.array([len(r[1]) for r in rows], dtype=np.int64)
+                places = np.zeros_like(found)
+                places[np.cumsum(sizes) - sizes] = [r[2] << 32 for r in rows]
+                yield held_by(found, np.repeat(np.array([r[0] for r in rows], dtype=np.int64), sizes), places)
 
     def whole_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for doc, text, likely in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "likely")), strict=True):
-                    if likely:
+                for doc, text, likely, copies in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "likely", "copies")), strict=True):
+                    if likely and first_copy(text, copies) is None:
                         words = plain_words(text)
-                        at = np.nonzero(np.isin(smallest_hashes(words, min_words) | 1, np.array(likely, dtype=np.int64)))[0]
+                        at = np.nonzero(np.isin(smallest_hashes(words, min_words), np.array(likely, dtype=np.int64)))[0]
                         rows.append((whole_hashes(words, min_words)[at], np.full(len(at), doc), at + (tell_apart(text) << 32)))
                 yield held_by(*(np.concatenate([r[k] for r in rows] or [np.zeros(0, dtype=np.int64)]) for k in range(3)))
 
-    # What each document shares: units that an earlier one has, and smallest hashes of passages that may be shared.
-    unit, earlier = F.col("digest") % 2 == 0, F.col("first.doc_id") < F.col("_id")
-    known = freeze(shared(docs.select("doc_id", "text").mapInArrow(digests, _HELD)).where(~unit | earlier | (F.col("first.doc_id") == F.col("_id")))
-                   .groupBy("_id").agg(F.collect_set(F.when(~unit, F.col("digest"))).alias("likely"),
-                                       F.collect_set(F.when(unit, F.struct("digest", F.col("first.doc_id").alias("doc_id")))).alias("units")))
+    # What each document shares: whole texts and units that an earlier one has, and smallest hashes of passages that may be shared.
+    kind, first, earlier = F.col("digest").bitwiseAND(3), F.col("first.doc_id").alias("doc_id"), F.col("first.doc_id") < F.col("_id")
+    known = freeze(shared(docs.select("doc_id", "text").mapInArrow(digests, _HELD)).where(earlier | (kind != TEXT)).groupBy("_id").agg(
+        F.collect_set(F.when(kind == PASSAGE, F.col("digest"))).alias("likely"), F.collect_set(F.when(kind == UNIT, F.struct("digest", first))).alias("units"),
+        F.collect_set(F.when(kind == TEXT, F.struct("place", first))).alias("copies")))
     # Both uses of the texts beside what is known of them read one exchange.
     beside = docs.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     again = (F.col("first.doc_id") == F.col("_id")) & (F.col("place") - F.col("first.place")).between(min_words, (1 << 32) - 1) \
@@ -189,13 +202,17 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
     def clean():
         def run(columns):
             out = {k: [] for k in ("doc_id", "text", "removed", "n_removed", "repeats_of")}
-            for doc, text, known_units, places, keepers in zip(*(columns[k] for k in ("doc_id", "text", "units", "places", "keepers")), strict=True):
+            for doc, text, known_units, copies, places, keepers in zip(
+                    *(columns[k] for k in ("doc_id", "text", "units", "copies", "places", "keepers")), strict=True):
                 found, at = [], np.zeros(0, dtype=np.int64)
-                if text and doc is None:
+                if text and (copied := first_copy(text, copies)) is not None:
+                    at = np.arange(len(text.split()) - min_words + 1)
+                    known_units, keepers = None, [copied] * (len(at) > 0)
+                elif text and doc is None:
                     found, at = units(text), repeated_within(whole_hashes(plain_words(text), min_words), min_words)
                 elif text and known_units:
                     found = units(text)
-                if text and places:
+                if text and places and copied is None:
                     at = np.array(places, dtype=np.int64)
                     at = np.unique(at[at >> 32 == tell_apart(text)] & 0xFFFFFFFF)
                 owner = {u["digest"]: u["doc_id"] for u in known_units or () if u["doc_id"] < doc}
@@ -208,7 +225,7 @@ def without_repeats(docs: DataFrame, min_words: int = 20, with_row: bool = False
                 out["text"].append("".join([*kept, text[end:]]) if spans else text)
                 out["removed"].append([{"start": a, "end": b} for a, b in spans])
                 out["n_removed"].append(sum(b - a for a, b in spans))
-                own = {owner[d & -2] for a, b, _, d in found if d & -2 in owner and any(s <= a and b <= e for s, e in spans)} if spans else set()
+                own = {owner[d] for a, b, _, d in found if d in owner and any(s <= a and b <= e for s, e in spans)} if spans else set()
                 out["repeats_of"].append(sorted(own | set(keepers or ())))
             return out
         return run
