@@ -53,6 +53,8 @@ def _elo_fold(base: float, k: float, hfa: float, key_cols: list[str]):
                 r_away = ratings.get(away[i], base)
                 out_home[i] = r_home
                 out_away[i] = r_away
+                if wins[i] is None:
+                    continue
                 expected = 1.0 / (1.0 + 10.0 ** (-((r_home + hfa) - r_away) / 400.0))
                 change = k * (float(wins[i]) - expected)
                 ratings[home[i]] = r_home + change
@@ -79,7 +81,8 @@ def elo_ratings(
     Within a season every team starts at ``base``; after a game the home rating
     moves by ``k * (home_win - p)`` with ``p = 1 / (1 + 10^(-(home + hfa - away) / 400))``
     and the away rating by the opposite amount. A tie has ``home_win`` 0. There is
-    no margin term and no carry-over between seasons.
+    no margin term and no carry-over between seasons. A game without a result gets
+    ratings but changes none.
 
     ``pool_cols`` only adds parallelism. If a team turns out to play in two pools
     in one season the pools are ignored (``check_pools``), so the ratings never

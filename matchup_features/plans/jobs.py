@@ -335,7 +335,9 @@ def elo_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-game Elo of both sides of every base game, reset each season."""
     config = FeatureConfig()
     prep = prepared(spark, data_dir, config)
-    rated = elo_ratings(prep.table, config.elo_base, config.elo_k, config.elo_home_field_advantage,
+    # Only what the ratings need goes through Python.
+    narrow = prep.table.select("game_id", "season", "game_index", "home_team", "away_team", "home_win", *config.pool_cols)
+    rated = elo_ratings(narrow, config.elo_base, config.elo_k, config.elo_home_field_advantage,
                         config.pool_cols, pools_closed=_pools_closed(prep))
     return rated.select("game_id", "season", "game_index", "home_elo_pre", "away_elo_pre")
 
