@@ -23,9 +23,11 @@ from matchup_features.operators import profile as PR
 from matchup_features.operators import quality as Q
 from matchup_features.operators import splits as S
 from matchup_features.operators import teams as TM
+from matchup_features.operators.comparison import column_differences
 from matchup_features.operators.ratings import elo_ratings
 from matchup_features.operators.windows import Position, RollingSpec, history_features, rolling_features, specs_to_features
 from matchup_features.plans import pipeline as PL
+from matchup_features.plans import saved_matrix
 from matchup_features.session import freeze, fresh_folder
 from matchup_features.sources import feeds, stages
 
@@ -460,6 +462,36 @@ def zscored_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matrix(spark, data_dir, FeatureConfig(use_pbp_features=True, normalize_epa_by_season=True))
 
 
+def refresh_saved_matrix(spark: SparkSession, data_dir: str, cut_off: str = "2019-12-15T00:00:00Z") -> DataFrame:
+    """The games whose matrix row changes when a matrix saved at ``cut_off`` gets the deliveries made since."""
+    feed, folder = schedule_feed(spark, data_dir), fresh_folder(spark, "saved_matrix")
+    at = F.lit(cut_off).cast("timestamp")
+    saved_matrix.save_matrix(feed.where(F.col("updated_at") <= at), f"{folder}/first")
+    return saved_matrix.refresh_matrix(feed.where(F.col("updated_at") > at), f"{folder}/first", f"{folder}/second")[1]
+
+
+def check_feature_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the widest matrix change for a game when its own result or later ones are other than they were.
+
+    The later half of the games gets the opposite result and no plays; a column fails if it then differs for any
+    game up to the first of these.
+    """
+    config = FeatureConfig(use_pbp_features=True, normalize_epa_by_season=True)
+    prep, plays = prepared(spark, data_dir, config), play_feed(spark, data_dir)
+    middle = prep.table.count() // 2
+    later, home_won = F.col("game_index") >= middle, F.col("home_win") == 0
+    turned = prep.table.withColumns({
+        "home_score": F.when(later, home_won.cast("double")).otherwise(F.col("home_score")),
+        "away_score": F.when(later, (~home_won).cast("double")).otherwise(F.col("away_score")),
+        "home_win": F.when(later, home_won.cast("int")).otherwise(F.col("home_win")),
+        "total_points": F.when(later, 1).otherwise(F.col("total_points"))})
+    kept = plays.join(turned.where(later).select("game_id"), "game_id", "left_anti")
+    one, two = (PL.game_features(PL.team_features(table, config, own, profile=prep.profile), None, config).where(F.col("game_index") <= middle)
+                for table, own in ((prep.table, plays), (turned, kept)))
+    return column_differences(one, two, "game_id") \
+        .select(F.lit("pre_game").alias("check"), "column", "violations", (F.col("violations") == 0).alias("passed"))
+
+
 def pregame_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game matrix restricted to columns known before kickoff; labels are in the model targets."""
     return M.pregame_matrix(feature_matrix(spark, data_dir))
