@@ -9,7 +9,6 @@ and a penalty for each further language decides how many the document has.
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from matchup_features.llm.batches import map_columns, whole_row
 
-_LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -38,16 +36,20 @@ class LanguageModel:
 
     def __init__(self, names: list[str], counts: np.ndarray):
         self.names = names
+        self.most_common = int(counts.sum(axis=1).argmax()) if names else None
         smoothed = counts + 0.5
         self.scores = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T.astype(np.float32).copy()
 
     def mixture(self, text: str | None, penalty: float = 3.0) -> dict[str, float]:
-        """Proportion of each language found in ``text``; empty if it has no letters."""
-        if not self.names or not text or not _LETTER.search(text):
+        """Proportion of each language found in ``text``; empty if it has no letters.
+
+        Letters that tell nothing, such as mathematical ones, leave all languages alike; the most common one stands for them.
+        """
+        if not self.names or not any(map(str.isalpha, text or "")):
             return {}
         drawn, starts = triples(text, len(self.scores))
         if not len(starts):
-            return {}
+            return {self.names[self.most_common]: 1 / len(self.names)}
         likelihood = np.add.reduceat(self.scores[drawn], starts, axis=0).astype(np.float64)
         best = likelihood.sum(axis=0)
         shares, _ = proportions(likelihood)

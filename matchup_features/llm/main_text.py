@@ -3,8 +3,8 @@
 Each page is cut into nested elements. The digest of an element covers its whole
 subtree; Spark counts on how many different pages of a host each digest occurs,
 and elements that recur on many are deleted. What is unique to a page but marked
-as a menu, advert, form or the like goes as well, and if a page marks its article,
-only that stays. Nothing inside a marked article is template for recurring
+as a menu, advert, form or the like goes as well, however long it is, and if a page marks its
+article, only that stays; teasers in a sidebar are no articles. Nothing inside a marked article is template for recurring
 alone: articles may quote or repeat each other.
 """
 
@@ -39,6 +39,10 @@ MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb bread
     social sponsor sponsored subscribe toolbar widget""".split())
 #: Those of them that mark what readers wrote.
 COMMENTS = frozenset("comment comments disqus".split())
+#: A class or id with one of these words beside such a mark tells of the layout around the text.
+LAYOUT = frozenset("has no with without layout".split())
+#: Elements of a page's structure; a form around one of them is a wrapper of the page, not an input form.
+STRUCTURE = frozenset("article footer h1 header main nav".split())
 #: An open element is ended by the start of one of these.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
@@ -47,7 +51,7 @@ ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 class Element:
     """An open element: where its text starts among the page's blocks, and a running digest of its subtree.
 
-    ``wrappers`` numbers the forms and marked elements around its text, which are outside unless they hold most of the page.
+    ``wrappers`` numbers the forms and marked elements around its text, which only count if the page has nothing else.
     """
 
     __slots__ = ("tag", "start", "digest", "outside", "article", "comments", "wrappers")
@@ -57,6 +61,12 @@ class Element:
         self.digest = xxhash.xxh3_64(tag)
 
 
+def marks_of(attributes: str) -> set[str]:
+    """What the classes, ids and roles among ``attributes`` say about an element, but for those that tell of the layout."""
+    names = (set(_WORDS.findall(name)) for value in _NAMED.findall(attributes) for name in value.lower().split())
+    return {mark for words in names if not words & LAYOUT for mark in words & MARKS}
+
+
 def read_page(page: str, host: str, template: Container[int] = (), seen: Callable[[int], None] | None = None) -> str:
     """The main text of ``page``, one line for each block, without elements whose digest is in ``template``.
 
@@ -65,7 +75,7 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
     blocks: list[tuple[str, bool, tuple[int, ...]]] = []  # text, whether it stands in a marked article, and its wrappers
     text: list[str] = []
     stack = [Element(host, 0)]
-    n_wrappers = 0
+    of_the_page: list[bool] = []  # for each wrapper, whether it turned out to be a form around the page
 
     def end_block() -> None:
         if text:
@@ -81,7 +91,7 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
         element = stack.pop()
         own = element.digest.intdigest()
         stack[-1].digest.update(own.to_bytes(8, "little"))
-        if element.tag in ("html", "body") or element.article:
+        if element.tag in ("html", "body") or element.article and not element.wrappers:
             return
         own = xxhash.xxh3_64_intdigest(own.to_bytes(8, "little"), xxhash.xxh3_64_intdigest(host)) - (1 << 63)
         if seen:
@@ -121,27 +131,24 @@ def read_page(page: str, host: str, template: Container[int] = (), seen: Callabl
         if tag in VOID or found[3].endswith("/"):
             continue
         above = stack[-1]
-        marks = {w for value in _NAMED.findall(found[3]) for w in _WORDS.findall(value.lower())} & MARKS if tag not in ("html", "body") else set()
-        comments = above.comments or bool(marks & COMMENTS)
-        if tag in ("article", "main") and not comments and not above.article:
-            stack.append(Element(tag, len(blocks), article=True))  # whatever stands around it
-            continue
-        marks = marks if tag not in ("article", "main") else marks & COMMENTS
-        outside = above.outside or comments or tag in OUTSIDE and tag != "form" or tag == "header" and not above.article
-        wrappers = above.wrappers
-        if marks or tag == "form":
-            wrappers, n_wrappers = (*wrappers, n_wrappers), n_wrappers + 1
-        stack.append(Element(tag, len(blocks), outside, above.article or tag in ("article", "main"), comments, wrappers))
+        if tag in STRUCTURE:
+            for e in stack:
+                if e.tag == "form":
+                    of_the_page[e.wrappers[-1]] = True
+        marks = marks_of(found[3]) if tag not in ("html", "body") else set()
+        comments, wrappers = above.comments or bool(marks & COMMENTS), above.wrappers
+        marked = tag in ("article", "main") and not comments
+        if tag == "form" or marks and not marked or marked and above.outside:
+            wrappers = (*wrappers, len(of_the_page))
+            of_the_page.append(False)
+        outside = not marked and (above.outside or comments or tag in OUTSIDE and tag != "form" or tag == "header" and not above.article)
+        stack.append(Element(tag, len(blocks), outside, above.article or marked, comments, wrappers))
     while len(stack) > 1:
         end_element()
     end_block()
-    held = [0] * n_wrappers
-    for line, _, wrappers in blocks:
-        for k in wrappers:
-            held[k] += len(line)
-    most = sum(len(line) for line, *_ in blocks) / 2
-    inside = [(line, article) for line, article, wrappers in blocks if all(held[k] > most for k in wrappers)]
-    return "\n".join([line for line, article in inside if article] or [line for line, _ in inside])
+    found = [(sum(not of_the_page[k] for k in wrappers), not article, line) for line, article, wrappers in blocks]
+    best = min((f[:2] for f in found), default=None)  # the fewest wrappers, then what a marked article holds
+    return "\n".join(line for *place, line in found if tuple(place) == best)
 
 
 def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05, broadcast_rows: int = 1_000_000) -> DataFrame:

@@ -57,7 +57,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, missed: float = 1
 
     ``n_links`` counts the other vectors with a cosine of at least ``threshold``,
     ``component_id`` is the smallest id that links reach and ``kept`` marks it. A
-    vector that is null, zero, of another length than the first, or holds null or
+    vector that is null, zero, of another length than most, or holds null or
     non-finite components has no links. Rows with a null id are dropped, and rows
     with one id don't link with each other.
     """

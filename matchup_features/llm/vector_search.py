@@ -23,8 +23,9 @@ _FOUND = "query_id long, vec_id long, score double"
 
 
 def dimensions_of(vectors: DataFrame) -> int:
-    """Length of the first non-empty vector; 0 if there is none."""
-    first = vectors.where(F.size("embedding") > 0).select(F.size("embedding")).first()
+    """The most common length of non-empty vectors; 0 if there are none."""
+    lengths = vectors.select(F.size("embedding").alias("length")).where("length > 0").groupBy("length").count()
+    first = lengths.orderBy(F.col("count").desc(), "length").first()
     return first[0] if first else 0
 
 
@@ -87,14 +88,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, times: int = 8, wi
     """The ``k`` nearest other vectors of each row of ``vectors`` (``vec_id``, ``embedding``) that ``queries`` selects.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
-    distance; ties go to the smaller id. Vectors that are null, zero, of another
-    length than the first, or hold null or non-finite components take no part.
+    distance; ties go to the smaller id. A repeated ``vec_id`` asks once, but each of its
+    rows can be found. Vectors that are null, zero, of another length than most, or hold null or non-finite components take no part.
     ``width`` is the error bound in standard errors: at 4, one true neighbour in
     some ten thousand is missed. About ``block`` queries are held by a task at once.
     """
     spark, dimensions = vectors.sparkSession, dimensions_of(vectors)
     stored = freeze(index(vectors, dimensions or 1, times))
-    asked = stored.where(queries)
+    asked = stored.where(queries).dropDuplicates(["vec_id"])
     blocks = -(-asked.count() // block)
     found = spark.createDataFrame([], _FOUND)
     for number in range(blocks):

@@ -210,6 +210,14 @@ def test_documents_without_any_language_label_stay(spark):
     assert found.columns == docs.columns and sorted(r.doc_id for r in found.collect()) == [5, 7]
 
 
+def test_missing_languages_are_filled_and_given_ones_stay(spark):
+    rows = [(i, text * 20, lang) for i, (text, lang) in enumerate([("the old house ", "en"), ("das alte haus ", "de"), ("the old haus ", None), ("das haus ", None)])]
+    docs = spark.createDataFrame([*rows, (9, "12 ½", "en")], "doc_id long, text string, lang string").withColumns({"lang_pred": F.lit("x"), "row": F.lit(1)})
+    found = identify_languages(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.doc_id: (r.lang, r.lang_pred) for r in found.collect()} == {0: ("en", "x"), 1: ("de", "x"), 2: ("en", "x"), 3: ("de", "x")}
+
+
 @pytest.mark.parametrize("expression, names, permissive", [
     ("MIT", ["mit"], True),
     ("GPL-2.0-only WITH Classpath-exception-2.0 OR MIT", ["gpl", "mit"], True),
@@ -255,3 +263,9 @@ def test_section_tokens_add_up(spark):
                                       scan_licences, token_counts.section_tokens])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+def test_every_text_with_a_letter_gets_a_learned_language():
+    model = languages.LanguageModel(["aa", "bb"], np.array([[1.0] * 64, [2.0] * 64]))
+    assert [model.mixture(t) for t in ("½ ²", "12 !", "", None)] == [{}] * 4
+    assert model.mixture("ℵ") == {"bb": 0.5} and set(model.mixture("ß")) <= {"aa", "bb"} and model.mixture("ß")
