@@ -25,12 +25,14 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told, or all with letters if no ``lang`` is given to learn from; those without letters go."""
+    """Documents with letters, with the language found where ``lang`` is null; if all are null, nothing is learned and they stay so."""
     model = languages.train(docs)
     if not model.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = languages.identify(docs, model, with_row=True)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
+    row = F.col("row")
+    return found.where(F.col("lang_pred") != languages.UNKNOWN) \
+        .select(*(F.coalesce(row[c], "lang_pred").alias(c) if c == "lang" else row[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchup_features.functions.columns import nan_to_null
+
 MODEL_DDL = ("season int, train_games long, center array<double>, scale array<double>, win_weights array<double>, "
              "total_weights array<double>, sure_win double")
 
@@ -82,7 +84,7 @@ def _linear_models(games: DataFrame, inputs: Sequence[str], seasons: Sequence[in
 
     sums = season_sums(games, products)
     ranges = {r["season"]: r for r in games.groupBy("season").agg(
-        F.array(*(F.min(c).cast("double") for c in inputs)).alias("low"), F.array(*(F.max(c).cast("double") for c in inputs)).alias("high")).collect()}
+        *(F.array(*(f(nan_to_null(F.col(c).cast("double"))) for c in inputs)).alias(name) for name, f in (("low", F.min), ("high", F.max)))).collect()}
     models, size = [], 2 * n + 3
     for season in seasons:
         earlier = [s for s in sums if s < season]
