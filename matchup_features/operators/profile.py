@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchup_features.functions.columns import literal_rows, nan_to_null
+from matchup_features.functions.columns import literal_rows, nan_to_null, quoted
 from matchup_features.operators.ordering import positions, range_sorted
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -113,6 +114,17 @@ def flag_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("column", "value", "rows", (F.col("rows") / total).alias("share"))
 
 
+def chosen_columns(present: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    """The columns of ``present`` that ``wanted`` names, each once and in that order.
+
+    ``diff_*`` stands for all columns with that prefix, ``*epa*`` for all that contain the word; a pattern may match none, but a full
+    name must exist.
+    """
+    if missing := [w for w in wanted if "*" not in w and w not in present]:
+        raise ValueError(f"no such columns: {missing}")
+    return list(dict.fromkeys(c for w in wanted for c in ([w] if "*" not in w else [p for p in present if fnmatchcase(p, w)])))
+
+
 def first_rows(df: DataFrame, n: int, order_col: str, columns: Sequence[str]) -> DataFrame:
-    """The ``n`` rows with the smallest ``order_col`` (a distributed top-n, not a full sort)."""
-    return df.orderBy(order_col).limit(n).select(*columns)
+    """The ``n`` rows with the smallest ``order_col`` (a distributed top-n, not a full sort), with :func:`chosen_columns`."""
+    return df.orderBy(order_col).limit(n).select(*(quoted(c) for c in chosen_columns(df.columns, columns)))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchup_features.config import FeatureConfig
 from matchup_features.operators import matchups as M
-from matchup_features.operators.forecasts import fit_seasons, forecast
+from matchup_features.operators.forecasts import fit_seasons, forecast, models_from, models_table
 from matchup_features.operators.upcoming import upcoming_features
 from matchup_features.plans import pipeline as PL
 from matchup_features.plans.jobs import schedule_feed
-from matchup_features.session import freeze
+from matchup_features.session import freeze, fresh_folder
 
 #: Home-minus-away differences that the models use.
 DIFFS = (*(f"diff_{b}_rolling_mean_{n}" for b in M.DIFF_ROLLING_BASES for n in (3, 5)), *(f"diff_{c}" for c in M.DIFF_SCALARS))
@@ -44,6 +44,41 @@ def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(games, INPUTS, fit_seasons(games, INPUTS, FORECAST_SEASONS))
 
 
+def chance_over(asked: DataFrame, errors: DataFrame) -> DataFrame:
+    """``game_id`` and ``p_over`` of ``asked`` (``game_id``, ``season``, ``margin``): the share of earlier errors above ``margin``.
+
+    ``errors`` has ``season`` and ``error``. Each game is set among the errors of each earlier season, which sorting then counts; no game
+    meets every error. Without earlier errors a game has no row.
+    """
+    years = errors.groupBy("season").agg(F.count("error").alias("n"))
+    held = asked.select("game_id", "margin", F.col("season").alias("_own")).join(F.broadcast(years), F.col("season") < F.col("_own"))
+    both = errors.select("season", F.col("error").alias("value"), F.lit(None).cast("string").alias("game_id"), F.lit(None).cast("long").alias("n")) \
+        .unionByName(held.select("season", F.col("margin").alias("value"), "game_id", "n"))
+    # Errors equal to the margin are peers of the game and don't count.
+    above = Window.partitionBy("season").orderBy(F.col("value").desc())
+    counted = both.withColumn("_peers", F.count_if(F.col("game_id").isNull()).over(Window.partitionBy("season", "value"))) \
+        .withColumn("over", F.count_if(F.col("game_id").isNull()).over(above) - F.col("_peers"))
+    return counted.where("game_id is not null").groupBy("game_id").agg((F.sum("over") / F.sum("n")).alias("p_over"))
+
+
+def weekly_predictions(spark: SparkSession, data_dir: str, models_folder: str | None = None) -> DataFrame:
+    """Home-win probability, expected total and the chance of going over the posted total of every game still to be played.
+
+    The models of all seasons are saved as a table, below ``models_folder`` if given, and the predictions are made from the saved ones.
+    """
+    games, folder = model_games(spark, data_dir), models_folder or fresh_folder(spark, "models")
+    models_table(spark, fit_seasons(games, INPUTS, FeatureConfig().seasons)).write.parquet(folder)
+    models = models_from(spark.read.parquet(folder))
+    errors = freeze(forecast(games, INPUTS, models).where("expected_total is not null").join(games.select("game_id", "total_points"), "game_id")
+                    .select("season", (F.col("total_points") - F.col("expected_total")).alias("error")))
+    coming = freeze(_upcoming(spark, data_dir))
+    found = coming.join(forecast(coming, INPUTS, models).drop("season"), "game_id")
+    asked = found.select("game_id", "season", (F.col("total_line") - F.col("expected_total")).alias("margin")).where("margin is not null")
+    return found.join(chance_over(asked, errors), "game_id", "left").select(
+        "game_id", "season", "week", "gameday", "home_team", "away_team", "total_line", "train_games", "p_home_win",
+        "home_implied_prob_ml", "expected_total", "p_over")
+
+
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how good the home-win probabilities of the model, of Elo and of the moneyline are on the same games.
 

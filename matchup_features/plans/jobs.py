@@ -8,6 +8,8 @@ validation summaries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,10 +216,10 @@ def season_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.flag_value_counts(flagged, ["is_regular_season", "is_postseason"])
 
 
-def first_games(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` base games in chronological order."""
-    return PR.first_rows(base(spark, data_dir), n, "game_index",
-                         ["game_index", "game_id", "home_team", "away_team", "home_win"])
+def first_games(spark: SparkSession, data_dir: str, n: int = 20,
+                columns: Sequence[str] = ("game_index", "game_id", "home_team", "away_team", "home_win")) -> DataFrame:
+    """The first ``n`` base games in chronological order; ``columns`` may hold patterns such as ``home_*``."""
+    return PR.first_rows(base(spark, data_dir), n, "game_index", columns)
 
 
 def season_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,24 @@ def test_scorecard_compares_forecasters_on_the_same_games(spark, sf001):
     for own in by_season.values():
         assert {r["forecaster"] for r in own} == {"model", "elo", "moneyline"}
         assert len({(r["games"], r["home_win_rate"]) for r in own}) == 1
+
+
+def test_predictions_of_upcoming_games_use_earlier_errors_only(spark, sf001):
+    games = forecasts.model_games(spark, sf001)
+    results = {r["game_id"]: r["total_points"] for r in games.collect()}
+    errors = [(r["season"], results[r["game_id"]] - r["expected_total"]) for r in forecasts.walk_forward_forecasts(spark, sf001).collect()
+              if r["expected_total"] is not None]
+    found = forecasts.weekly_predictions(spark, sf001).collect()
+    assert len(found) == forecasts.upcoming_game_features(spark, sf001).count() > 0
+    for r in found:
+        own = [e for season, e in errors if season < r["season"]]
+        if r["expected_total"] is None or r["total_line"] is None or not own:
+            assert r["p_over"] is None
+        else:
+            assert r["p_over"] == pytest.approx(sum(r["expected_total"] + e > r["total_line"] for e in own) / len(own))
+
+
+def test_errors_equal_to_the_margin_are_not_over(spark):
+    errors = spark.createDataFrame([(2011, -10.0), (2011, 0.0), (2012, 0.0), (2012, 6.0), (2013, 99.0)], "season int, error double")
+    asked = spark.createDataFrame([("a", 2013, 0.0), ("b", 2013, -0.5), ("c", 2011, 0.0), ("d", 2013, 6.0), ("e", 2013, 0.0)], "game_id string, season int, margin double")
+    assert {r[0]: r[1] for r in forecasts.chance_over(asked, errors).collect()} == {"a": 0.25, "b": 0.75, "d": 0.0, "e": 0.25}

@@ -9,6 +9,7 @@ from matchup_features.config import FeatureConfig
 from matchup_features.operators import games as G
 from matchup_features.operators import quality as Q
 from matchup_features.operators import splits as S
+from matchup_features.operators.profile import chosen_columns
 from matchup_features.plans import pipeline as PL
 from matchup_features.session import fresh_folder
 from matchup_features.sources import stages
@@ -182,3 +183,10 @@ def test_stage_round_trip(spark):
         stages.load_base_games(spark, root, 1990, 1991)
     with pytest.raises(ValueError):
         stages.read_stage(spark, path, required=["no_such_column"])
+
+
+def test_columns_are_chosen_by_name_prefix_or_word():
+    present = ["game_id", "diff_elo", "diff_off_epa", "def_epa", "week"]
+    assert chosen_columns(present, ["week", "diff_*", "*epa*", "week", "none*"]) == ["week", "diff_elo", "diff_off_epa", "def_epa"]
+    with pytest.raises(ValueError):
+        chosen_columns(present, ["epa"])
