@@ -66,7 +66,9 @@ def home_away_wide(team_df: DataFrame, base: DataFrame | None = None, pool_cols:
              for c in features]
     if base is None:
         game_cols = [c for c in team_df.columns if c in identity and c not in ("team", "opponent", "is_home")]
-        return team_df.groupBy(*game_cols).agg(*aggs).select(*game_cols, *_names(features))
+        # Not part of the key, so that a narrow selection drops them before the exchange.
+        game = [F.expr(f"first({quoted(c)}) AS {quoted(c)}") for c in game_cols if c != "game_id"]
+        return team_df.groupBy("game_id").agg(*game, *aggs).select(*game_cols, *_names(features))
     wide = team_df.groupBy("game_id").agg(*aggs)
     return base.join(wide, "game_id", "left").select(*base.columns, *_names(features))
 
