@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_features.config import FeatureConfig
+from matchup_features.functions.columns import nan_to_null
 from matchup_features.operators import matchups as M
+from matchup_features.operators.betting import error_shares, season_profits
+from matchup_features.operators.calibration import calibrated
 from matchup_features.operators.forecasts import fit_seasons, forecast, models_from, models_table
+from matchup_features.operators.games import latest_deliveries
 from matchup_features.operators.upcoming import upcoming_features
 from matchup_features.plans import pipeline as PL
 from matchup_features.plans.jobs import schedule_feed
@@ -44,21 +48,10 @@ def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(games, INPUTS, fit_seasons(games, INPUTS, FORECAST_SEASONS))
 
 
-def chance_over(asked: DataFrame, errors: DataFrame) -> DataFrame:
-    """``game_id`` and ``p_over`` of ``asked`` (``game_id``, ``season``, ``margin``): the share of earlier errors above ``margin``.
-
-    ``errors`` has ``season`` and ``error``. Each game is set among the errors of each earlier season, which sorting then counts; no game
-    meets every error. Without earlier errors a game has no row.
-    """
-    years = errors.groupBy("season").agg(F.count("error").alias("n"))
-    held = asked.select("game_id", "margin", F.col("season").alias("_own")).join(F.broadcast(years), F.col("season") < F.col("_own"))
-    both = errors.select("season", F.col("error").alias("value"), F.lit(None).cast("string").alias("game_id"), F.lit(None).cast("long").alias("n")) \
-        .unionByName(held.select("season", F.col("margin").alias("value"), "game_id", "n"))
-    # Errors equal to the margin are peers of the game and don't count.
-    above = Window.partitionBy("season").orderBy(F.col("value").desc())
-    counted = both.withColumn("_peers", F.count_if(F.col("game_id").isNull()).over(Window.partitionBy("season", "value"))) \
-        .withColumn("over", F.count_if(F.col("game_id").isNull()).over(above) - F.col("_peers"))
-    return counted.where("game_id is not null").groupBy("game_id").agg((F.sum("over") / F.sum("n")).alias("p_over"))
+def past_errors(games: DataFrame, found: DataFrame) -> DataFrame:
+    """``season`` and ``error`` (total points less the expected ones) of each forecast game, frozen."""
+    return freeze(found.where("expected_total is not null").join(games.select("game_id", "total_points"), "game_id")
+                  .select("season", (F.col("total_points") - F.col("expected_total")).alias("error")))
 
 
 def weekly_predictions(spark: SparkSession, data_dir: str, models_folder: str | None = None) -> DataFrame:
@@ -69,16 +62,47 @@ def weekly_predictions(spark: SparkSession, data_dir: str, models_folder: str |
     games, folder = model_games(spark, data_dir), models_folder or fresh_folder(spark, "models")
     models_table(spark, fit_seasons(games, INPUTS, FeatureConfig().seasons)).write.parquet(folder)
     models = models_from(spark.read.parquet(folder))
-    errors = freeze(forecast(games, INPUTS, models).where("expected_total is not null").join(games.select("game_id", "total_points"), "game_id")
-                    .select("season", (F.col("total_points") - F.col("expected_total")).alias("error")))
+    errors = past_errors(games, forecast(games, INPUTS, models))
     coming = freeze(_upcoming(spark, data_dir))
     found = coming.join(forecast(coming, INPUTS, models).drop("season"), "game_id")
     asked = found.select("game_id", "season", (F.col("total_line") - F.col("expected_total")).alias("margin")).where("margin is not null")
-    return found.join(chance_over(asked, errors), "game_id", "left").select(
+    return found.join(error_shares(asked, errors).select("game_id", "p_over"), "game_id", "left").select(
         "game_id", "season", "week", "gameday", "home_team", "away_team", "total_line", "train_games", "p_home_win",
         "home_implied_prob_ml", "expected_total", "p_over")
 
 
+def alternate_total_lines(spark: SparkSession, data_dir: str, lowest: float = 20.5, lines: int = 60) -> DataFrame:
+    """The chance of going over each of ``lines`` totals, one point apart, for every game with an expected total, played or not."""
+    games = model_games(spark, data_dir)
+    models = fit_seasons(games, INPUTS, FeatureConfig().seasons)
+    played = freeze(forecast(games, INPUTS, [m for m in models if m.season in FORECAST_SEASONS]))
+    found = played.unionByName(forecast(_upcoming(spark, data_dir), INPUTS, models)).where("expected_total is not null")
+    asked = found.select("game_id", "season", "expected_total", F.explode(F.sequence(F.lit(0), F.lit(lines - 1))).alias("_k")) \
+        .select("game_id", (F.col("_k") + F.lit(lowest)).alias("line"), "season", "expected_total") \
+        .withColumn("margin", F.col("line") - F.col("expected_total"))
+    return error_shares(asked, past_errors(games, played)).select("game_id", "line", "season", "expected_total", "errors", "p_over")
+
+
+def betting_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What betting on the forecasts would have gained per season, on either side to win and on totals over and under the line."""
+    games = model_games(spark, data_dir)
+    found = freeze(forecast(games, INPUTS, fit_seasons(games, INPUTS, FORECAST_SEASONS)))
+    odds = ("home_moneyline", "away_moneyline", "over_odds", "under_odds")
+    offered = latest_deliveries(schedule_feed(spark, data_dir), ["game_id", *odds, "updated_at"]).select("game_id", *(nan_to_null(c).alias(c) for c in odds))
+    rows = games.select("game_id", "home_win", "total_points", nan_to_null("total_line").alias("total_line")).join(found, "game_id")
+    asked = rows.select("game_id", "season", (F.col("total_line") - F.col("expected_total")).alias("margin")).where("margin is not null")
+    shares = error_shares(asked, past_errors(games, found)).select("game_id", "p_over", "p_under")
+    return season_profits(rows.join(shares, "game_id", "left").join(offered, "game_id"))
+
+
+def calibrated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home-win probabilities of the forecasts, calibrated on the forecasts of earlier seasons."""
+    games = model_games(spark, data_dir)
+    found = forecast(games, INPUTS, fit_seasons(games, INPUTS, FORECAST_SEASONS))
+    return calibrated(freeze(found.join(games.select("game_id", "home_win"), "game_id").select("game_id", "season", "p_home_win", "home_win"))) \
+        .select("game_id", "season", "calibration_games", "p_home_win", "p_calibrated")
+
+
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how good the home-win probabilities of the model, of Elo and of the moneyline are on the same games.
 

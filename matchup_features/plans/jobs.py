@@ -26,6 +26,7 @@ from matchup_features.operators import quality as Q
 from matchup_features.operators import splits as S
 from matchup_features.operators import teams as TM
 from matchup_features.operators.comparison import column_differences
+from matchup_features.operators.opponents import opponent_adjusted
 from matchup_features.operators.ratings import elo_ratings
 from matchup_features.operators.windows import Position, RollingSpec, history_features, rolling_features, specs_to_features
 from matchup_features.plans import pipeline as PL
@@ -563,6 +564,12 @@ def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _efficiency(spark, data_dir)
 
 
+def opponent_adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EPA per play of each side's offense and defense going into each game, adjusted for the opponents faced."""
+    games_df = freeze(base(spark, data_dir).select("game_id", "season", "week", "home_team", "away_team", "league"))
+    return opponent_adjusted(games_df, P.clean_plays(P.plays_for_game_seasons(play_feed(spark, data_dir), games_df)))
+
+
 def _attached(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[tuple]]:
     """Team rows with efficiency attached, the base games they come from, and the hot team-seasons."""
     prep = prepared(spark, data_dir)

@@ -88,9 +88,3 @@ def test_predictions_of_upcoming_games_use_earlier_errors_only(spark, sf001):
             assert r["p_over"] is None
         else:
             assert r["p_over"] == pytest.approx(sum(r["expected_total"] + e > r["total_line"] for e in own) / len(own))
-
-
-def test_errors_equal_to_the_margin_are_not_over(spark):
-    errors = spark.createDataFrame([(2011, -10.0), (2011, 0.0), (2012, 0.0), (2012, 6.0), (2013, 99.0)], "season int, error double")
-    asked = spark.createDataFrame([("a", 2013, 0.0), ("b", 2013, -0.5), ("c", 2011, 0.0), ("d", 2013, 6.0), ("e", 2013, 0.0)], "game_id string, season int, margin double")
-    assert {r[0]: r[1] for r in forecasts.chance_over(asked, errors).collect()} == {"a": 0.25, "b": 0.75, "d": 0.0, "e": 0.25}
