@@ -1,11 +1,10 @@
 """Play-level cleaning and per-team, per-game play efficiency.
 
-De-duplication is an aggregate keyed by ``(game_id, play_id)``. Spark runs it
-partially in every map task first, so copies of a play collapse before the
-shuffle, and the shuffle hashes on both keys, so neither a game with a huge
-number of plays nor a pile of copies of one play lands in a single task. The
-per-team-game efficiency aggregate that follows shuffles only its partial
-rows, one per team, game and task.
+Plays are exchanged once, by game, in the few columns that the rules read. Each
+task then keeps one delivery of every play and sums its games up, so neither
+step needs a further exchange. Hashing by play as well would spread a game over
+all tasks, and the sums of each game would cross the network in as many pieces
+as it has plays.
 """
 
 from __future__ import annotations

@@ -627,20 +627,21 @@ def play_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("game_id", *M.play_coverage(wide))
 
 
-def _zscored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple]]:
+def _zscored(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> tuple[DataFrame, list[tuple]]:
+    """``columns`` of the team rows and the z-scores of those that have one, with the hot team-seasons."""
     rows, _, hot = _attached(spark, data_dir)
-    # Frozen so the season statistics and the rows do not each aggregate the plays.
-    return P.season_zscore(freeze(rows)), hot
+    # Frozen so the season statistics and the rows do not each aggregate the plays. Nothing is pruned later, so only ``columns`` go in.
+    return P.season_zscore(freeze(rows.select(*columns))), hot
 
 
 def season_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season-standardised EPA per play of each team row (uses the whole season: not leak-free)."""
-    return _zscored(spark, data_dir)[0].select(*TEAM_KEY, *[f"{c}_z" for c in P.ZSCORE_COLUMNS])
+    return _zscored(spark, data_dir, [*TEAM_KEY, "season", *P.ZSCORE_COLUMNS])[0].select(*TEAM_KEY, *[f"{c}_z" for c in P.ZSCORE_COLUMNS])
 
 
 def zscore_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 3-game means of the season z-scores, masked for the first three games."""
-    rows, hot = _zscored(spark, data_dir)
+    rows, hot = _zscored(spark, data_dir, [*TEAM_KEY, "season", *TM.TEAM_ORDER, "off_epa_per_play", "def_epa_per_play_allowed"])
     specs = [RollingSpec("off_epa_per_play_z", (3,)), RollingSpec("def_epa_per_play_allowed_z", (3,))]
     out = _masked_form(rows, hot, specs)
     return out.select(*TEAM_KEY, "off_epa_per_play_z_rolling_mean_3", "def_epa_per_play_allowed_z_rolling_mean_3")
@@ -674,8 +675,8 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per season over raw and z-scored EPA per play."""
-    cols = ("off_epa_per_play", "def_epa_per_play_allowed", "off_epa_per_play_z", "def_epa_per_play_allowed_z")
-    return PR.feature_summary(_zscored(spark, data_dir)[0], cols, ["season"])
+    raw = ("off_epa_per_play", "def_epa_per_play_allowed")
+    return PR.feature_summary(_zscored(spark, data_dir, ["season", *raw])[0], [*raw, *(f"{c}_z" for c in raw)], ["season"])
 
 
 def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,11 @@
 * :func:`live_team_efficiency` - team efficiency per game, each play counted
   once however often or late it arrives.
 
-The play streams keep one state row per play: a streaming aggregate keyed by
-the play that holds its earliest-ingested delivery. It is exact whatever the
-arrival order (a copy that arrives later never displaces an earlier one, and a
-copy in the same micro-batch is compared by time, not by position), and like
-every aggregate it combines map-side, so copies of a play collapse before the
-shuffle. The per-game tables are aggregates of those play rows, formed when
-the table is read with the same code as the batch jobs.
+Of several deliveries of a play the earliest-ingested one counts, whatever order
+they arrive in. The play counts keep one state row per play for that and are
+summed when read. The efficiency stream keeps no state: plays go to a table, and
+each micro-batch writes the efficiency of the games it touched, with the same code
+as the batch job.
 
 Each query keeps durable progress in its checkpoint folder and writes through
 the idempotent epoch sink of :mod:`matchup_features.streaming.sinks`, so it can
@@ -22,7 +20,7 @@ be stopped and restarted at any point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -106,7 +104,7 @@ def read_play_counts(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- team efficiency
 
 
-# The play fields the efficiency rules read, kept per play as of its earliest delivery.
+# The play fields the efficiency rules read.
 EFFICIENCY_PLAY_FIELDS = ("season", "posteam", "defteam", "epa", "play_type", "pass", "rush", "yards_gained",
                           "success")
 
@@ -119,29 +117,45 @@ EFFICIENCY_PLAY_SCHEMA = T.StructType([
 EFFICIENCY_COLUMNS = ("season", "game_id", "team", "plays_off", "off_epa_per_play", "off_success_rate", "plays_def",
                       "def_epa_per_play_allowed", "def_success_rate_allowed")
 
+EFFICIENCY_SCHEMA = T.StructType([
+    T.StructField("season", T.IntegerType()), T.StructField("game_id", T.StringType()), T.StructField("team", T.StringType()),
+    *[T.StructField(c, T.LongType() if c.startswith("plays_") else T.DoubleType()) for c in EFFICIENCY_COLUMNS[3:]],
+])
+
 
 def live_team_efficiency(plays: DataFrame, seasons: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Maintains the earliest delivery of every play of the listed seasons from a play stream.
+    """Maintains the efficiency table of the listed seasons from a play stream.
 
     ``seasons`` (the seasons of the base games, a static table of at most one row
-    per year) restricts the plays by a broadcast semi-join. Each
-    ``(game_id, play_id)`` keeps the delivery with the smallest ``ingested_at``,
-    so re-sent plays never count twice and late plays simply join their game.
-    :func:`read_team_efficiency` applies the batch efficiency rules to the rows.
+    per year) restricts the plays by a broadcast semi-join. Each micro-batch adds
+    its plays to the play table and writes the efficiency of the games that it
+    touched, by the batch rules over all their plays so far: re-sent plays count
+    once, late plays join their game, and other games aren't computed again.
     """
     kept = plays.join(F.broadcast(seasons.select("season").distinct()), "season", "left_semi")
-    fields = F.struct(*EFFICIENCY_PLAY_FIELDS, "ingested_at")
-    per_play = kept.groupBy("game_id", "play_id").agg(F.min_by(fields, F.col("ingested_at")).alias("_p"))
-    rows = per_play.select("game_id", "play_id", *[F.col(f"_p.{c}").alias(c) for c in (*EFFICIENCY_PLAY_FIELDS,
-                                                                                          "ingested_at")])
-    return run_to_end(rows, epoch_writer(table_path), checkpoint, "update", available_now)
+    columns = EFFICIENCY_PLAY_SCHEMA.fieldNames()
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        epoch_writer(f"{table_path}/plays", lambda b: b.select(*columns))(batch, epoch_id)
+        # A replayed batch must not see what later ones wrote.
+        held = read_epoch_table(spark, f"{table_path}/plays", EFFICIENCY_PLAY_SCHEMA).where(F.col("epoch") <= epoch_id)
+        touched = held.where(F.col("epoch") == epoch_id).select("game_id").distinct()
+        low, high = touched.agg(F.min("game_id"), F.max("game_id")).first()
+        # The range lets the scan skip files of other weeks; the join picks the games.
+        own = held.where(F.col("game_id").between(low, high)).join(touched, "game_id", "left_semi")
+        # A game left without valid plays gets a row without a team, which replaces what it had.
+        epoch_writer(f"{table_path}/games", lambda b: team_efficiency(b).join(touched, "game_id", "right").select(*EFFICIENCY_COLUMNS))(own, epoch_id)
+
+    return run_to_end(kept, merge, checkpoint, "append", available_now, state_provider=None)
 
 
 def read_team_efficiency(spark: SparkSession, table_path: str) -> DataFrame:
-    """The efficiency table: the current play rows under the batch efficiency rules."""
-    rows = latest_per_key(read_epoch_table(spark, table_path, EFFICIENCY_PLAY_SCHEMA), ["game_id", "play_id"])
-    return team_efficiency(rows, deduplicate=False).select(*EFFICIENCY_COLUMNS)
+    """The efficiency table: each game's rows as of the last batch that touched it."""
+    rows = read_epoch_table(spark, f"{table_path}/games", EFFICIENCY_SCHEMA)
+    last = F.max("epoch").over(Window.partitionBy("game_id"))
+    return rows.withColumn("_last", last).where("epoch = _last and team is not null").select(*EFFICIENCY_COLUMNS)
 
 
 __all__ = [

@@ -61,6 +61,21 @@ def test_team_efficiency_survives_a_restart(spark, sf001, scratch):
     got = live.read_team_efficiency(spark, table)
     batch = jobs.team_efficiency(spark, sf001).select(*got.columns)
     assert_same_rows(spark_rows(got), spark_rows(batch), got.columns)
+    # Each batch computed its own games only.
+    plays, games = (spark.read.parquet(f"{table}/{name}").groupBy("epoch").agg(F.array_sort(F.collect_set("game_id"))).collect() for name in ("plays", "games"))
+    own = {epoch: set(ids) for epoch, ids in plays}
+    assert len(own) == 5 and all(set(ids) <= own[epoch] for epoch, ids in games)
+
+
+def test_late_first_deliveries_replace_a_play(spark, scratch):
+    # Made-up copies of one play, each older than the one before: another offense, then no EPA, which makes the play invalid.
+    inbox, table = os.path.join(scratch, "inbox"), os.path.join(scratch, "table")
+    seasons = spark.createDataFrame([(2020,)], "season int")
+    for at, offense, epa, expected in [("2020-09-03", "A", 0.5, {"A": 1, "B": 0}), ("2020-09-02", "C", 0.5, {"C": 1, "B": 0}), ("2020-09-01", "C", None, {})]:
+        row = {"game_id": "g", "play_id": 1, "season": 2020, "posteam": offense, "defteam": "B", "epa": epa, "ingested_at": at}
+        spark.range(1).select(*(F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in PLAY_FEED_SCHEMA)).write.mode("append").parquet(inbox)
+        live.live_team_efficiency(read_feed_stream(spark, inbox, PLAY_FEED_SCHEMA), seasons, table, os.path.join(scratch, "checkpoint"))
+        assert {r["team"]: r["plays_off"] for r in live.read_team_efficiency(spark, table).collect()} == expected
 
 
 def test_latest_games_ignore_late_older_deliveries(spark, sf001, scratch):
