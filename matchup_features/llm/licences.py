@@ -12,25 +12,54 @@ from matchup_features.llm.batches import map_columns
 
 #: Phrases that name a licence outright.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Other phrases of common licence notices.
+#: Other names of licences, and sentences that only their notices hold.
 NOTICES = {
+    "academic free license": "afl",
     "affero general public license": "agpl",
+    "all rights reserved": "reserved",
+    "apache licence": "apache",
+    "artistic license": "artistic",
     "boost software license": "bsl",
+    "bsd license": "bsd",
+    "business source license": "busl",
+    "cc0 1 0 universal": "cc0",
+    "common development and distribution license": "cddl",
     "creative commons": "cc",
-    "licensed under cc by": "cc",
     "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "free documentation license": "gfdl",
+    "general public licence": "gpl",
     "isc license": "isc",
+    "latex project public license": "lppl",
     "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "licensed under cc by": "cc",
     "licensed under the mit": "mit",
+    "microsoft public license": "ms-pl",
+    "mit licence": "mit",
     "mozilla public license": "mpl",
+    "open data commons attribution license": "odc-by",
+    "open database license": "odbl",
+    "open font license": "ofl",
+    "open software license": "osl",
     "permission is hereby granted free of charge": "mit",
+    "permission to use copy modify and distribute this software": "isc",
+    "permission to use copy modify and or distribute this software": "isc",
+    "postgresql license": "postgresql",
+    "python software foundation license": "psf",
     "redistribution and use in source and binary forms": "bsd",
-    "all rights reserved": "reserved",
+    "server side public license": "sspl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "zlib license": "zlib",
 }
 #: Licence families by the start of a short identifier.
-FAMILIES = ("0bsd", "agpl", "apache", "bsd", "bsl", "cc", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense", "zlib")
+FAMILIES = ("0bsd", "afl", "agpl", "apache", "artistic", "blueoak", "bsd", "bsl", "busl", "cc", "cc0", "cddl", "cecill", "ecl", "epl", "eupl",
+            "gfdl", "gpl", "isc", "lgpl", "libpng", "lppl", "mit", "mpl", "ms-pl", "ms-rl", "ncsa", "odbl", "odc-by", "ofl", "osl", "pddl", "php",
+            "postgresql", "psf", "python", "ruby", "sspl", "unlicense", "upl", "w3c", "wtfpl", "x11", "zlib")
 #: Families that allow any use if notices are kept.
-PERMISSIVE = frozenset({"0bsd", "apache", "bsd", "bsl", "isc", "mit", "unlicense", "zlib"})
+PERMISSIVE = frozenset({"0bsd", "afl", "apache", "artistic", "blueoak", "bsd", "bsl", "cc0", "ecl", "isc", "libpng", "mit", "ms-pl", "ncsa", "odc-by", "pddl",
+                        "php", "postgresql", "psf", "python", "ruby", "unlicense", "upl", "w3c", "wtfpl", "x11", "zlib"})
 TAG = "spdx license identifier"
 _TAGGED = re.compile(r"spdx-license-identifier\s*:[^\S\n]*([^\n]*)", re.IGNORECASE)
 _PART = re.compile(r"[()]|[\w.+:-]+")
@@ -109,13 +138,15 @@ def scan(text: str, phrases: ahocorasick.Automaton) -> dict:
     """What ``text`` says of licences: counts, places and labels."""
     words = text.encode().translate(_WORDS).split()
     joined = f" {b' '.join(words).decode('latin-1')} "
-    names, labels, places, tagged, chance = set(), set(), [], False, 1.0
-    for end, (kind, label, length) in phrases.iter(joined):
+    names, labels, places, tagged = set(), set(), [], False
+    covered = upto = 0  # characters inside phrases, and where the last phrase ends
+    for end, (kind, label, length) in sorted(phrases.iter(joined), key=lambda found: found[0] - found[1][2]):
+        covered += max(0, end - max(end - length, upto))
+        upto = max(upto, end)
         if kind == "tag":
             tagged = True
             continue
         labels.add(label)
-        chance *= 0.4 if kind == "name" else 0.6
         if kind == "name":
             names.add(label)
             places.append(end - length)
@@ -125,11 +156,10 @@ def scan(text: str, phrases: ahocorasick.Automaton) -> dict:
             found, permissive = evaluate(expression)
             labels.update(found)
             allowed.append(permissive)
-            chance *= 0.1 if found else 1
     return {"n_words": len(words), "n_base": len(places),
             "first_word": joined.count(" ", 0, min(places)) if places else None,
             "last_word": joined.count(" ", 0, max(places)) if places else None,
-            "base_labels": ",".join(sorted(names)), "labels": ",".join(sorted(labels)), "score": 1 - chance,
+            "base_labels": ",".join(sorted(names)), "labels": ",".join(sorted(labels)), "score": covered / len(joined),
             "permissive": None if not allowed or None in allowed else all(allowed)}
 
 
@@ -138,8 +168,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases in
     :data:`NAMES`; ``labels`` adds those of notices and tagged expressions; ``score``
-    is the chance that the text states a licence, higher with each piece of evidence;
-    ``permissive`` evaluates the tagged expressions. A null text counts as empty.
+    is the share of the text that the phrases and tags take up, near 1 for a bare
+    notice and near 0 for a mention in passing; ``permissive`` evaluates the tagged expressions. A null text counts as empty.
     """
     fields = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long", "base_labels": "string",
               "labels": "string", "score": "double", "permissive": "boolean"}

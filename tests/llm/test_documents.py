@@ -224,6 +224,7 @@ def test_missing_languages_are_filled_and_given_ones_stay(spark):
     ("MIT AND (LGPL-2.1+ OR Apache-2.0) */", ["mit", "lgpl", "apache"], True),
     ("MIT OR Apache-2.0 AND GPL-3.0", ["mit", "apache", "gpl"], True),
     ("(MIT OR Apache-2.0) AND GPL-3.0", ["mit", "apache", "gpl"], False),
+    ("CC0-1.0 OR CC-BY-SA-4.0", ["cc0", "cc"], True), ("MS-PL AND CDDL-1.1", ["ms-pl", "cddl"], False),
     ("MIT AND", ["mit"], None), ("(MIT", ["mit"], None), ("Unheard-1.0", [], None), ("", [], None),
 ])
 def test_licence_expressions(expression, names, permissive):
@@ -232,7 +233,7 @@ def test_licence_expressions(expression, names, permissive):
 
 def test_licence_places_match_a_plain_search(spark):
     texts = {1: "Under the MIT License; see mit-license and MITlicense. Apache\nLicense", 2: None, 3: "", 4: "x " * 5000 + "GNU General Public License v3",
-             5: "// SPDX-License-Identifier: (MIT OR GPL-2.0)\nété", 6: "mit license mit license"}
+             5: "// SPDX-License-Identifier: (MIT OR GPL-2.0)\nété", 6: "mit license mit license", 7: "GNU Affero General Public License, or the ISC License"}
     found = {r.doc_id: r for r in scan_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     for i, text in texts.items():
         own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -241,7 +242,10 @@ def test_licence_places_match_a_plain_search(spark):
         assert (r.n_words, r.n_base) == (len(own), len(places))
         assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
         assert r.base_labels == ",".join(sorted({label for _, label in places}))
-        assert 0 <= r.score <= 1 and set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(","))
+        joined = " ".join(own)
+        inside = {k for phrase in (*licences.NAMES, *licences.NOTICES, licences.TAG) for m in re.finditer(rf"(?<!\S)(?={phrase}(?!\S))", joined)
+                  for k in range(m.start(), m.start() + len(phrase) + 1)}
+        assert r.score == pytest.approx(len(inside) / (len(joined.encode()) + 2)) and set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(","))
     assert found[5].labels == "gpl,mit" and found[5].permissive
 
 
