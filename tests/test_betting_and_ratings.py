@@ -150,3 +150,13 @@ def test_jobs_cover_every_game(spark, sf001):
     found = forecasts.calibrated_forecasts(spark, sf001)
     assert found.count() == forecasts.walk_forward_forecasts(spark, sf001).count()
     assert all(r["won"] <= r["bets"] and r["roi"] == pytest.approx(r["profit"] / r["bets"]) for r in forecasts.betting_backtest(spark, sf001).collect())
+
+
+def test_missing_errors_plays_and_games_give_defined_results(spark):
+    errors, ddl = spark.createDataFrame([], "season int, error double"), "game_id string, season int, margin double"
+    found = error_shares(spark.createDataFrame([("a", 2013, 0.0)], ddl), errors).collect()
+    assert [tuple(r) for r in found] == [("a", 2013, 0.0, 0, None, None)]
+    assert error_shares(spark.createDataFrame([], ddl), errors).count() == 0
+    games, clean = spark.createDataFrame([("a", 2020, 1, "A", "B", "L")], GAMES_DDL), spark.createDataFrame([], CLEAN_DDL)
+    assert {(r["team"], r["plays_before"], r["adj_off_epa"]) for r in opponent_adjusted(games, clean).collect()} == {("A", 0, None), ("B", 0, None)}
+    assert opponent_adjusted(games.limit(0), clean).count() == 0
